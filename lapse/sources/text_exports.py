@@ -130,7 +130,7 @@ def day_lines_audit(lines: DataFrame, start: str = "2016-02-01", end: str = "201
 
 
 def read_labeled_samples(lines: DataFrame, indexes: Sequence[int] = SAMPLE_FEATURE_INDEXES,
-                         sep: str = SAMPLE_SEPARATOR) -> DataFrame:
+                         sep: str = SAMPLE_SEPARATOR, keep_line: bool = False) -> DataFrame:
     """Parse labelled sample lines into ``features`` and a 0/1 ``label``.
 
     Lines of loose files in the export root (empty ``batch``) and of hidden or
@@ -139,11 +139,12 @@ def read_labeled_samples(lines: DataFrame, indexes: Sequence[int] = SAMPLE_FEATU
     label. ``reject_reason``: ``short`` below ``max(indexes) + 1`` fields,
     ``bad_number`` when a selected field is not a finite decimal number,
     ``bad_label`` when the label is not 0 or 1; rejected rows carry null
-    features and label.
+    features and label. ``keep_line`` also returns the raw ``line``.
     """
     src = lines.filter((F.col("batch") != "") & readable_file(F.col("file_name")))
     trimmed = F.regexp_replace("line", f"({_quote(sep)})+$", "")
-    parts = src.select("batch", "file_name", F.split(trimmed, _quote(sep), -1).alias("_f"))
+    extra = ["line"] if keep_line else []
+    parts = src.select("batch", "file_name", *extra, F.split(trimmed, _quote(sep), -1).alias("_f"))
     need = max(indexes) + 1
     picked = [F.try_element_at("_f", F.lit(i + 1)) for i in indexes]
     last = F.element_at("_f", -1)
@@ -164,6 +165,7 @@ def read_labeled_samples(lines: DataFrame, indexes: Sequence[int] = SAMPLE_FEATU
         F.when(ok, features).alias("features"),
         F.when(ok, last.cast("int")).alias("label"),
         reason.alias("reject_reason"),
+        *extra,
     )
 
 
