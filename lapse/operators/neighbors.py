@@ -76,7 +76,7 @@ def nearest_distances(queries: DataFrame, train: DataFrame, classes: Sequence[in
 
     def cell(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty:
-            return pd.DataFrame({"qvec": [], **{c: [] for c in out_cols}})
+            return pd.DataFrame({"qvec": pd.Series([], dtype=object), **{c: [] for c in out_cols}})
         qm = _matrix(qpdf["qvec"])
         res = {"qvec": list(qpdf["qvec"])}
         for c, name in zip(classes, out_cols):
@@ -135,7 +135,7 @@ def mean_distances(queries: DataFrame, train: DataFrame, classes: Sequence[int]
 
     def cell(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty:
-            return pd.DataFrame({"qvec": [], "cls": [], "s": [], "n": []})
+            return pd.DataFrame({"qvec": pd.Series([], dtype=object), "cls": [], "s": [], "n": []})
         qm = _matrix(qpdf["qvec"])
         rows_q, rows_c, rows_s, rows_n = [], [], [], []
         for c in classes:
@@ -246,3 +246,92 @@ def class_separation(train: DataFrame, series: str = "series", label: str = "lab
     return parts.groupBy(F.col("a").alias("class_a"), F.col("b").alias("class_b")).agg(
         F.sum("pairs").alias("pairs"), F.min("lo").alias("min_q"),
         (F.sum("s") / F.sum("pairs")).alias("mean_q"), F.max("hi").alias("max_q"))
+
+
+def projection_hashes(vec: str, dims: int, tables: int, bucket_length: float, seed: int = 11) -> Column:
+    """Random-projection bucket ids, one per hash table:
+    ``floor(v . r_j / bucket_length)`` for fixed random unit vectors ``r_j``.
+    Close vectors tend to share a bucket in at least one table."""
+    rng = np.random.default_rng(seed)
+    dirs = rng.normal(size=(tables, dims))
+    dirs /= np.linalg.norm(dirs, axis=1, keepdims=True)
+    cols = []
+    for j in range(tables):
+        r = F.array(*[F.lit(float(x)) for x in dirs[j]])
+        dot = F.aggregate(F.zip_with(F.col(vec), r, lambda a, b: a.cast("double") * b), F.lit(0.0),
+                          lambda acc, x: acc + x)
+        cols.append(F.struct(F.lit(j).alias("t"), F.floor(dot / F.lit(float(bucket_length))).alias("h")))
+    return F.array(*cols)
+
+
+def approximate_nearest_neighbor(queries: DataFrame, train: DataFrame, features: str = "features",
+                                 label: str = "label", keys: Sequence[str] = ("account_id", "window_start"),
+                                 tables: int = 4, bucket_length: float | None = None, seed: int = 11,
+                                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Nearest-neighbour split between classes 0 and 1 on continuous
+    features, searching only training vectors that share a random-projection
+    bucket with the query in some hash table.
+
+    Each bucket is co-grouped as in the exact search; a bucket larger than
+    ``block_rows`` is split into sub-blocks on both sides, so a hot bucket is
+    spread over several tasks. Queries that meet no candidate in any table
+    fall back to the exact blocked search, so every query gets an answer.
+    The decision rule is that of ``nearest_neighbor``."""
+    t_all = train.filter(F.col(label).isin(0, 1))
+    sizes = class_sizes(t_all, label)
+    tie = 0 if sizes.get(0, 0) < sizes.get(1, 0) else 1
+    first = t_all.select(features).first()
+    dims = len(first[0]) if first else 0
+    if bucket_length is None:
+        spread = t_all.select(*[F.stddev_pop(F.col(features)[i]).alias(f"s{i}") for i in range(dims)]).first()
+        total = math.sqrt(sum((x or 0.0) ** 2 for x in spread)) if spread else 1.0
+        bucket_length = max(total / 2.0, 1e-9)
+    t = training_vectors(t_all, features, label).withColumn(
+        "_hs", F.explode(projection_hashes("tvec", dims, tables, bucket_length, seed)))
+    q = queries.select(F.col(features).alias("qvec")).distinct().withColumn(
+        "_hs", F.explode(projection_hashes("qvec", dims, tables, bucket_length, seed)))
+    biggest = t.groupBy("_hs").count().agg(F.max("count")).first()[0] or 0
+    biggest_q = q.groupBy("_hs").count().agg(F.max("count")).first()[0] or 0
+    ts = _blocks(int(biggest), block_rows)
+    qs = _blocks(int(biggest_q), block_rows)
+    qd = q.select(F.col("qvec").cast("array<double>").alias("qvec"), "_hs",
+                  F.pmod(F.xxhash64("qvec"), F.lit(qs)).alias("_qb"),
+                  F.explode(F.sequence(F.lit(0), F.lit(ts - 1))).alias("_tb"))
+    td = t.select(F.col("tvec").cast("array<double>").alias("tvec"), "tlabel", "tn", "_hs",
+                  F.pmod(F.xxhash64("tvec"), F.lit(ts)).alias("_tb"),
+                  F.explode(F.sequence(F.lit(0), F.lit(qs - 1))).alias("_qb"))
+
+    def cell(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
+        if qpdf.empty or tpdf.empty:
+            return pd.DataFrame({"qvec": pd.Series([], dtype=object), "d2_0": [], "d2_1": []})
+        qm = _matrix(qpdf["qvec"])
+        res = {"qvec": list(qpdf["qvec"])}
+        for c in (0, 1):
+            sel = tpdf[tpdf["tlabel"] == c]
+            if sel.empty:
+                res[f"d2_{c}"] = [None] * len(qm)
+                continue
+            tm = _matrix(sel["tvec"])
+            res[f"d2_{c}"] = ((qm[:, None, :] - tm[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        return pd.DataFrame(res)
+
+    found = (
+        qd.groupBy("_hs", "_qb", "_tb").cogroup(td.groupBy("_hs", "_qb", "_tb"))
+        .applyInPandas(cell, "qvec array<double>, d2_0 double, d2_1 double")
+        .groupBy("qvec").agg(F.min("d2_0").alias("d2_0"), F.min("d2_1").alias("d2_1"))
+    )
+    allq = queries.select(F.col(features).cast("array<double>").alias("qvec")).distinct()
+    missing = allq.join(found, "qvec", "left_anti")
+    exact = nearest_distances(missing.select(F.col("qvec").alias(features)), t_all, (0, 1), features, label,
+                              block_rows)
+    dist = found.unionByName(exact)
+    qrows = queries.select(*keys, label, F.col(features).cast("array<double>").alias("qvec"))
+    d0, d1 = F.col("d2_0"), F.col("d2_1")
+    pred = (
+        F.when(d0.isNull() & d1.isNull(), F.lit(None))
+        .when(d1.isNull() | (d0 < d1), 0)
+        .when(d0.isNull() | (d1 < d0), 1)
+        .otherwise(tie)
+    )
+    return qrows.join(dist, "qvec", "left").select(
+        *keys, label, F.sqrt(d0).alias("d0"), F.sqrt(d1).alias("d1"), pred.cast("int").alias("prediction"))
