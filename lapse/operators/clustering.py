@@ -26,15 +26,17 @@ def _lit_vec(v: Sequence[float]) -> Column:
 
 
 def fit_kmeans(df: DataFrame, k: int, seed: int = 7, max_iter: int = 100, tol: float = 0.001 ** 0.5,
+               init_mode: str = "k-means||",
                series: str = "series") -> list[list[float]]:
-    """Lloyd's k-means on squared Euclidean distance, seeded with ``k`` input
-    rows (``initMode='random'``); returns the centres found (at most ``k``).
-    ``k = 1`` is the element-wise mean."""
+    """Lloyd's k-means on squared Euclidean distance, seeded from input rows
+    (``k-means||`` by default, ``random`` on request; both can find fewer
+    than ``k`` centres on data with few distinct vectors). Returns the
+    centres found. ``k = 1`` is the element-wise mean."""
     data = as_vectors(df.select(F.col(series).cast("array<double>").alias("series")), "series")
     if k <= 1:
         row = data.select(F.array(*[F.avg(F.col("series")[i]) for i in range(_length(df, series))])).first()
         return [list(row[0])]
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="random",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode=init_mode,
                    featuresCol="fv", distanceMeasure="euclidean").fit(data)
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
