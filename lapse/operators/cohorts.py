@@ -60,19 +60,32 @@ def account_panel(days: DataFrame, app_id: str = DEFAULT_APP,
     """The decoded daily panel of one application: deduplicated account days
     with null measures as 0 and the first login date parsed.
 
-    Deduplication runs over all applications first, so a later delivery under
-    another application id replaces the row. The date bounds are pushed into
-    the scan.
+    Deduplication runs over all applications first (the same winner as
+    ``dedupe_account_days``), so a later delivery under another application id
+    replaces the row. Only the columns the panel needs travel through the
+    shuffle: the attribute map is reduced to its first-login text before it,
+    and the date bounds are pushed into the scan.
     """
     if start is not None:
         days = days.filter(F.col("dt") >= F.lit(start).cast("date"))
     if end is not None:
         days = days.filter(F.col("dt") <= F.lit(end).cast("date"))
-    deduped = select_app(dedupe_account_days(days), app_id)
-    return deduped.select(
+    order = F.struct(
+        "loaded_at", "login_cnt", "online_dur", "recharge_cnt", "recharge",
+        "role_level", "device_id", "mac",
+    )
+    kept = F.struct("app_id", *MEASURES,
+                    F.try_element_at("attrs", F.lit("first_login_date")).alias("first_login_text"))
+    deduped = (
+        days.filter(F.col("user_type") == F.lit("account"))
+        .groupBy("account_id", "dt")
+        .agg(F.max_by(kept, order).alias("r"))
+        .select("account_id", "dt", "r.*")
+    )
+    return select_app(deduped, app_id).select(
         "account_id", "dt", "app_id",
         *[F.coalesce(F.col(m), F.lit(0).cast("bigint")).alias(m) for m in MEASURES],
-        parse_iso_date(F.try_element_at("attrs", F.lit("first_login_date"))).alias("first_login_date"),
+        parse_iso_date("first_login_text").alias("first_login_date"),
     )
 
 
@@ -102,7 +115,10 @@ def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int
         snapshots.filter((F.col("app_id") == F.lit(app_id)) & (F.col("user_type") == F.lit("account"))),
         min_keys,
     ).filter(F.col("reject_reason").isNull())
-    order = F.struct("loaded_at", F.to_json("metrics").alias("m"), F.to_json("attrs").alias("a"))
+    # Maps are not comparable; their entries sorted by key are, and give a
+    # deterministic choice among deliveries with equal load times.
+    order = F.struct("loaded_at", F.array_sort(F.map_entries("metrics")).alias("m"),
+                     F.array_sort(F.map_entries("attrs")).alias("a"))
     kept = F.struct("metrics_int", "first_login_date", "tenure")
     return (
         decoded.groupBy("account_id", "dt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapse.operators import clustering as cl
 from lapse.operators.evaluation import confusion_matrix
-from lapse.plans.daily import EVAL, TRAIN, panel, quantized_samples
+from lapse.plans.daily import EVAL, TRAIN, quantized_samples, window_panel
 from lapse.plans.sqlparts import PANEL_CTE, active_exists, low_level_exists, slot_list
 from lapse.session import fresh_path
 from lapse.sources.exports import export_class_vectors as write_class_vectors
@@ -28,7 +28,7 @@ SEED = 7
 
 
 def samples(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
-    return quantized_samples(panel(spark, root), start=start, end=end)
+    return quantized_samples(window_panel(spark, root, start, end), start=start, end=end)
 
 
 def cluster_profiles(spark: SparkSession, root: str, centres=None) -> DataFrame:
@@ -64,7 +64,7 @@ def radius_sweep(spark: SparkSession, root: str) -> DataFrame:
 def cluster_job(spark: SparkSession, root: str, k: int = 3, rho: float = 0.0) -> DataFrame:
     """Fit k-means per class on the training range, flag rare clusters, and
     classify training and evaluation samples; pooled confusion matrices."""
-    p = panel(spark, root)
+    p = window_panel(spark, root, TRAIN[0], EVAL[1])
     train = quantized_samples(p, start=TRAIN[0], end=TRAIN[1]).cache()
     evals = quantized_samples(p, start=EVAL[0], end=EVAL[1])
     centres = cl.fit_class_kmeans(train, k, SEED)

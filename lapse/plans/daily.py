@@ -8,6 +8,8 @@ horizon, an activity threshold of 0.5 and a minimum level of 25.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,18 @@ def days_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "player_days")
 
 
-def panel(spark: SparkSession, root: str, app_id: str = "100001") -> DataFrame:
+def panel(spark: SparkSession, root: str, app_id: str = "100001", start: str | None = None,
+          end: str | None = None) -> DataFrame:
     """The decoded daily panel of one application, as a lazy plan."""
-    return cohorts.account_panel(days_table(spark, root), app_id)
+    return cohorts.account_panel(days_table(spark, root), app_id, start, end)
+
+
+def window_panel(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
+    """The panel days that windows starting in ``[start, end]`` and their label
+    horizons read, deduplicated once and kept for the several passes over it
+    (window slots, the low-level look-back and the horizon)."""
+    last = (_dt.date.fromisoformat(end) + _dt.timedelta(days=N_DAYS + HORIZON - 1)).isoformat()
+    return panel(spark, root, start=start, end=last).persist()
 
 
 def select_app(spark: SparkSession, root: str, app_id: str = "100001") -> DataFrame:
@@ -56,19 +67,19 @@ def dedupe_account_days(spark: SparkSession, root: str) -> DataFrame:
 def series_windows(spark: SparkSession, root: str, metric: str = "login_cnt", n_days: int = N_DAYS,
                    start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
     """N-day vectors of one metric per window start and account."""
-    return windows.series_windows(panel(spark, root), metric, n_days, start, end)
+    return windows.series_windows(panel(spark, root, start=start), metric, n_days, start, end)
 
 
 def multi_metric_windows(spark: SparkSession, root: str, n_days: int = N_DAYS,
                          start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
     """Window feature rows: level, then online time, logins, payments, amount."""
-    return windows.multi_metric_windows(panel(spark, root), n_days, start, end)
+    return windows.multi_metric_windows(panel(spark, root, start=start), n_days, start, end)
 
 
 def exclude_low_level(spark: SparkSession, root: str, n_days: int = N_DAYS, start: str = TRAIN[0],
                       end: str = TRAIN[1], min_level: int = MIN_LEVEL) -> DataFrame:
     """Window keys that survive the look-back low-level rule."""
-    p = panel(spark, root)
+    p = window_panel(spark, root, start, end)
     w = windows.multi_metric_windows(p, n_days, start, end).select("account_id", "window_start")
     return windows.exclude_low_level(w, p, n_days, start, end, min_level)
 
@@ -76,11 +87,11 @@ def exclude_low_level(spark: SparkSession, root: str, n_days: int = N_DAYS, star
 def window_samples(spark: SparkSession, root: str, n_days: int = N_DAYS, start: str = TRAIN[0],
                    end: str = TRAIN[1], min_level: int = MIN_LEVEL) -> DataFrame:
     """Window samples of established, active players."""
-    return windows.window_samples(panel(spark, root), n_days, start, end, min_level)
+    return windows.window_samples(window_panel(spark, root, start, end), n_days, start, end, min_level)
 
 
 def _labelled(spark, root, start, end, literal=False, keep_absent=False):
-    p = panel(spark, root)
+    p = window_panel(spark, root, start, end)
     samples = windows.window_samples(p, N_DAYS, start, end, MIN_LEVEL)
     offsets = labels.literal_offsets(N_DAYS, HORIZON) if literal else {}
     return labels.horizon_labels(samples, p, start, end, N_DAYS, HORIZON, 0.5, "login_cnt",
@@ -107,7 +118,7 @@ def class_distribution(spark: SparkSession, root: str, start: str = TRAIN[0], en
 
 def window_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Window samples after each selection step, for both ranges."""
-    p = panel(spark, root).cache()
+    p = window_panel(spark, root, TRAIN[0], EVAL[1])
     parts = []
     for name, (start, end) in (("train", TRAIN), ("eval", EVAL)):
         w = windows.multi_metric_windows(p, N_DAYS, start, end)
@@ -137,7 +148,8 @@ def quantized_series_windows(spark: SparkSession, root: str, metric: str = "onli
                              n_days: int = N_DAYS, start: str = TRAIN[0], end: str = TRAIN[1],
                              min_level: int = MIN_LEVEL, horizon: int = HORIZON) -> DataFrame:
     """Quantised single-metric window vectors with their three-class labels."""
-    return quantized_samples(panel(spark, root), metric, step, n_days, start, end, min_level, horizon)
+    return quantized_samples(window_panel(spark, root, start, end), metric, step, n_days, start, end,
+                             min_level, horizon)
 
 
 def quantized_samples(p: DataFrame, metric: str = "online_dur", step: int = 300, n_days: int = N_DAYS,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions import sigmoid
 from lapse.operators import labels, neighbors, scoring, windows
-from lapse.plans.daily import HORIZON, MIN_LEVEL, N_DAYS, TRAIN, panel
+from lapse.plans.daily import HORIZON, MIN_LEVEL, N_DAYS, TRAIN, window_panel
 from lapse.plans.sqlparts import PANEL_CTE, active_exists, low_level_exists, windows_cte
 
 # A fixed hand-set retained-versus-rest score over the 29 window features
@@ -34,7 +34,9 @@ def labelled_windows(p: DataFrame, start: str = TRAIN[0], end: str = TRAIN[1]) -
 
 
 def _train_and_queries(spark, root, start=None, end=None):
-    p = panel(spark, root)
+    lo = min(TRAIN[0], start or TRAIN[0])
+    hi = max(TRAIN[1], end or TRAIN[1])
+    p = window_panel(spark, root, lo, hi)
     train = labelled_windows(p).cache()
     queries = train if start is None else labelled_windows(p, start, end)
     return train, queries

@@ -155,7 +155,8 @@ def _rows_cte(min_keys: int, name: str = "srows") -> str:
 {name} AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY account_id, dt
-                                 ORDER BY loaded_at DESC, CAST(metrics AS VARCHAR) DESC) AS rn
+                                 ORDER BY loaded_at DESC, list_sort(map_entries(metrics)) DESC,
+                                          list_sort(map_entries(attrs)) DESC) AS rn
     FROM decoded
     WHERE app_id = '100001' AND user_type = 'account'
       AND key_count >= {min_keys} AND first_login_date IS NOT NULL
