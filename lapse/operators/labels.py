@@ -182,8 +182,8 @@ def horizon_labels(samples: DataFrame, panel: DataFrame, start: str, end: str, n
 
 
 def literal_offsets(n_days: int = 7, horizon: int = 14) -> dict:
-    """The label halves as the original jobs read them from fixed vector
-    offsets: ``early`` is online time on the second week of the horizon and
+    """The label halves read from fixed offsets into the concatenated
+    window vector, kept as a preset for comparison with earlier results: ``early`` is online time on the second week of the horizon and
     ``late`` logins on the first week."""
     half = horizon // 2
     return {"early": ("online_dur", half, horizon - 1), "late": ("login_cnt", 0, half - 1)}

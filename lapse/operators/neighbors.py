@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from lapse.functions import squared_distance
 
 BLOCK_ROWS = 4096
+# Training rows compared with a cell's queries at a time; with BLOCK_ROWS
+# queries this bounds a task's distance matrix to 32 MiB of doubles.
+CHUNK_ROWS = 1024
 
 
 def _matrix(values: pd.Series) -> np.ndarray:
@@ -37,6 +40,17 @@ def _matrix(values: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values])
 
 
+def _squared_distances(qm: np.ndarray, tm: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances between the rows of ``qm`` and ``tm``,
+    summed one coordinate at a time: the working set is one
+    ``len(qm) x len(tm)`` matrix whatever the vector length."""
+    d = np.zeros((len(qm), len(tm)))
+    for k in range(qm.shape[1]):
+        diff = qm[:, k, None] - tm[None, :, k]
+        d += diff * diff
+    return d
+
+
 def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
@@ -86,9 +100,8 @@ def nearest_distances(queries: DataFrame, train: DataFrame, classes: Sequence[in
                 continue
             tm = _matrix(sel["tvec"])
             best = np.full(len(qm), np.inf)
-            for lo in range(0, len(tm), 1024):
-                d = ((qm[:, None, :] - tm[None, lo:lo + 1024, :]) ** 2).sum(axis=2)
-                best = np.minimum(best, d.min(axis=1))
+            for lo in range(0, len(tm), CHUNK_ROWS):
+                best = np.minimum(best, _squared_distances(qm, tm[lo:lo + CHUNK_ROWS]).min(axis=1))
             res[name] = best
         return pd.DataFrame(res)
 
@@ -145,9 +158,9 @@ def mean_distances(queries: DataFrame, train: DataFrame, classes: Sequence[int]
             tm = _matrix(sel["tvec"])
             w = sel["tn"].to_numpy(dtype=np.float64)
             total = np.zeros(len(qm))
-            for lo in range(0, len(tm), 1024):
-                d = np.sqrt(((qm[:, None, :] - tm[None, lo:lo + 1024, :]) ** 2).sum(axis=2))
-                total += d @ w[lo:lo + 1024]
+            for lo in range(0, len(tm), CHUNK_ROWS):
+                d = np.sqrt(_squared_distances(qm, tm[lo:lo + CHUNK_ROWS]))
+                total += d @ w[lo:lo + CHUNK_ROWS]
             rows_q += list(qpdf["qvec"])
             rows_c += [c] * len(qm)
             rows_s += list(total)
@@ -227,18 +240,25 @@ def class_separation(train: DataFrame, series: str = "series", label: str = "lab
                 if cb < ca:
                     continue
                 tb = tpdf[tpdf["tlabel"] == cb]
-                bm = _matrix(tb["tvec"])
-                bn = tb["tn"].to_numpy(dtype=np.float64)
-                d = np.sqrt(((am[:, None, :] - bm[None, :, :]) ** 2).sum(axis=2))
-                den = (am ** 2).sum(axis=1)[:, None] + (bm ** 2).sum(axis=1)[None, :]
-                qv = np.divide(d, den, out=np.zeros_like(d), where=den != 0)
-                w = an[:, None] * bn[None, :]
+                bm_all = _matrix(tb["tvec"])
+                bn_all = tb["tn"].to_numpy(dtype=np.float64)
+                a_sq = (am ** 2).sum(axis=1)[:, None]
+                pairs, total, lo_q, hi_q = 0, 0.0, np.inf, -np.inf
+                for lo in range(0, len(bm_all), CHUNK_ROWS):
+                    bm, bn = bm_all[lo:lo + CHUNK_ROWS], bn_all[lo:lo + CHUNK_ROWS]
+                    d = np.sqrt(_squared_distances(am, bm))
+                    den = a_sq + (bm ** 2).sum(axis=1)[None, :]
+                    qv = np.divide(d, den, out=np.zeros_like(d), where=den != 0)
+                    w = an[:, None] * bn[None, :]
+                    pairs += int(w.sum())
+                    total += float((qv * w).sum())
+                    lo_q, hi_q = min(lo_q, float(qv.min())), max(hi_q, float(qv.max()))
                 out["a"].append(int(ca))
                 out["b"].append(int(cb))
-                out["pairs"].append(int(w.sum()))
-                out["s"].append(float((qv * w).sum()))
-                out["lo"].append(float(qv.min()))
-                out["hi"].append(float(qv.max()))
+                out["pairs"].append(pairs)
+                out["s"].append(total)
+                out["lo"].append(lo_q)
+                out["hi"].append(hi_q)
         return pd.DataFrame(out)
 
     parts = _grid(q, t, "qvec", "tvec", block_rows).applyInPandas(
@@ -274,9 +294,10 @@ def approximate_nearest_neighbor(queries: DataFrame, train: DataFrame, features:
 
     Each bucket is co-grouped as in the exact search; a bucket larger than
     ``block_rows`` is split into sub-blocks on both sides, so a hot bucket is
-    spread over several tasks. Queries that meet no candidate in any table
-    fall back to the exact blocked search, so every query gets an answer.
-    The decision rule is that of ``nearest_neighbor``."""
+    spread over several tasks. Queries whose buckets hold no candidate of
+    some class fall back to the exact blocked search, so every query is
+    compared with both classes. The decision rule is that of
+    ``nearest_neighbor``."""
     t_all = train.filter(F.col(label).isin(0, 1))
     sizes = class_sizes(t_all, label)
     tie = 0 if sizes.get(0, 0) < sizes.get(1, 0) else 1
@@ -312,7 +333,10 @@ def approximate_nearest_neighbor(queries: DataFrame, train: DataFrame, features:
                 res[f"d2_{c}"] = [None] * len(qm)
                 continue
             tm = _matrix(sel["tvec"])
-            res[f"d2_{c}"] = ((qm[:, None, :] - tm[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+            best = np.full(len(qm), np.inf)
+            for lo in range(0, len(tm), CHUNK_ROWS):
+                best = np.minimum(best, _squared_distances(qm, tm[lo:lo + CHUNK_ROWS]).min(axis=1))
+            res[f"d2_{c}"] = best
         return pd.DataFrame(res)
 
     found = (
@@ -320,6 +344,13 @@ def approximate_nearest_neighbor(queries: DataFrame, train: DataFrame, features:
         .applyInPandas(cell, "qvec array<double>, d2_0 double, d2_1 double")
         .groupBy("qvec").agg(F.min("d2_0").alias("d2_0"), F.min("d2_1").alias("d2_1"))
     )
+    # A query is answered by its buckets only when they held a candidate of
+    # every class that has training rows; the rest get the exact search.
+    complete = F.lit(True)
+    for c in (0, 1):
+        if sizes.get(c, 0) > 0:
+            complete = complete & F.col(f"d2_{c}").isNotNull()
+    found = found.filter(complete)
     allq = queries.select(F.col(features).cast("array<double>").alias("qvec")).distinct()
     missing = allq.join(found, "qvec", "left_anti")
     exact = nearest_distances(missing.select(F.col("qvec").alias(features)), t_all, (0, 1), features, label,

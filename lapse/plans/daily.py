@@ -105,7 +105,8 @@ def horizon_labels(spark: SparkSession, root: str, start: str = TRAIN[0], end: s
 
 def horizon_labels_literal(spark: SparkSession, root: str, start: str = TRAIN[0],
                            end: str = TRAIN[1]) -> DataFrame:
-    """The window labels under the original jobs' fixed slot offsets."""
+    """The window labels under the fixed slot-offset preset of
+    ``labels.literal_offsets`` (online time late, logins early)."""
     return _labelled(spark, root, start, end, literal=True)
 
 

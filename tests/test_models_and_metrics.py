@@ -122,3 +122,67 @@ def test_kmeans_recovers_planted_clusters(spark):
     centres = clustering.fit_class_kmeans(df, k=2, seed=3)
     found = sorted(round(c[0]) for c in centres[0])
     assert found == [0, 50] or found == [1, 50] or found == [0, 51] or found == [1, 51]
+
+
+def _random_rows(n, prefix, labels, dims, top, seed):
+    import random
+    rng = random.Random(seed)
+    return [(f"{prefix}{i}", rng.choice(labels), [rng.randint(0, top) for _ in range(dims)]) for i in range(n)]
+
+
+SERIES_SCHEMA = "account_id string, label int, series array<bigint>"
+
+
+def test_mean_distance_matches_brute_force_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CHUNK_ROWS", 5)
+    train_rows = _random_rows(120, "t", [0, 1, 2], 3, 4, 11)
+    query_rows = _random_rows(40, "q", [0], 3, 4, 12)
+    train = spark.createDataFrame(train_rows, SERIES_SCHEMA)
+    q = spark.createDataFrame(query_rows, SERIES_SCHEMA)
+    got = {r["account_id"]: r["prediction"] for r in
+           neighbors.mean_distance_classify(q, train, keys=["account_id"], block_rows=7).collect()}
+    for name, _, v in query_rows:
+        m = {c: sum(math.dist(v, t) for _, lab, t in train_rows if lab == c)
+             / sum(1 for _, lab, _ in train_rows if lab == c) for c in (0, 1, 2)}
+        want = 0 if m[0] < m[1] and m[0] < m[2] else 2 if m[2] < m[0] and m[2] < m[1] else 1
+        assert got[name] == want
+
+
+def test_class_separation_matches_brute_force_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CHUNK_ROWS", 3)
+    # Repeated vectors and an all-zero one exercise the counts and the 0/0 case.
+    rows = _random_rows(60, "t", [0, 1], 2, 3, 21) + [("z1", 0, [0, 0]), ("z2", 0, [0, 0])]
+    train = spark.createDataFrame(rows, SERIES_SCHEMA)
+    got = {(r["class_a"], r["class_b"]): r for r in neighbors.class_separation(train, block_rows=5).collect()}
+
+    def q(a, b):
+        den = sum(x * x for x in a) + sum(x * x for x in b)
+        return 0.0 if den == 0 else math.dist(a, b) / den
+
+    for ca, cb in ((0, 0), (0, 1), (1, 1)):
+        vals = [q(a, b) for _, la, a in rows if la == ca for _, lb, b in rows if lb == cb]
+        r = got[(ca, cb)]
+        assert r["pairs"] == len(vals)
+        assert (r["min_q"], r["mean_q"], r["max_q"]) == pytest.approx((min(vals), sum(vals) / len(vals), max(vals)))
+    assert (1, 0) not in got
+
+
+def test_approximate_nearest_neighbor_bounds_and_exact_limit(spark):
+    schema = "account_id string, label int, features array<double>"
+    train_rows = [(a, lab, [float(x) for x in v]) for a, lab, v in _random_rows(200, "t", [0, 1], 4, 50, 31)]
+    query_rows = [(a, lab, [float(x) for x in v]) for a, lab, v in _random_rows(60, "q", [0, 1], 4, 50, 32)]
+    train = spark.createDataFrame(train_rows, schema)
+    q = spark.createDataFrame(query_rows, schema)
+    true = {name: {c: min(math.dist(v, t) for _, lab, t in train_rows if lab == c) for c in (0, 1)}
+            for name, _, v in query_rows}
+    # One huge bucket per table: every training row is a candidate, so the search is exact.
+    wide = {r["account_id"]: r for r in neighbors.approximate_nearest_neighbor(
+        q, train, keys=["account_id"], bucket_length=1e9, block_rows=16).collect()}
+    # Narrow buckets: some queries fall back, none may report a distance below the true one.
+    narrow = {r["account_id"]: r for r in neighbors.approximate_nearest_neighbor(
+        q, train, keys=["account_id"], bucket_length=3.0, block_rows=16).collect()}
+    assert set(wide) == set(narrow) == set(true)
+    for name, d in true.items():
+        assert (wide[name]["d0"], wide[name]["d1"]) == pytest.approx((d[0], d[1]))
+        assert narrow[name]["d0"] >= d[0] - 1e-9 and narrow[name]["d1"] >= d[1] - 1e-9
+        assert narrow[name]["prediction"] in (0, 1)
