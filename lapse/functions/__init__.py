@@ -5,11 +5,13 @@ from lapse.functions.columns import (
     INTEGER_PATTERN,
     ISO_DATE_PATTERN,
     MISSING_MEASURE_TOKENS,
+    counter_value,
     day_range,
     decode_map,
     is_integer_text,
     l2_distance,
     metric_map,
+    metric_subset,
     metric_value,
     null_to_zero,
     parse_iso_date,
@@ -26,11 +28,13 @@ __all__ = [
     "INTEGER_PATTERN",
     "ISO_DATE_PATTERN",
     "MISSING_MEASURE_TOKENS",
+    "counter_value",
     "day_range",
     "decode_map",
     "is_integer_text",
     "l2_distance",
     "metric_map",
+    "metric_subset",
     "metric_value",
     "null_to_zero",
     "parse_iso_date",

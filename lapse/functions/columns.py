@@ -83,14 +83,29 @@ def decode_map(text: Column | str, entry_sep: str = "\x02", kv_sep: str = "\x03"
     return F.map_from_entries(last_wins)
 
 
-def metric_map(c: Column | str) -> Column:
-    """Counter map from text to integers: the null token is 0, an integer its
+def counter_value(v: Column) -> Column:
+    """One counter's text to an integer: the null token is 0, an integer its
     value, anything else null."""
-    return F.transform_values(
-        _col(c),
-        lambda _k, v: F.when(v == F.lit(NULL_TOKEN), F.lit(0).cast("bigint"))
+    return (
+        F.when(v == F.lit(NULL_TOKEN), F.lit(0).cast("bigint"))
         .when(is_integer_text(v), v.try_cast("bigint"))
-        .otherwise(F.lit(None).cast("bigint")),
+        .otherwise(F.lit(None).cast("bigint"))
+    )
+
+
+def metric_map(c: Column | str) -> Column:
+    """Counter map from text to integers, every entry as ``counter_value``."""
+    return F.transform_values(_col(c), lambda _k, v: counter_value(v))
+
+
+def metric_subset(c: Column | str, keys: Sequence[str]) -> Column:
+    """Only the named counters of a text map, as integers (``counter_value``);
+    an absent key maps to null. Each key is a plain lookup, so the whole
+    expression compiles with its stage instead of calling a lambda per entry."""
+    m = _col(c)
+    return F.map_from_arrays(
+        F.array(*[F.lit(k) for k in keys]),
+        F.array(*[counter_value(F.try_element_at(m, F.lit(k))) for k in keys]),
     )
 
 

@@ -101,11 +101,15 @@ def first_login_tenure(days: DataFrame) -> DataFrame:
 
 
 def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int = 60,
-                  start: str | None = None, end: str | None = None) -> DataFrame:
+                  start: str | None = None, end: str | None = None,
+                  keys: Sequence[str] | None = None) -> DataFrame:
     """Accepted snapshot rows of one application, one per ``(account_id, dt)``.
 
     The latest delivery wins; rows with equal load times are told apart by
-    their counters, so the choice never depends on file order.
+    their counters, so the choice never depends on file order. With ``keys``
+    only those counters are decoded and kept in ``metrics_int`` (an absent
+    one as null, which readers treat like absent), and only they travel
+    through the shuffle.
     """
     if start is not None:
         snapshots = snapshots.filter(F.col("dt") >= F.lit(start).cast("date"))
@@ -113,12 +117,13 @@ def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int
         snapshots = snapshots.filter(F.col("dt") <= F.lit(end).cast("date"))
     decoded = decode_snapshot_metrics(
         snapshots.filter((F.col("app_id") == F.lit(app_id)) & (F.col("user_type") == F.lit("account"))),
-        min_keys,
+        min_keys, keys,
     ).filter(F.col("reject_reason").isNull())
     # Maps are not comparable; their entries sorted by key are, and give a
     # deterministic choice among deliveries with equal load times.
-    order = F.struct("loaded_at", F.array_sort(F.map_entries("metrics")).alias("m"),
-                     F.array_sort(F.map_entries("attrs")).alias("a"))
+    # sort_array compares natively (array_sort would call a lambda).
+    order = F.struct("loaded_at", F.sort_array(F.map_entries("metrics")).alias("m"),
+                     F.sort_array(F.map_entries("attrs")).alias("a"))
     kept = F.struct("metrics_int", "first_login_date", "tenure")
     return (
         decoded.groupBy("account_id", "dt")

@@ -30,7 +30,8 @@ def retention_samples(snapshots: DataFrame, start: str = "2016-03-01", end: str
                       app_id: str = "100001", min_tenure: int = 14, min_active_days: int = 1) -> DataFrame:
     """Eligible snapshot rows of the retention model: established accounts
     active in the last week."""
-    rows = snapshot_rows(snapshots, app_id=app_id, min_keys=60, start=start, end=end)
+    rows = snapshot_rows(snapshots, app_id=app_id, min_keys=60, start=start, end=end,
+                         keys=["last7_login_daycnt"])
     return rows.filter(
         (F.col("tenure") >= min_tenure)
         & (metric_value("metrics_int", "last7_login_daycnt") >= min_active_days)
@@ -44,7 +45,8 @@ def retention_labels(snapshots: DataFrame, start: str = "2016-03-01", end: str =
     whose account has no snapshot on the label day are dropped."""
     samples = retention_samples(snapshots, start, end, app_id).select("account_id", "dt")
     future = snapshot_rows(snapshots, app_id=app_id, min_keys=60,
-                           start=_shift(start, horizon), end=_shift(end, horizon))
+                           start=_shift(start, horizon), end=_shift(end, horizon),
+                           keys=["last7_login_daycnt"])
     future = future.select(
         "account_id",
         F.date_sub("dt", horizon).alias("dt"),
@@ -93,7 +95,8 @@ def three_state_samples(snapshots: DataFrame, start: str = "2016-03-01", end: st
                         band: tuple[int, int] = (2, 10)) -> DataFrame:
     """Eligible snapshot rows of the three-class model: established accounts
     with 2 to 10 active days in the last two weeks."""
-    rows = snapshot_rows(snapshots, app_id=app_id, min_keys=50, start=start, end=end)
+    rows = snapshot_rows(snapshots, app_id=app_id, min_keys=50, start=start, end=end,
+                         keys=["last14_login_daycnt"])
     return rows.filter(
         (F.col("tenure") >= min_tenure)
         & metric_value("metrics_int", "last14_login_daycnt").between(band[0], band[1])
@@ -109,7 +112,8 @@ def three_state_labels(snapshots: DataFrame, start: str = "2016-03-01", end: str
     snapshot lacks either counter, are dropped."""
     samples = three_state_samples(snapshots, start, end, app_id).select("account_id", "dt")
     future = snapshot_rows(snapshots, app_id=app_id, min_keys=50,
-                           start=_shift(start, horizon), end=_shift(end, horizon))
+                           start=_shift(start, horizon), end=_shift(end, horizon),
+                           keys=["last14_login_daycnt", "last30_login_daycnt"])
     late = F.try_element_at("metrics_int", F.lit("last14_login_daycnt"))
     total = F.try_element_at("metrics_int", F.lit("last30_login_daycnt"))
     future = (

@@ -174,9 +174,10 @@ def export_labeled_samples(spark: SparkSession, root: str, target: str | None =
     rows = (
         snaps.filter((F.col("app_id") == "1024appid") & (F.col("user_type") == "account"))
         # Exact repeats are written once; maps cannot be compared, so their
-        # JSON text stands in for them in the grouping key.
+        # entries sorted by key stand in for them in the grouping key.
         .groupBy("account_id", "dt", "app_id", "device_id", "mac",
-                 F.to_json("attrs").alias("_a"), F.to_json("metrics").alias("_m"))
+                 F.sort_array(F.map_entries("attrs")).alias("_a"),
+                 F.sort_array(F.map_entries("metrics")).alias("_m"))
         .agg(F.first("attrs").alias("attrs"), F.first("metrics").alias("metrics"))
         .drop("_a", "_m")
         .join(lab, ["account_id", "dt"])

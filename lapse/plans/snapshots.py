@@ -47,19 +47,24 @@ def three_state_funnel(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.three_state_funnel(snapshots_table(spark, root), *SAMPLE_RANGE)
 
 
+# The counters of the snapshot feature vector, in vector order: level, logins
+# over 1..7 and 14 days, active days over the same spans (tenure follows).
+FEATURE_KEYS = ["role_level"] + [f"last{k}_login_cnt" for k in SNAPSHOT_SPANS] + \
+    [f"last{k}_login_daycnt" for k in SNAPSHOT_SPANS]
+
+
 def feature_vector(metrics_int: str = "metrics_int", tenure: str = "tenure"):
     """The 18-value snapshot layout: level, logins over 1..7 and 14 days,
     active days over the same spans, then tenure; as doubles, unscaled."""
-    keys = ["role_level"] + [f"last{k}_login_cnt" for k in SNAPSHOT_SPANS] + \
-        [f"last{k}_login_daycnt" for k in SNAPSHOT_SPANS]
-    return F.array(*[metric_value(metrics_int, k).cast("double") for k in keys],
+    return F.array(*[metric_value(metrics_int, k).cast("double") for k in FEATURE_KEYS],
                    F.col(tenure).cast("double"))
 
 
 def snapshot_features(spark: SparkSession, root: str, min_keys: int = 60,
                       start: str | None = None, end: str | None = None) -> DataFrame:
     """One 18-value feature vector per accepted snapshot (account, day)."""
-    rows = cohorts.snapshot_rows(snapshots_table(spark, root), min_keys=min_keys, start=start, end=end)
+    rows = cohorts.snapshot_rows(snapshots_table(spark, root), min_keys=min_keys, start=start, end=end,
+                                 keys=FEATURE_KEYS)
     return rows.select("account_id", "dt", feature_vector().alias("features"))
 
 

@@ -7,10 +7,12 @@ date and gives each row a reject reason instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapse.functions import metric_map, parse_iso_date, tenure_days
+from lapse.functions import metric_map, metric_subset, parse_iso_date, tenure_days
 
 DECODED_COLUMNS = [
     "account_id", "dt", "app_id", "user_type", "metrics_int",
@@ -20,19 +22,23 @@ DECODED_COLUMNS = [
 SNAPSHOT_OUTCOMES = ["read", "accepted", "few_keys", "bad_date"]
 
 
-def decode_snapshot_metrics(snapshots: DataFrame, min_keys: int = 60) -> DataFrame:
+def decode_snapshot_metrics(snapshots: DataFrame, min_keys: int = 60,
+                            keys: Sequence[str] | None = None) -> DataFrame:
     """Add ``metrics_int``, ``key_count``, ``first_login_date``, ``tenure`` and
     ``reject_reason`` to every snapshot row; repeated rows stay repeated.
 
     ``key_count`` counts the four id columns plus both maps' entries. A row is
     rejected as ``few_keys`` below ``min_keys``, else as ``bad_date`` when its
-    first login date is not a valid ``yyyy-MM-dd`` day.
+    first login date is not a valid ``yyyy-MM-dd`` day. With ``keys``,
+    ``metrics_int`` holds only those counters (an absent one as null), which
+    is much cheaper than decoding every counter of a wide map.
     """
     key_count = (F.lit(4) + F.size("attrs") + F.size("metrics")).cast("int")
     first_login = parse_iso_date(F.try_element_at("attrs", F.lit("first_login_date")))
+    counters = metric_map("metrics") if keys is None else metric_subset("metrics", keys)
     return (
         snapshots
-        .withColumn("metrics_int", metric_map("metrics"))
+        .withColumn("metrics_int", counters)
         .withColumn("key_count", key_count)
         .withColumn("first_login_date", first_login)
         .withColumn("tenure", tenure_days("dt", "first_login_date"))
