@@ -138,26 +138,38 @@ def trailing_counters(panel: DataFrame, end: str = "2016-05-16",
     and active days over the trailing ``K`` days for each span, and the level
     of the latest panel row on or before the day.
 
-    A dense calendar per account is joined to its rows; the trailing sums are
-    range frames over the day number within each account, whose partitions
-    hold one row per day."""
+    Only the panel rows are shuffled, by account. Each row then fills the
+    idle days up to the account's next row (or ``end``) itself, carrying its
+    level and no logins, so the dense calendar is made after the shuffle and
+    never moves. Row offsets are then day offsets, and each trailing sum is a
+    difference of running sums, ``run(d) - run(d - K)``: two running totals
+    and one ``lag`` per span, all under one sort by day within the account,
+    rather than one sliding frame per span that re-aggregates its width for
+    every row."""
     rows = panel.filter(F.col("dt") <= _date(end)).select("account_id", "dt", "role_level", "login_cnt")
-    calendar = (
-        rows.groupBy("account_id").agg(F.min("dt").alias("first_day"))
-        .select("account_id", F.explode(F.sequence("first_day", _date(end))).alias("dt"))
+    by_account = Window.partitionBy("account_id").orderBy("dt")
+    next_day = F.lead("dt").over(by_account)
+    last_day = F.coalesce(F.date_sub(next_day, 1), _date(end))
+    dense = rows.withColumn("_last", last_day).select(
+        "account_id", "role_level",
+        F.posexplode(F.sequence("dt", "_last")).alias("_idle", "dt"),
+        F.when(F.col("login_cnt").isNull(), F.lit(0).cast("bigint")).otherwise(F.col("login_cnt")).alias("_l"),
+    ).select(
+        "account_id", "dt", "role_level",
+        F.when(F.col("_idle") == 0, F.col("_l")).otherwise(F.lit(0).cast("bigint")).alias("login_cnt"),
     )
-    dense = calendar.join(rows, ["account_id", "dt"], "left").withColumn("day", F.unix_date("dt"))
-    by_account = Window.partitionBy("account_id").orderBy("day")
-    logins = {}
-    days = {}
-    for k in spans:
-        frame = by_account.rangeBetween(-(k - 1), 0)
-        logins[k] = F.coalesce(F.sum("login_cnt").over(frame), F.lit(0).cast("bigint"))
-        days[k] = F.count(F.when(F.col("login_cnt") > 0, 1)).over(frame).cast("bigint")
-    level = F.last("role_level", ignorenulls=True).over(
-        by_account.rowsBetween(Window.unboundedPreceding, 0))
-    return dense.select(
-        "account_id", "dt", level.alias("role_level"),
-        F.create_map(*[x for k in spans for x in (F.lit(k), logins[k])]).alias("login_cnt"),
-        F.create_map(*[x for k in spans for x in (F.lit(k), days[k])]).alias("daycnt"),
+    so_far = by_account.rowsBetween(Window.unboundedPreceding, 0)
+    running = dense.select(
+        "account_id", "dt", "role_level",
+        F.sum("login_cnt").over(so_far).alias("_logins"),
+        F.sum(F.when(F.col("login_cnt") > 0, 1).otherwise(0).cast("bigint")).over(so_far).alias("_days"),
+    )
+
+    def trailing(total: str, k: int):
+        return F.col(total) - F.lag(total, k, 0).over(by_account)
+
+    return running.select(
+        "account_id", "dt", "role_level",
+        F.create_map(*[x for k in spans for x in (F.lit(k), trailing("_logins", k))]).alias("login_cnt"),
+        F.create_map(*[x for k in spans for x in (F.lit(k), trailing("_days", k))]).alias("daycnt"),
     )
