@@ -93,8 +93,11 @@ def materialize_account_days(days: DataFrame, target: str, app_id: str = DEFAULT
     rows = account_panel(days.filter(F.col("dt").isin(todo)), app_id)
     (
         rows.select(*PANEL_OUTPUT)
-        # Rows stay where the deduplication left them; sorting inside each task
-        # keeps one open file per task and partition without another shuffle.
+        # Rebalance by day (adaptive execution sizes the output partitions,
+        # splitting a large day and merging small ones), so each day is
+        # written as a few well-sized files rather than one file per shuffle
+        # partition and day.
+        .hint("rebalance", "dt")
         .sortWithinPartitions("app_id", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
