@@ -10,6 +10,7 @@ profiling clusters and classifying need no join and no Python.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,19 +140,23 @@ def rare_map(flags: DataFrame) -> dict[tuple[int, int], bool]:
 
 
 def radius_sweep(df: DataFrame, ks: Sequence[int] = range(2, 10), seed: int = 7,
-                 series: str = "series", label: str = "label") -> DataFrame:
-    """Average cluster radius per class for each k, and the clusters found."""
+                 series: str = "series", label: str = "label", parallelism: int = 4) -> DataFrame:
+    """Average cluster radius per class for each k, and the clusters found.
+
+    Every ``(class, k)`` fit is its own distributed k-means job; up to
+    ``parallelism`` of them are submitted at once from a thread pool, so
+    small classes do not leave the cluster idle between fits."""
     spark = df.sparkSession
-    rows = []
     df = df.cache()
-    classes = sorted(r[0] for r in df.select(label).distinct().collect())
-    for c in classes:
-        part = df.filter(F.col(label) == c).cache()
-        distinct = part.select(series).distinct().count()
-        for k in ks:
-            centres = {c: fit_kmeans(part, min(k, distinct), seed, series=series)}
-            prof = cluster_profiles(part, centres, series, label)
-            r = average_radius(prof).first()
-            rows.append((int(c), int(k), len(centres[c]), float(r["avg_radius"]) if r else None))
-        part.unpersist()
+    distinct = {r[0]: r[1] for r in df.groupBy(label).agg(F.count_distinct(series)).collect()}
+
+    def one(c: int, k: int) -> tuple:
+        part = df.filter(F.col(label) == c)
+        centres = {c: fit_kmeans(part, min(k, distinct[c]), seed, series=series)}
+        r = average_radius(cluster_profiles(part, centres, series, label)).first()
+        return (int(c), int(k), len(centres[c]), float(r["avg_radius"]) if r else None)
+
+    tasks = [(c, k) for c in sorted(distinct) for k in ks]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(lambda ck: one(*ck), tasks))
     return spark.createDataFrame(rows, "label int, k int, clusters int, avg_radius double")
