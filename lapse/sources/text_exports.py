@@ -142,9 +142,9 @@ def read_labeled_samples(lines: DataFrame, indexes: Sequence[int] = SAMPLE_FEATU
     features and label. ``keep_line`` also returns the raw ``line``.
     """
     src = lines.filter((F.col("batch") != "") & readable_file(F.col("file_name")))
-    trimmed = F.regexp_replace("line", f"({_quote(sep)})+$", "")
+    trimmed = F.regexp_replace("line", f"({literal_regex(sep)})+$", "")
     extra = ["line"] if keep_line else []
-    parts = src.select("batch", "file_name", *extra, F.split(trimmed, _quote(sep), -1).alias("_f"))
+    parts = src.select("batch", "file_name", *extra, F.split(trimmed, literal_regex(sep), -1).alias("_f"))
     need = max(indexes) + 1
     picked = [F.try_element_at("_f", F.lit(i + 1)) for i in indexes]
     last = F.element_at("_f", -1)
@@ -182,7 +182,7 @@ def sample_lines_audit(lines: DataFrame) -> DataFrame:
     return counts.unpivot("batch", ["read", "accepted", *SAMPLE_REASONS], "outcome", "lines")
 
 
-def _quote(sep: str) -> str:
+def literal_regex(sep: str) -> str:
     """A separator as a regular expression matching it literally."""
     return "".join(f"\\x{ord(ch):02x}" if ord(ch) < 0x20 else ("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch)
                    for ch in sep)
