@@ -10,6 +10,7 @@ from lapse.functions.columns import (
     decode_map,
     is_integer_text,
     l2_distance,
+    merge_maps,
     metric_map,
     metric_subset,
     metric_value,
@@ -33,6 +34,7 @@ __all__ = [
     "decode_map",
     "is_integer_text",
     "l2_distance",
+    "merge_maps",
     "metric_map",
     "metric_subset",
     "metric_value",

@@ -109,6 +109,14 @@ def metric_subset(c: Column | str, keys: Sequence[str]) -> Column:
     )
 
 
+def merge_maps(a: Column | str, b: Column | str) -> Column:
+    """The entries of both maps; a key present in both takes ``b``'s value
+    (even a null one). A null map counts as empty."""
+    a, b = _col(a), _col(b)
+    merged = F.map_concat(F.map_filter(a, lambda k, _: ~F.map_contains_key(b, k)), b)
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(merged)
+
+
 def metric_value(metrics_int: Column | str, key: str) -> Column:
     """One integer counter, 0 when the key is absent or its value is null."""
     return F.coalesce(F.try_element_at(_col(metrics_int), F.lit(key)), F.lit(0).cast("bigint"))

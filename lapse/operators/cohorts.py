@@ -132,6 +132,24 @@ def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int
     )
 
 
+def established(min_tenure: int = 14) -> Column:
+    """Rows of accounts at least ``min_tenure`` days old (first login day
+    counted)."""
+    return F.col("tenure") >= min_tenure
+
+
+def recently_active(min_days: int = 1) -> Column:
+    """Rows with at least ``min_days`` active days in the week ending on the
+    snapshot day."""
+    return metric_value("metrics_int", "last7_login_daycnt") >= min_days
+
+
+def activity_band(lo: int = 2, hi: int = 10) -> Column:
+    """Rows with ``lo`` to ``hi`` active days in the two weeks ending on the
+    snapshot day."""
+    return metric_value("metrics_int", "last14_login_daycnt").between(lo, hi)
+
+
 def funnel(rows: DataFrame, rules: Sequence[tuple[str, Column]], by: str = "dt",
            final: str = "eligible") -> DataFrame:
     """Rows lost to each rule, charged to the first rule that fails, plus the
@@ -150,13 +168,13 @@ def eligibility_funnel(snapshots: DataFrame, start: str = "2016-03-01", end: str
                        app_id: str = DEFAULT_APP, min_keys: int = 60, min_tenure: int = 14,
                        min_active_days: int = 1) -> DataFrame:
     """Where the retention model's snapshot rows are lost, per day."""
-    rows = decode_snapshot_metrics(_in_range(snapshots, start, end), min_keys)
+    rows = decode_snapshot_metrics(_in_range(snapshots, start, end), min_keys, keys=["last7_login_daycnt"])
     rules = [
         ("app", (F.col("app_id") != F.lit(app_id)) | (F.col("user_type") != F.lit("account"))),
         ("few_keys", F.col("key_count") < min_keys),
         ("bad_date", F.col("first_login_date").isNull()),
-        ("tenure", F.col("tenure") < min_tenure),
-        ("inactive", metric_value("metrics_int", "last7_login_daycnt") < min_active_days),
+        ("tenure", ~established(min_tenure)),
+        ("inactive", ~recently_active(min_active_days)),
     ]
     return funnel(rows, rules)
 
@@ -167,14 +185,13 @@ def three_state_funnel(snapshots: DataFrame, start: str = "2016-03-01", end: str
     """Where the three-class model's snapshot rows are lost, per day.
 
     Its key-count rule counts the counters plus the tenure value."""
-    rows = decode_snapshot_metrics(_in_range(snapshots, start, end), min_keys)
-    active14 = metric_value("metrics_int", "last14_login_daycnt")
+    rows = decode_snapshot_metrics(_in_range(snapshots, start, end), min_keys, keys=["last14_login_daycnt"])
     rules = [
         ("app", (F.col("app_id") != F.lit(app_id)) | (F.col("user_type") != F.lit("account"))),
         ("few_keys", F.size("metrics") + 1 < min_keys),
         ("bad_date", F.col("first_login_date").isNull()),
-        ("tenure", F.col("tenure") < min_tenure),
-        ("band", ~active14.between(band[0], band[1])),
+        ("tenure", ~established(min_tenure)),
+        ("band", ~activity_band(*band)),
     ]
     return funnel(rows, rules)
 

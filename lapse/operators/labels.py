@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions import metric_value, parse_iso_date
-from lapse.operators.cohorts import snapshot_rows
+from lapse.operators.cohorts import activity_band, established, recently_active, snapshot_rows
 
 
 def _shift(d: str, days: int) -> str:
@@ -32,10 +32,7 @@ def retention_samples(snapshots: DataFrame, start: str = "2016-03-01", end: str
     active in the last week."""
     rows = snapshot_rows(snapshots, app_id=app_id, min_keys=60, start=start, end=end,
                          keys=["last7_login_daycnt"])
-    return rows.filter(
-        (F.col("tenure") >= min_tenure)
-        & (metric_value("metrics_int", "last7_login_daycnt") >= min_active_days)
-    )
+    return rows.filter(established(min_tenure) & recently_active(min_active_days))
 
 
 def retention_labels(snapshots: DataFrame, start: str = "2016-03-01", end: str = "2016-04-04",
@@ -97,10 +94,7 @@ def three_state_samples(snapshots: DataFrame, start: str = "2016-03-01", end: st
     with 2 to 10 active days in the last two weeks."""
     rows = snapshot_rows(snapshots, app_id=app_id, min_keys=50, start=start, end=end,
                          keys=["last14_login_daycnt"])
-    return rows.filter(
-        (F.col("tenure") >= min_tenure)
-        & metric_value("metrics_int", "last14_login_daycnt").between(band[0], band[1])
-    )
+    return rows.filter(established(min_tenure) & activity_band(*band))
 
 
 def three_state_labels(snapshots: DataFrame, start: str = "2016-03-01", end: str = "2016-04-04",

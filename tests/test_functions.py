@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapse.functions import (
     decode_map,
     l2_distance,
+    merge_maps,
     metric_map,
     null_to_zero,
     parse_iso_date,
@@ -62,3 +63,10 @@ def test_l2_distance(spark):
     df = spark.createDataFrame([([1.0, 3.0, 6.0], [0.0, 0.0, 0.0])], "a array<double>, b array<double>")
     assert abs(df.select(l2_distance("a", "b")).first()[0] - 46 ** 0.5) < 1e-12
     assert F is not None
+
+
+def test_merge_maps_later_wins(spark):
+    df = spark.createDataFrame([({"x": "1", "y": "2"}, {"y": "3", "z": None}), (None, {"a": "1"})],
+                               "a map<string,string>, b map<string,string>")
+    got = [r[0] for r in df.select(merge_maps("a", "b")).collect()]
+    assert got == [{"x": "1", "y": "3", "z": None}, {"a": "1"}]
