@@ -4,7 +4,9 @@ Rows of the daily table arrive as files in a landing folder, in load-time
 slices, including late and repeated deliveries. A streaming aggregation keeps
 the winning row per ``(account_id, dt)`` in checkpointed state (latest
 ``loaded_at``, then the same value tie-breaks as the batch deduplication);
-nothing is dropped for lateness, so there is no watermark. Each micro-batch
+nothing is dropped for lateness, so there is no watermark and the state
+holds every key; it lives in the RocksDB state store (on executor disk,
+with changes checkpointed), not in executor memory. Each micro-batch
 emits the keys it changed (update mode), and ``foreachBatch`` upserts them
 into a stored change table partitioned by batch id: a replayed batch
 rewrites exactly its own partition, so a restart from the checkpoint neither
@@ -49,10 +51,22 @@ def upsert_batch(target: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_account_days_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                            files_per_batch: int = 1) -> None:
+                            files_per_batch: int = 1, state_provider: str | None = ROCKSDB_PROVIDER) -> None:
     """Process every delivery file available in ``landing`` and stop; a later
-    call resumes from ``checkpoint`` with the files that arrived since."""
+    call resumes from ``checkpoint`` with the files that arrived since.
+
+    ``state_provider`` sets the session's state store for queries started
+    from now on (``None`` keeps the session's setting); a restarted query
+    keeps the store its checkpoint was made with."""
+    if state_provider:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_provider)
+        if state_provider == ROCKSDB_PROVIDER:
+            # Each commit uploads the batch's changes, not a full snapshot.
+            spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     stream = (
         spark.readStream.schema(DAY_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
