@@ -92,6 +92,11 @@ def binary_metrics(df: DataFrame, by: str | Sequence[str] | None = None,
     )
 
 
+# Largest number of cut points (groups x buckets) shipped to every task; a
+# larger grouping joins its cut points and offsets by a shuffle instead.
+BROADCAST_CUTS = 4_000_000
+
+
 def auc(df: DataFrame, by: str | Sequence[str] | None = None, score: str = "p", label: str = "label",
         rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Exact area under the ROC curve per group: the chance that a random
@@ -103,6 +108,8 @@ def auc(df: DataFrame, by: str | Sequence[str] | None = None, score: str = "p",
     buckets) give each bucket's offset, and the running sum only runs inside
     a bucket. Approximate cut points affect balance, never the result. A
     group without both labels gets null; with no ``by`` the group is ``''``.
+    The cut points and offsets are broadcast only while groups x buckets
+    stays within ``BROADCAST_CUTS``.
     """
     keys = _by(by)
     data = df if keys else df.withColumn("group", F.lit(""))
@@ -113,20 +120,26 @@ def auc(df: DataFrame, by: str | Sequence[str] | None = None, score: str = "p",
     d = d.persist()
     distinct_scores = d.count()
     buckets = max(1, min(100_000, math.ceil(distinct_scores / rows_per_bucket)))
+    groups = d.select(*keys).distinct().count() if buckets > 1 else 1
+
+    def small(side: DataFrame) -> DataFrame:
+        return F.broadcast(side) if groups * buckets <= BROADCAST_CUTS else side
+
+    within = Window.partitionBy(*keys, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         cuts = d.groupBy(*keys).agg(F.percentile_approx("_s", probs, 10_000).alias("_cuts"))
-        d = d.join(F.broadcast(cuts), keys).withColumn(
+        d = d.join(small(cuts), keys).withColumn(
             "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_s")))).drop("_cuts")
+        totals = d.groupBy(*keys, "_b").agg(F.sum("_neg").alias("_bneg"))
+        offsets = totals.withColumn(
+            "_off", F.coalesce(F.sum("_bneg").over(
+                Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        d = d.join(small(offsets.select(*keys, "_b", "_off")), [*keys, "_b"])
     else:
-        d = d.withColumn("_b", F.lit(0))
-    totals = d.groupBy(*keys, "_b").agg(F.sum("_neg").alias("_bneg"), F.sum("_pos").alias("_bpos"))
-    offsets = totals.withColumn(
-        "_off", F.coalesce(F.sum("_bneg").over(
-            Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    within = Window.partitionBy(*keys, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = d.join(F.broadcast(offsets.select(*keys, "_b", "_off")), [*keys, "_b"]).withColumn(
-        "_below", F.col("_off") + F.coalesce(F.sum("_neg").over(within), F.lit(0)))
+        # One bucket per group: nothing lies below it.
+        d = d.withColumn("_b", F.lit(0)).withColumn("_off", F.lit(0).cast("bigint"))
+    ranked = d.withColumn("_below", F.col("_off") + F.coalesce(F.sum("_neg").over(within), F.lit(0)))
     out = ranked.groupBy(*keys).agg(
         F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") * 0.5)).alias("_u"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))

@@ -186,3 +186,15 @@ def test_approximate_nearest_neighbor_bounds_and_exact_limit(spark):
         assert (wide[name]["d0"], wide[name]["d1"]) == pytest.approx((d[0], d[1]))
         assert narrow[name]["d0"] >= d[0] - 1e-9 and narrow[name]["d1"] >= d[1] - 1e-9
         assert narrow[name]["prediction"] in (0, 1)
+
+
+def test_grouped_auc_without_broadcast_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(evaluation, "BROADCAST_CUTS", 0)
+    rows = [(f"g{i % 3}", (i * 37 % 101) / 101.0, (i * 7 % 3 == 0) * 1) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, p double, label int")
+    got = {r["g"]: r["auc"] for r in evaluation.auc(df, "g", rows_per_bucket=20).collect()}
+    for g in ("g0", "g1", "g2"):
+        pos = [p for gg, p, y in rows if gg == g and y == 1]
+        neg = [p for gg, p, y in rows if gg == g and y == 0]
+        brute = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+        assert got[g] == pytest.approx(brute)
