@@ -190,7 +190,7 @@ def test_approximate_nearest_neighbor_bounds_and_exact_limit(spark):
 
 def test_grouped_auc_without_broadcast_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(evaluation, "BROADCAST_CUTS", 0)
-    rows = [(f"g{i % 3}", (i * 37 % 101) / 101.0, (i * 7 % 3 == 0) * 1) for i in range(600)]
+    rows = [(f"g{i % 3}", (i * 37 % 101) / 101.0, ((i // 3) * 7 % 4 == 0) * 1) for i in range(600)]
     df = spark.createDataFrame(rows, "g string, p double, label int")
     got = {r["g"]: r["auc"] for r in evaluation.auc(df, "g", rows_per_bucket=20).collect()}
     for g in ("g0", "g1", "g2"):
