@@ -48,15 +48,21 @@ def _length(df: DataFrame, series: str) -> int:
 
 
 def fit_class_kmeans(df: DataFrame, k: int = 3, seed: int = 7, max_iter: int = 100,
-                     series: str = "series", label: str = "label") -> dict[int, list[list[float]]]:
+                     series: str = "series", label: str = "label",
+                     parallelism: int = 4) -> dict[int, list[list[float]]]:
     """One k-means model per class. A class with fewer than ``k`` distinct
-    vectors gets as many clusters as it has distinct vectors."""
+    vectors gets as many clusters as it has distinct vectors. The per-class
+    fits are independent distributed jobs, submitted up to ``parallelism``
+    at a time."""
     distinct = {r[0]: r[1] for r in df.groupBy(label).agg(F.count_distinct(series)).collect()}
-    centres = {}
-    for c in sorted(distinct):
-        kk = min(k, distinct[c])
-        centres[int(c)] = fit_kmeans(df.filter(F.col(label) == c), kk, seed, max_iter, series=series)
-    return centres
+
+    def one(c) -> list[list[float]]:
+        return fit_kmeans(df.filter(F.col(label) == c), min(k, distinct[c]), seed, max_iter, series=series)
+
+    classes = sorted(distinct)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = list(pool.map(one, classes))
+    return {int(c): v for c, v in zip(classes, fitted)}
 
 
 def centres_frame(spark: SparkSession, centres: Centres) -> DataFrame:
