@@ -32,6 +32,10 @@ BLOCK_ROWS = 4096
 # Training rows compared with a cell's queries at a time; with BLOCK_ROWS
 # queries this bounds a task's distance matrix to 32 MiB of doubles.
 CHUNK_ROWS = 1024
+# Grid partitions per cell (hash spreading), and the partition count beyond
+# which cells simply share tasks evenly.
+CELL_SPREAD = 4
+MAX_CELL_PARTITIONS = 20_000
 
 
 def _matrix(values: pd.Series) -> np.ndarray:
@@ -55,14 +59,28 @@ def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
+def _cell_partitions(cells: int) -> int:
+    """Partitions for ``cells`` grid cells: a few per cell, so that hashing
+    rarely puts two cells in one task, up to ``MAX_CELL_PARTITIONS``."""
+    return max(1, min(cells * CELL_SPREAD, max(cells, MAX_CELL_PARTITIONS)))
+
+
 def _grid(queries: DataFrame, train: DataFrame, qvec: str, tvec: str, block_rows: int):
-    """Spread distinct queries and training rows over the block grid."""
+    """Spread distinct queries and training rows over the block grid.
+
+    A cell is light in bytes but heavy in arithmetic, so both sides are
+    partitioned by cell with an explicit count: adaptive execution would
+    otherwise merge the small cell partitions into a few tasks and run the
+    cells one after another."""
     qb = _blocks(queries.count(), block_rows)
     tb = _blocks(train.count(), block_rows)
-    q = queries.select("*", F.pmod(F.xxhash64(qvec), F.lit(qb)).alias("_qb"),
+    n = _cell_partitions(qb * tb)
+    # Cell keys get one type on both sides, so both hash to the same partition.
+    q = queries.select("*", F.pmod(F.xxhash64(qvec), F.lit(qb)).cast("int").alias("_qb"),
                        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("_tb"))
-    t = train.select("*", F.pmod(F.xxhash64(tvec), F.lit(tb)).alias("_tb"),
+    t = train.select("*", F.pmod(F.xxhash64(tvec), F.lit(tb)).cast("int").alias("_tb"),
                      F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"))
+    q, t = q.repartition(n, "_qb", "_tb"), t.repartition(n, "_qb", "_tb")
     return q.groupBy("_qb", "_tb").cogroup(t.groupBy("_qb", "_tb"))
 
 
@@ -146,14 +164,20 @@ def mean_distances(queries: DataFrame, train: DataFrame, classes: Sequence[int]
     q = queries.select(F.col(series).alias("qvec")).distinct()
     classes = [int(c) for c in classes]
 
+    sum_cols = [f"s_{c}" for c in classes]
+    n_cols = [f"n_{c}" for c in classes]
+
     def cell(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty:
-            return pd.DataFrame({"qvec": pd.Series([], dtype=object), "cls": [], "s": [], "n": []})
+            return pd.DataFrame({"qvec": pd.Series([], dtype=object),
+                                 **{c: [] for c in sum_cols + n_cols}})
         qm = _matrix(qpdf["qvec"])
-        rows_q, rows_c, rows_s, rows_n = [], [], [], []
+        res = {"qvec": list(qpdf["qvec"])}
         for c in classes:
             sel = tpdf[tpdf["tlabel"] == c] if not tpdf.empty else tpdf
             if sel.empty:
+                res[f"s_{c}"] = [None] * len(qm)
+                res[f"n_{c}"] = [0] * len(qm)
                 continue
             tm = _matrix(sel["tvec"])
             w = sel["tn"].to_numpy(dtype=np.float64)
@@ -161,20 +185,16 @@ def mean_distances(queries: DataFrame, train: DataFrame, classes: Sequence[int]
             for lo in range(0, len(tm), CHUNK_ROWS):
                 d = np.sqrt(_squared_distances(qm, tm[lo:lo + CHUNK_ROWS]))
                 total += d @ w[lo:lo + CHUNK_ROWS]
-            rows_q += list(qpdf["qvec"])
-            rows_c += [c] * len(qm)
-            rows_s += list(total)
-            rows_n += [int(w.sum())] * len(qm)
-        return pd.DataFrame({"qvec": rows_q, "cls": rows_c, "s": rows_s, "n": rows_n})
+            res[f"s_{c}"] = total
+            res[f"n_{c}"] = [int(w.sum())] * len(qm)
+        return pd.DataFrame(res)
 
     qd = q.select(F.col("qvec").cast("array<double>").alias("qvec"))
     td = t.select(F.col("tvec").cast("array<double>").alias("tvec"), "tlabel", "tn")
-    parts = _grid(qd, td, "qvec", "tvec", block_rows).applyInPandas(
-        cell, "qvec array<double>, cls int, s double, n bigint")
-    sums = parts.groupBy("qvec").agg(*[
-        F.try_divide(F.sum(F.when(F.col("cls") == c, F.col("s"))), F.sum(F.when(F.col("cls") == c, F.col("n"))))
-        .alias(f"m_{c}") for c in classes])
-    return sums
+    schema = "qvec array<double>, " + ", ".join([f"{c} double" for c in sum_cols] + [f"{c} bigint" for c in n_cols])
+    parts = _grid(qd, td, "qvec", "tvec", block_rows).applyInPandas(cell, schema)
+    return parts.groupBy("qvec").agg(*[
+        F.try_divide(F.sum(f"s_{c}"), F.sum(f"n_{c}")).alias(f"m_{c}") for c in classes])
 
 
 def strictly_least_rule(d0: Column, d1: Column, d2: Column) -> Column:
@@ -316,10 +336,10 @@ def approximate_nearest_neighbor(queries: DataFrame, train: DataFrame, features:
     ts = _blocks(int(biggest), block_rows)
     qs = _blocks(int(biggest_q), block_rows)
     qd = q.select(F.col("qvec").cast("array<double>").alias("qvec"), "_hs",
-                  F.pmod(F.xxhash64("qvec"), F.lit(qs)).alias("_qb"),
+                  F.pmod(F.xxhash64("qvec"), F.lit(qs)).cast("int").alias("_qb"),
                   F.explode(F.sequence(F.lit(0), F.lit(ts - 1))).alias("_tb"))
     td = t.select(F.col("tvec").cast("array<double>").alias("tvec"), "tlabel", "tn", "_hs",
-                  F.pmod(F.xxhash64("tvec"), F.lit(ts)).alias("_tb"),
+                  F.pmod(F.xxhash64("tvec"), F.lit(ts)).cast("int").alias("_tb"),
                   F.explode(F.sequence(F.lit(0), F.lit(qs - 1))).alias("_qb"))
 
     def cell(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
@@ -350,7 +370,9 @@ def approximate_nearest_neighbor(queries: DataFrame, train: DataFrame, features:
     for c in (0, 1):
         if sizes.get(c, 0) > 0:
             complete = complete & F.col(f"d2_{c}").isNotNull()
-    found = found.filter(complete)
+    # Read three times (the fallback's sizes, its anti-join and the union):
+    # kept rather than searched again.
+    found = found.filter(complete).persist()
     allq = queries.select(F.col(features).cast("array<double>").alias("qvec")).distinct()
     missing = allq.join(found, "qvec", "left_anti")
     exact = nearest_distances(missing.select(F.col("qvec").alias(features)), t_all, (0, 1), features, label,
