@@ -107,15 +107,22 @@ def exclude_low_level(windows: DataFrame, panel: DataFrame, n_days: int = 7, sta
     return windows.join(low, ["account_id", "window_start"], "left_anti")
 
 
-def min_active_days(windows: DataFrame, series: str = "login_cnt", min_days: int = 2,
-                    active_at: float = 0.9, strict_zero: bool = False) -> DataFrame:
-    """Keep windows with at least ``min_days`` active slots in ``series``:
+def has_active_days(series: str = "login_cnt", min_days: int = 2, active_at: float = 0.9,
+                    strict_zero: bool = False):
+    """True for windows with at least ``min_days`` active slots in ``series``:
     ``value >= active_at``, or ``value != 0`` with ``strict_zero``."""
     if strict_zero:
         active = F.filter(series, lambda x: x != 0)
     else:
         active = F.filter(series, lambda x: x >= F.lit(active_at))
-    return windows.filter(F.size(active) >= min_days)
+    return F.size(active) >= min_days
+
+
+def min_active_days(windows: DataFrame, series: str = "login_cnt", min_days: int = 2,
+                    active_at: float = 0.9, strict_zero: bool = False) -> DataFrame:
+    """Keep windows with at least ``min_days`` active slots in ``series``:
+    ``value >= active_at``, or ``value != 0`` with ``strict_zero``."""
+    return windows.filter(has_active_days(series, min_days, active_at, strict_zero))
 
 
 def window_samples(panel: DataFrame, n_days: int = 7, start: str = "2016-03-01", end: str = "2016-03-30",

@@ -120,28 +120,29 @@ def class_distribution(spark: SparkSession, root: str, start: str = TRAIN[0], en
 def window_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Window samples after each selection step, for both ranges."""
     p = window_panel(spark, root, TRAIN[0], EVAL[1])
+    keys = ["account_id", "window_start"]
+    steps = ["windows", "level_ok", "active_ok", "lost", "may", "retained"]
     parts = []
     for name, (start, end) in (("train", TRAIN), ("eval", EVAL)):
-        w = windows.multi_metric_windows(p, N_DAYS, start, end)
-        lvl = windows.exclude_low_level(w, p, N_DAYS, start, end, MIN_LEVEL)
-        act = windows.min_active_days(lvl, "login_cnt", 2)
-        lab = labels.horizon_labels(act, p, start, end, N_DAYS, HORIZON)
-        counts = (
-            w.select(F.lit("windows").alias("step"), "account_id")
-            .unionByName(lvl.select(F.lit("level_ok").alias("step"), "account_id"))
-            .unionByName(act.select(F.lit("active_ok").alias("step"), "account_id"))
-            .unionByName(lab.select(
-                F.element_at(F.array(F.lit("lost"), F.lit("may"), F.lit("retained")),
-                             F.col("label") + 1).alias("step"), "account_id"))
-            .groupBy("step").agg(F.count(F.lit(1)).alias("samples"))
+        # One pass: every window is flagged by each step and labelled when it
+        # passes them all, then a single aggregation counts every step.
+        low = windows.low_level_windows(p, N_DAYS, start, end, MIN_LEVEL).withColumn("_low", F.lit(True))
+        flagged = (
+            windows.multi_metric_windows(p, N_DAYS, start, end)
+            .join(low, keys, "left")
+            .withColumn("_level_ok", F.col("_low").isNull())
+            .withColumn("_active_ok", F.col("_level_ok") & windows.has_active_days("login_cnt", 2))
+            .select(*keys, "_level_ok", "_active_ok")
         )
-        steps = F.array(*[F.lit(s) for s in ("windows", "level_ok", "active_ok", "lost", "may", "retained")])
-        grid = counts.sparkSession.range(1).select(F.explode(steps).alias("step"))
-        parts.append(
-            grid.join(F.broadcast(counts), "step", "left")
-            .select(F.lit(name).alias("range"), "step",
-                    F.coalesce("samples", F.lit(0).cast("bigint")).alias("samples"))
+        lab = labels.horizon_labels(flagged.filter("_active_ok"), p, start, end, N_DAYS, HORIZON)
+        counts = flagged.join(lab, keys, "left").agg(
+            F.count(F.lit(1)).alias("windows"),
+            F.count_if("_level_ok").alias("level_ok"),
+            F.count_if("_active_ok").alias("active_ok"),
+            *[F.count_if(F.col("label") == c).alias(s) for c, s in enumerate(("lost", "may", "retained"))],
         )
+        parts.append(counts.unpivot([], steps, "step", "samples")
+                     .select(F.lit(name).alias("range"), "step", "samples"))
     return parts[0].unionByName(parts[1])
 
 
