@@ -218,7 +218,8 @@ def mean_distance_classify(queries: DataFrame, train: DataFrame, series: str = "
 
 def class_centroids(train: DataFrame, series: str = "series", label: str = "label") -> DataFrame:
     """Rows per class and the element-wise mean of their vectors."""
-    n = len(train.select(series).first()[0]) if train.select(series).first() else 0
+    first = train.select(series).first()
+    n = len(first[0]) if first else 0
     aggs = [F.avg(F.col(series)[i].cast("double")).alias(f"_c{i}") for i in range(n)]
     g = train.groupBy(label).agg(F.count(F.lit(1)).alias("samples"), *aggs)
     return g.select(label, "samples", F.array(*[F.col(f"_c{i}") for i in range(n)]).alias("center"))
