@@ -33,7 +33,8 @@ def write_ingested(decoded: DataFrame, target: str) -> None:
     """Accepted rows as a table partitioned by ``dt`` under ``target/accepted``;
     rejected lines, with their reason, under ``target/quarantine``."""
     decoded = decoded.cache()
-    (decoded.filter(F.col("reject_reason").isNull())
+    # Rebalanced by day, so each day is written as a few well-sized files.
+    (decoded.filter(F.col("reject_reason").isNull()).hint("rebalance", "dt")
      .write.mode("overwrite").partitionBy("dt").parquet(f"{target}/accepted"))
     (decoded.filter(F.col("reject_reason").isNotNull())
      .write.mode("overwrite").parquet(f"{target}/quarantine"))
