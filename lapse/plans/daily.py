@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lapse.operators import cohorts, labels, windows
 from lapse.plans.sqlparts import (
@@ -117,6 +118,27 @@ def class_distribution(spark: SparkSession, root: str, start: str = TRAIN[0], en
         F.count(F.lit(1)).alias("samples"), F.count_if("absent").alias("absent"))
 
 
+def label_drift(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
+    """Per window start and class (all three listed, 0 when empty): samples,
+    the class's share of the window start's samples, and the share of that
+    window start's samples whose account has no row in the horizon. A label
+    day loaded late or missing shows up as a jump in the lost and absent
+    shares of the window starts whose horizon covers it."""
+    dist = class_distribution(spark, root, start, end)
+    grid = dist.select("window_start").distinct().select(
+        "window_start", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("label"))
+    filled = grid.join(dist, ["window_start", "label"], "left").select(
+        "window_start", "label",
+        F.coalesce("samples", F.lit(0).cast("bigint")).alias("samples"),
+        F.coalesce("absent", F.lit(0).cast("bigint")).alias("absent"))
+    by_start = Window.partitionBy("window_start")
+    total = F.sum("samples").over(by_start)
+    return filled.select(
+        "window_start", "label", "samples",
+        (F.col("samples") / total).alias("share"),
+        (F.sum("absent").over(by_start) / total).alias("absent_share"))
+
+
 def window_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Window samples after each selection step, for both ranges."""
     p = window_panel(spark, root, TRAIN[0], EVAL[1])
@@ -258,6 +280,21 @@ CLASS_DISTRIBUTION_SQL = _label_sql(
 SELECT window_start, label, count(*)::BIGINT AS samples, count(*) FILTER (WHERE absent)::BIGINT AS absent
 FROM lab GROUP BY window_start, label"""
 
+# Class shares per window start, every class listed, from the distribution above.
+LABEL_DRIFT_SQL = f"""
+WITH dist AS ({CLASS_DISTRIBUTION_SQL}),
+grid AS (SELECT s.window_start, l.label FROM (SELECT DISTINCT window_start FROM dist) s,
+         (VALUES (0), (1), (2)) AS l(label)),
+filled AS (
+  SELECT g.window_start, g.label, coalesce(d.samples, 0)::BIGINT AS samples,
+         coalesce(d.absent, 0)::BIGINT AS absent
+  FROM grid g LEFT JOIN dist d ON d.window_start = g.window_start AND d.label = g.label)
+SELECT window_start, label, samples,
+       samples / sum(samples) OVER (PARTITION BY window_start) AS share,
+       sum(absent) OVER (PARTITION BY window_start) / sum(samples) OVER (PARTITION BY window_start)
+         AS absent_share
+FROM filled"""
+
 
 def _funnel_sql(name: str, start: str, end: str) -> str:
     early = active_exists("login_cnt", 0, 6)

@@ -16,7 +16,7 @@ CASES = [
     (daily, "select_app"), (daily, "tenure_days"), (daily, "dedupe_account_days"),
     (daily, "series_windows"), (daily, "multi_metric_windows"), (daily, "exclude_low_level"),
     (daily, "window_samples"), (daily, "horizon_labels"), (daily, "horizon_labels_literal"),
-    (daily, "class_distribution"), (daily, "window_funnel"), (daily, "quantized_series_windows"),
+    (daily, "class_distribution"), (daily, "label_drift"), (daily, "window_funnel"), (daily, "quantized_series_windows"),
     (daily, "trailing_counters"),
     (snapshots, "decode_snapshot_metrics"), (snapshots, "snapshot_audit"),
     (snapshots, "eligibility_funnel"), (snapshots, "three_state_funnel"),
