@@ -7,7 +7,8 @@ import io
 import os
 
 from conftest import data_dir
-from lapse.plans import snapshots
+from lapse.operators import neighbors
+from lapse.plans import daily, snapshots
 from lapse.sources.text_files import scan_partitions
 
 
@@ -46,3 +47,18 @@ def test_label_date_bounds_reach_the_snapshot_scans(spark):
     for scan in scans:
         pushed = scan[scan.index("PushedFilters"):]
         assert "GreaterThanOrEqual(dt," in pushed and "LessThanOrEqual(dt," in pushed
+
+
+def test_daily_dedupe_combines_before_its_shuffle(spark):
+    # A key with very many rows (the guest account) must shrink map-side.
+    plan = _plan(daily.dedupe_account_days(spark, data_dir("sf0.001")))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(account_id" in line)
+    assert any("partial_max_by" in line for line in lines[exchange:])
+
+
+def test_distance_grid_keeps_one_partition_count(spark):
+    rows = [(f"a{i}", i % 2, [i % 3, i % 5]) for i in range(40)]
+    df = spark.createDataFrame(rows, "account_id string, label int, series array<bigint>")
+    plan = _plan(neighbors.nearest_neighbor(df, df, keys=["account_id"], block_rows=8))
+    assert plan.count("REPARTITION_BY_NUM") >= 2
