@@ -30,7 +30,7 @@ def word_and_prefix_slots(batch: TextBytes, slots: int) -> tuple[np.ndarray, np.
     owners = batch.owner(starts)
     found, texts = [batch.hashes(starts, ends)], [owners]
     for length in PREFIXES:
-        long_enough = ends - starts > length
+        long_enough = ends - starts >= length
         opening = starts[long_enough]
         found.append(batch.hashes(opening, opening + length) ^ np.uint64(0x9E3779B97F4A7C15))
         texts.append(owners[long_enough])
