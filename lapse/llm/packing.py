@@ -34,38 +34,65 @@ DONE_FROM = 0.995  # of a sequence's length
 ITEMS_A_TASK = 50_000
 FAN_IN = 8
 
-_WORDS_KEPT = 400_000
-_SPACES = re.compile(r"[ \t\n\r\f\v]+")
+_WORDS_KEPT = 500_000
+_MARK = "|"
+# A word that ends before punctuation, or everything up to the next space. The capital
+# dotted I is left out, as its small form ends in a mark that joins punctuation.
+_STRETCHES = re.compile(r"[^\W\d_İ]++(?=[ \t\n\r\f\v.,;:!?%$&*#|)]|$)|[^ \t\n\r\f\v]+")
 
 
-class WordTokenizer:
-    """Ids of a tokenizer that treats words between ASCII spaces one by one.
+class WordTokenizer(dict):
+    """Ids of a tokenizer that treats words and the punctuation after them one by one.
 
-    Every distinct word is tokenised once and its ids are kept as bytes (unsigned,
-    little-endian, 32 bits).
+    Maps each distinct word met to its ids as bytes (unsigned, little-endian, 32
+    bits), so that it is tokenised once.
     """
 
     def __init__(self, file: str):
+        super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(file)
-        self._ids: dict[str, bytes] = {}
-        probe = "It's 12 o'clock,\tsaid A-b.\n¿Qué?  Σας ΣΑΣ"
-        if self.encode(probe) != self._encoded([probe])[0]:
-            raise ValueError("this tokenizer joins words over spaces")
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        self._new: list[str] = []
+        self._mark_id = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        probe = "It's 12 o'clock,\tsaid A-b.\n¿Qué?  Σας ΣΑΣ end.Of it...'s"
+        if len(self._mark_id) != 1 or self.encode(probe) != self._alone(probe):
+            raise ValueError("this tokenizer joins words with others or with punctuation")
+
+    def _alone(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes | None:
+        known = self._older.get(word)
+        if known is None:
+            self._new.append(word)
+        else:
+            self[word] = known
+        return known
+
+    def _learn(self) -> None:
+        """Tokenise the new words in one go, with a mark between them."""
+        if len(self) > _WORDS_KEPT:  # words not met since the last change go
+            self._older = dict(self)
+            self.clear()
+        plain = [w for w in self._new if _MARK not in w]
+        self.update((w, self._alone(w)) for w in self._new if _MARK in w)
+        ids = self._tokenizer.encode_batch_fast([f" {_MARK} ".join(plain)], add_special_tokens=False)[0].ids
+        ids = np.array(ids, dtype="<u4")
+        cuts = np.flatnonzero(ids == self._mark_id[0])
+        raw = ids.tobytes()
+        self.update(zip(plain, (raw[4 * a : 4 * b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]))))
 
     def encode(self, text: str) -> bytes:
-        words = _SPACES.split(text)
-        known = self._ids
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > _WORDS_KEPT:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            known.update(zip(new, self._encoded(new)))
-        return b"".join(map(known.__getitem__, words))
+        found = list(map(self.__getitem__, _STRETCHES.findall(text)))
+        if self._new:
+            new = self._new
+            self._learn()
+            at = -1
+            for word in new:  # in the order of the gaps
+                at = found.index(None, at + 1)
+                found[at] = self[word]
+            self._new = []
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
