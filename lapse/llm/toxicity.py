@@ -32,7 +32,7 @@ UNLABELLED_EXAMPLES = 12_000  # other documents that it is fitted on
 FOLDS, HELD_OUT = 4, 2  # documents whose id hashes to this fold are held out
 REJECT_FROM = 0.3
 MIN_LIFT = 0.4  # of the highest lift a feature can have, one over the prior
-CHANCE = 1  # expected number of chosen features that are in truth no more frequent in toxic texts
+CHANCE = 50  # expected number, at most, of features that chance alone chooses; training gives them little weight
 MOST_COUNTED = 4  # times that a word counts in a text
 STEPS, STEP_SIZE, SHRINKAGE = 600, 0.5, 1e-4
 
@@ -50,14 +50,24 @@ def _text_slots(texts: pa.Array, kept: np.ndarray | None = None):
         yield len(batch), pairs % SLOTS, np.minimum(MOST_COUNTED, counts), pairs // SLOTS
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
-def _slots(texts: pa.Array) -> pa.Array:
-    """The slots of each text, each as often as it counts."""
-    out = []
-    for size, slots, counts, owners in _text_slots(texts):
-        cuts = np.searchsorted(np.repeat(owners, counts), np.arange(1, size))
-        out += np.split(np.repeat(slots, counts).astype(np.int32), cuts)
-    return pa.array(out, pa.list_(pa.int32()))
+def _slots(text: str, kept: np.ndarray | None = None) -> Column:
+    """Column of the slots of each text, each as often as it counts. With ``kept``, an
+    ordered array, only those in it."""
+    mask = None
+    if kept is not None:
+        mask = np.zeros(SLOTS, dtype=bool)
+        mask[kept] = True
+    shared = SparkSession.active().sparkContext.broadcast(mask)
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def slots_of(texts: pa.Array) -> pa.Array:
+        out = []
+        for size, slots, counts, owners in _text_slots(texts, shared.value):
+            cuts = np.searchsorted(np.repeat(owners, counts), np.arange(1, size))
+            out += np.split(np.repeat(slots, counts).astype(np.int32), cuts)
+        return pa.array(out, pa.list_(pa.int32()))
+
+    return slots_of(text)
 
 
 @dataclass
@@ -77,29 +87,39 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.concatenate([*margins, np.zeros(0)])))
 
 
+def telling_slots(examples: DataFrame, prior: float) -> np.ndarray:
+    """Slots, in order, that toxic examples hold far more often than unlabelled ones.
+
+    ``examples`` has ``text`` and ``is_toxic``. The slots are counted on the cluster,
+    and those chosen are few: each must make it unlikely that chance chose it.
+    """
+    size = examples.groupBy("is_toxic").count().collect()
+    toxic, others = (sum(r["count"] for r in size if r["is_toxic"] == flag) for flag in (1, 0))
+    if not toxic or not others or not 0 < prior < 1:
+        return np.zeros(0, np.int64)
+    counts = (
+        examples.select("is_toxic", F.explode(F.array_distinct(_slots("text"))).alias("slot"))
+        .groupBy("slot").agg(F.sum("is_toxic").alias("in_toxic"), F.sum(1 - F.col("is_toxic")).alias("in_others"))
+    )
+    lift = (F.col("in_toxic") / toxic) / ((F.col("in_others") + prior) / others)
+    needed = np.log(SLOTS / CHANCE)
+    chosen = counts.where((lift >= MIN_LIFT / prior) & (F.col("in_toxic") * F.log(F.greatest(lift, F.lit(1.0))) >= needed))
+    return np.sort(chosen.select("slot").toPandas()["slot"].to_numpy(dtype=np.int64))
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
-    """Fit on the slots of each example; see the module's description.
+    """Fit on the telling slots of each example; see the module's description.
 
-    Without examples, or without a feature that tells them apart, every text
-    scores the low value of the bias.
+    Where no example has any, every text scores the same low value.
     """
-    nothing = ToxicityModel(-4.0, np.zeros(0, np.int64), np.zeros(0))
-    if not toxic or not unlabelled or not 0 < prior < 1:
-        return nothing
-    rows = np.repeat(np.arange(len(toxic) + len(unlabelled)), [len(x) for x in (*toxic, *unlabelled)])
-    pairs, times = np.unique(rows * SLOTS + np.concatenate([*toxic, *unlabelled]), return_counts=True)
-    rows = pairs // SLOTS
-    slots, at = np.unique(pairs % SLOTS, return_inverse=True)
-    in_toxic = np.bincount(at[rows < len(toxic)], minlength=len(slots))
-    in_others = np.bincount(at[rows >= len(toxic)], minlength=len(slots))
-    lift = (in_toxic / len(toxic)) / ((in_others + prior) / len(unlabelled))
-    evidence = in_toxic * np.log(np.maximum(1, lift))
-    chosen = (lift >= MIN_LIFT / prior) & (evidence >= np.log(len(slots) / CHANCE))
-    if not chosen.any():
-        return nothing
-    number = np.cumsum(chosen) - 1
-    used = chosen[at]
-    feature, row, value, count = number[at[used]], rows[used], times[used], chosen.sum()
+    examples = [*toxic, *unlabelled]
+    if not toxic or not unlabelled or not sum(map(len, toxic)):
+        return ToxicityModel(-4.0, np.zeros(0, np.int64), np.zeros(0))
+    rows = np.repeat(np.arange(len(examples)), [len(x) for x in examples])
+    pairs, value = np.unique(rows * SLOTS + np.concatenate(examples), return_counts=True)
+    row = pairs // SLOTS
+    slots, feature = np.unique(pairs % SLOTS, return_inverse=True)
+    count = len(slots)
     is_toxic = np.arange(len(toxic) + len(unlabelled)) < len(toxic)
     share = np.where(is_toxic, 1 / len(toxic), 1 / len(unlabelled))
 
@@ -117,22 +137,24 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
         gradient[:-1] += SHRINKAGE * parameters[:-1]
         squares = 0.9 * squares + 0.1 * gradient**2
         parameters -= STEP_SIZE / np.sqrt(step) * gradient / np.sqrt(squares + 1e-12)
-    return ToxicityModel(float(parameters[-1]), slots[chosen].astype(np.int64), parameters[:-1])
+    return ToxicityModel(float(parameters[-1]), slots, parameters[:-1])
 
 
 def learn(docs: DataFrame, labels: DataFrame, fold: Column) -> ToxicityModel:
     """Fit on documents within ``fold``: a bounded sample of the toxic ones, and one
     of all others, labelled or not, as unlabelled text."""
     docs = docs.select("doc_id", "text")
-    known = labels.where(fold & F.col("toxic").isin(0, 1)).agg(F.avg("toxic"), F.count("*")).first()
+    prior = labels.where(fold & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.0
     toxic = training_sample(docs, labels.where("toxic = 1"), "toxic", fold, TOXIC_EXAMPLES)
     ids = docs.where(fold).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_EXAMPLES)
     others = docs.join(F.broadcast(ids), "doc_id")
-    examples = [
-        [np.asarray(r, np.int32) for r in frame.select("doc_id", _slots("text").alias("slots")).toPandas()
-         .sort_values("doc_id", kind="stable")["slots"]]
-        for frame in (toxic, others)]
-    return fit(*examples, prior=known[0] or 0.0)
+    examples = toxic.select("doc_id", "text", F.lit(1).alias("is_toxic")).unionByName(
+        others.select("doc_id", "text", F.lit(0).alias("is_toxic")))
+    rows = (
+        examples.select("doc_id", "is_toxic", _slots("text", telling_slots(examples, prior)).alias("slots"))
+        .toPandas().sort_values(["doc_id", "is_toxic"], kind="stable")
+    )
+    return fit(*([np.asarray(r, np.int64) for r in rows["slots"][rows["is_toxic"] == flag]] for flag in (1, 0)), prior)
 
 
 def score_column(model: ToxicityModel, text: str = "text") -> Column:
