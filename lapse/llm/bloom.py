@@ -25,9 +25,9 @@ def build(keys: DataFrame, key_hash: str) -> np.ndarray:
         at = F.shiftrightunsigned(key_hash, 6 * k).bitwiseAND(F.lit(63)).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at))
     word = F.pmod(F.shiftrightunsigned(key_hash, 24), F.lit(words)).cast("bigint")
-    found = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask")).toPandas()
+    found = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask")).toArrow()
     out = np.zeros(words, dtype=np.uint64)
-    out[found["word"].to_numpy(dtype=np.int64)] = found["mask"].to_numpy(dtype=np.int64).view(np.uint64)
+    out[found["word"].to_numpy()] = found["mask"].to_numpy().view(np.uint64)
     return out
 
 

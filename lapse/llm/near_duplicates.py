@@ -89,9 +89,9 @@ def count_shingles(docs: DataFrame, rule: Similarity) -> np.ndarray:
         for some in np.array_split(slots, 1 + len(slots) // 50_000):
             yield pa.record_batch([pa.array(some), pa.array(total[some])], names=["slot", "n"])
 
-    found = docs.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(COUNT_SLOTS, dtype=np.int64)
-    out[found["slot"]] = found["n"]
+    out[found["slot"].to_numpy()] = found["n"].to_numpy()
     return out
 
 

@@ -129,11 +129,11 @@ def learn(docs: DataFrame, labels: DataFrame, fold: Column, per_class: int = PER
     """Fit on at most ``per_class`` labelled documents of each class within ``fold``."""
     rows = (
         training_sample(docs.select("doc_id", "text", *METADATA), labels, "quality", fold, per_class)
-        .select("doc_id", "label", _features("text", *METADATA).alias("f")).select("doc_id", "label", "f.*").toPandas()
-        .sort_values("doc_id", kind="stable")
+        .select("doc_id", "label", _features("text", *METADATA).alias("f")).select("doc_id", "label", "f.*").toArrow()
+        .sort_by("doc_id")
     )
-    bins = np.stack(rows["bins"].to_list()) if len(rows) else np.zeros((0, len(STATISTICS) + len(METADATA)), np.int32)
-    return fit([np.asarray(w, np.int32) for w in rows["words"]], bins, rows["label"].to_numpy(dtype=np.int64))
+    bins = np.array(rows["bins"].to_pylist(), np.int32).reshape(len(rows), len(STATISTICS) + len(METADATA))
+    return fit([w.values.to_numpy() for w in rows["words"]], bins, rows["label"].to_numpy().astype(np.int64))
 
 
 def score_column(model: FactorisationMachine, text: str = "text", metadata: tuple[str, ...] = METADATA) -> Column:

@@ -104,7 +104,7 @@ def telling_slots(examples: DataFrame, prior: float) -> np.ndarray:
     lift = (F.col("in_toxic") / toxic) / ((F.col("in_others") + prior) / others)
     needed = np.log(SLOTS / CHANCE)
     chosen = counts.where((lift >= MIN_LIFT / prior) & (F.col("in_toxic") * F.log(F.greatest(lift, F.lit(1.0))) >= needed))
-    return np.sort(chosen.select("slot").toPandas()["slot"].to_numpy(dtype=np.int64))
+    return np.sort(chosen.select("slot").toArrow()["slot"].to_numpy().astype(np.int64))
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
@@ -152,9 +152,12 @@ def learn(docs: DataFrame, labels: DataFrame, fold: Column) -> ToxicityModel:
         others.select("doc_id", "text", F.lit(0).alias("is_toxic")))
     rows = (
         examples.select("doc_id", "is_toxic", _slots("text", telling_slots(examples, prior)).alias("slots"))
-        .toPandas().sort_values(["doc_id", "is_toxic"], kind="stable")
+        .toArrow().sort_by([("doc_id", "ascending"), ("is_toxic", "ascending")])
     )
-    return fit(*([np.asarray(r, np.int64) for r in rows["slots"][rows["is_toxic"] == flag]] for flag in (1, 0)), prior)
+    slots = dict(zip((1, 0), ([], [])))
+    for flag, found in zip(rows["is_toxic"].to_pylist(), rows["slots"]):
+        slots[flag].append(found.values.to_numpy().astype(np.int64))
+    return fit(slots[1], slots[0], prior)
 
 
 def score_column(model: ToxicityModel, text: str = "text") -> Column:

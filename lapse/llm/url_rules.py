@@ -5,14 +5,12 @@ subdomains wherever the path starts with ``/en/``; the longest fitting rule wins
 
 Each URL has a few candidate keys: every ending of its host joined with its path's
 openings, of the lengths that occur in the list. A blocked Bloom filter of the
-listed keys rules nearly all of them out within the scan: each key sets and tests
-bits of one 64-bit word, so a test reads memory once. The keys that pass go
+listed keys rules nearly all of them out within the scan. The keys that pass go
 through an exact hash join with the list, which removes false positives.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -21,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from lapse.llm import bloom
 from lapse.session import read_table
 
 #: Verdict, host and path opening of each listed URL.
@@ -32,9 +31,6 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 DEFAULT_VERDICT = "allow"
-BITS_A_KEY = 16
-MAX_FILTER_BYTES = 64 << 20  # beyond about 33 million keys more of them pass to the join
-BITS_SET = 4
 
 
 def host_of(url: Column) -> Column:
@@ -49,45 +45,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _bits(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Filter word of each key hash, and the mask of its bits there."""
-    masks = np.zeros(len(hashes), dtype=np.uint64)
-    for k in range(BITS_SET):
-        masks |= np.uint64(1) << (hashes >> np.uint64(6 * k) & np.uint64(63))
-    return (hashes >> np.uint64(24)) % np.uint64(words), masks
-
-
-def build_filter(rules: DataFrame) -> np.ndarray:
-    """Blocked Bloom filter of the rules' keys, as an array of 64-bit words.
-
-    The words are put together on the cluster; what comes to the driver is at most
-    ``MAX_FILTER_BYTES`` large.
-    """
-    count = rules.count()
-    words = max(1, min(MAX_FILTER_BYTES // 8, math.ceil(count * BITS_A_KEY / 64)))
-    word = F.pmod(F.shiftrightunsigned("key_hash", 24), F.lit(words))
-    mask = F.lit(0).cast("bigint")
-    for k in range(BITS_SET):
-        at = F.shiftrightunsigned("key_hash", 6 * k).bitwiseAND(F.lit(63)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at))
-    found = rules.select(word.alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
-    out = np.zeros(words, dtype=np.uint64)
-    out[found["word"].to_numpy(dtype=np.int64)] = found["mask"].to_numpy(dtype=np.int64).view(np.uint64)
-    return out
-
-
 def _possible(filter_words: np.ndarray) -> Callable[[Column], Column]:
     """Function that gives, for arrays of key hashes, the positions of possible hits."""
     shared = SparkSession.active().sparkContext.broadcast(filter_words)
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def positions(hashes: pa.Array) -> pa.Array:
-        words = shared.value
-        keys = np.asarray(hashes.flatten()).astype(np.int64).view(np.uint64)
         owners = np.asarray(hashes.value_parent_indices())
         starts = np.searchsorted(owners, np.arange(len(hashes)))
-        word, masks = _bits(keys, len(words))
-        hits = np.flatnonzero((words[word] & masks) == masks)
+        hits = np.flatnonzero(bloom.may_hold(shared.value, np.asarray(hashes.flatten())))
         cuts = np.searchsorted(owners[hits], np.arange(len(hashes) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(cuts), pa.array((hits - starts[owners[hits]]).astype(np.int32)))
 
@@ -129,7 +95,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     )
     if rules.isEmpty():
         return judged.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
-    possible = _possible(build_filter(rules))
+    possible = _possible(bloom.build(rules, "key_hash"))
     keys = F.when(F.col("host") != "", _candidates(rules)).otherwise(F.array().cast("array<string>"))
     judged = judged.withColumn("row", F.monotonically_increasing_id())
     hits = judged.withColumn("keys", keys).withColumn("hits", possible(F.transform("keys", lambda k: F.xxhash64(k))))
