@@ -64,23 +64,24 @@ def decode_map(text: Column | str, entry_sep: str = "\x02", kv_sep: str = "\x03"
     """Delimited text to ``map<string,string>``.
 
     Entries are split by ``entry_sep`` and a key from its value by the first
-    ``kv_sep``; an entry without ``kv_sep`` maps its whole text to
-    ``missing_value``. When a key repeats, its last entry wins.
+    ``kv_sep``; a key without a value, whether ``kv_sep`` follows it or not, maps
+    to ``missing_value``. When a key repeats, its last entry wins.
     """
-    entries = F.transform(
-        F.split(_col(text), entry_sep, -1),
-        lambda e: F.struct(
-            F.substring_index(e, kv_sep, 1).alias("key"),
-            F.when(F.instr(e, kv_sep) > 0, F.regexp_replace(e, f"^[^{kv_sep}]*{kv_sep}", ""))
-            .otherwise(F.lit(missing_value))
-            .alias("value"),
-        ),
-    )
-    last_wins = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]),
-    )
-    return F.map_from_entries(last_wins)
+    def entry(pair: Column) -> Column:
+        value = F.get(pair, F.lit(1))
+        return F.struct(F.get(pair, F.lit(0)).alias("key"),
+                        F.when(value != "", value).otherwise(F.lit(missing_value)).alias("value"))
+
+    def to_map(entries: Column) -> Column:
+        keys = F.transform(entries, lambda e: e["key"])
+        last_of_each = F.filter(entries, lambda e, i: ~F.exists(
+            F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+        return F.map_from_entries(
+            F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(last_of_each))
+
+    entries = F.transform(F.split(_col(text), entry_sep, -1), lambda e: entry(F.split(e, kv_sep, 2)))
+    # As the element of an array the entries are parsed once, however often they are read.
+    return F.get(F.transform(F.array(entries), to_map), F.lit(0))
 
 
 def counter_value(v: Column) -> Column:

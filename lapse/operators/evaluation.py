@@ -31,16 +31,14 @@ def confusion_matrix(df: DataFrame, by: str | Sequence[str] | None = "dt", class
     group's total; all ``classes x classes`` cells are listed for every group
     present, empty ones with 0."""
     keys = _by(by)
-    counts = df.groupBy(*keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n"))
-    cells = F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"))
-                      for a in range(classes) for p in range(classes)])
-    groups = df.select(*keys).distinct() if keys else df.sparkSession.range(1).select()
-    grid = groups.select(*keys, F.explode(cells).alias("c")).select(*keys, "c.actual", "c.predicted")
-    out = grid.join(counts, [*keys, "actual", "predicted"], "left").withColumn(
-        "n", F.coalesce("n", F.lit(0).cast("bigint")))
-    total = F.sum("n").over(Window.partitionBy(*keys)) if keys else F.sum("n").over(Window.partitionBy())
-    return out.withColumn("share", _ratio(F.col("n"), total)).select(*keys, "actual", "predicted", "n", "share")
+    pairs = [(a, p) for a in range(classes) for p in range(classes)]
+    # One aggregation counts every cell, so the samples are computed once.
+    counts = df.groupBy(*keys).agg(*[
+        F.count_if((F.col(actual) == a) & (F.col(predicted) == p)).alias(f"_{a}_{p}") for a, p in pairs])
+    total = sum(F.col(f"_{a}_{p}") for a, p in pairs)
+    cells = F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), F.col(f"_{a}_{p}").alias("n"),
+                               _ratio(F.col(f"_{a}_{p}"), total).alias("share")) for a, p in pairs])
+    return counts.select(*keys, F.inline(cells))
 
 
 def class_metrics(cm: DataFrame, by: str | Sequence[str] | None = "dt", classes: int = 3) -> DataFrame:
@@ -169,15 +167,3 @@ def summarize_batches(metrics: DataFrame) -> DataFrame:
     for m in ("recall", "accuracy", "precision"):
         aggs += [F.avg(m).alias(f"mean_{m}"), F.min(m).alias(f"min_{m}")]
     return metrics.groupBy("split").agg(*aggs)
-
-
-def summary_rows(metrics: DataFrame) -> DataFrame:
-    """Batch summaries in the shape of per-batch rows: per split, batch
-    ``mean`` (unweighted means, ``rows`` the total) and ``min``."""
-    mean = metrics.groupBy("split").agg(
-        F.lit("mean").alias("batch"), F.sum("rows").alias("rows"),
-        *[F.avg(m).alias(m) for m in ("recall", "precision", "accuracy", "auc")])
-    low = metrics.groupBy("split").agg(
-        F.lit("min").alias("batch"), F.sum("rows").alias("rows"),
-        *[F.min(m).alias(m) for m in ("recall", "precision", "accuracy", "auc")])
-    return mean.unionByName(low)

@@ -62,7 +62,7 @@ def _blocks(n: int, block_rows: int) -> int:
 def _cell_partitions(cells: int) -> int:
     """Partitions for ``cells`` grid cells: a few per cell, so that hashing
     rarely puts two cells in one task, up to ``MAX_CELL_PARTITIONS``."""
-    return max(1, min(cells * CELL_SPREAD, max(cells, MAX_CELL_PARTITIONS)))
+    return max(1, min(cells * CELL_SPREAD, MAX_CELL_PARTITIONS))
 
 
 def _grid(queries: DataFrame, train: DataFrame, qvec: str, tvec: str, block_rows: int):

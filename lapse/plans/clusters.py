@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 
 from lapse.operators import clustering as cl
 from lapse.operators.evaluation import confusion_matrix
-from lapse.plans.daily import EVAL, TRAIN, quantized_samples, window_panel
+from lapse.plans.daily import EVAL, HORIZON, N_DAYS, TRAIN, days_table, quantized_samples, window_panel
 from lapse.plans.sqlparts import PANEL_CTE, active_exists, low_level_exists, slot_list
 from lapse.session import fresh_path
 from lapse.sources.exports import export_class_vectors as write_class_vectors
 from lapse.sources.exports import read_class_vectors
+from lapse.sources.warehouse import require_days
 
-# Fixed starting centres per class (idle, moderate and heavy daily play in
-# units of 300 s) for reports that profile samples against given centres.
+# Fixed centres per class (light, moderate and heavy daily play in units of
+# 300 s; lost players play least and fade out, retained ones play most) for
+# reports that profile or classify samples against given centres.
 DEFAULT_CENTRES = {
-    0: [[0.0] * 7, [3.0] * 7, [8.0] * 7],
-    1: [[0.0] * 7, [3.0] * 7, [8.0] * 7],
-    2: [[0.0] * 7, [3.0] * 7, [8.0] * 7],
+    0: [[2.0, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0], [4.0, 3.0, 2.0, 1.0, 1.0, 0.0, 0.0], [8.0, 6.0, 4.0, 3.0, 2.0, 1.0, 0.0]],
+    1: [[1.0] * 7, [3.0] * 7, [7.0] * 7],
+    2: [[2.0] * 7, [6.0] * 7, [12.0] * 7],
 }
 SEED = 7
 
@@ -61,20 +63,38 @@ def radius_sweep(spark: SparkSession, root: str) -> DataFrame:
     return cl.radius_sweep(samples(spark, root), range(2, 10), SEED)
 
 
-def cluster_job(spark: SparkSession, root: str, k: int = 3, rho: float = 0.0) -> DataFrame:
+def fitted_clusters(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Size, share, centre and spread of the clusters fitted in each class, with the
+    class's average radius."""
+    train = samples(spark, root).cache()
+    return _cluster_report(cl.cluster_profiles(train, cl.fit_class_kmeans(train, k, SEED)).cache())
+
+
+def _cluster_report(profiles: DataFrame) -> DataFrame:
+    shares = cl.flag_rare_clusters(profiles, 0.0).select("label", "cluster", "share")
+    return (
+        profiles.where("n > 0").join(shares, ["label", "cluster"]).join(cl.average_radius(profiles), "label")
+        .select("label", "cluster", "n", "share", "center", "radius", "avg_radius")
+    )
+
+
+def cluster_job(spark: SparkSession, root: str, k: int = 3, rho: float = 0.0,
+                report_path: str | None = None) -> DataFrame:
     """Fit k-means per class on the training range, flag rare clusters, and
-    classify training and evaluation samples; pooled confusion matrices."""
+    classify training and evaluation samples; pooled confusion matrices.
+
+    The fitted clusters are written as a table of their own to ``report_path``.
+    A needed day without rows stops the job, as it would look like churn."""
+    require_days(days_table(spark, root), TRAIN[0], EVAL[1], N_DAYS + HORIZON - 1)
     p = window_panel(spark, root, TRAIN[0], EVAL[1])
     train = quantized_samples(p, start=TRAIN[0], end=TRAIN[1]).cache()
     evals = quantized_samples(p, start=EVAL[0], end=EVAL[1])
     centres = cl.fit_class_kmeans(train, k, SEED)
     profiles = cl.cluster_profiles(train, centres).cache()
+    _cluster_report(profiles).write.parquet(report_path or fresh_path(spark, "fitted-clusters"))
     rare = cl.rare_map(cl.flag_rare_clusters(profiles, rho))
-    out = []
-    for name, rows in (("train", train), ("eval", evals)):
-        pred = cl.cluster_classify(rows, centres, rare)
-        out.append(confusion_matrix(pred.withColumn("range", F.lit(name)), "range"))
-    return out[0].unionByName(out[1])
+    both = train.withColumn("range", F.lit("train")).unionByName(evals.withColumn("range", F.lit("eval")))
+    return confusion_matrix(cl.cluster_classify(both, centres, rare), "range")
 
 
 def export_class_vectors(spark: SparkSession, root: str) -> DataFrame:

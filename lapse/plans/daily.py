@@ -42,11 +42,12 @@ def panel(spark: SparkSession, root: str, app_id: str = "100001", start: str | N
     return cohorts.account_panel(days_table(spark, root), app_id, start, end)
 
 
-def window_panel(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
-    """The panel days that windows starting in ``[start, end]`` and their label
-    horizons read, deduplicated once and kept for the several passes over it
-    (window slots, the low-level look-back and the horizon)."""
-    last = (_dt.date.fromisoformat(end) + _dt.timedelta(days=N_DAYS + HORIZON - 1)).isoformat()
+def window_panel(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1],
+                 n_days: int = N_DAYS, horizon: int = HORIZON) -> DataFrame:
+    """The panel days that ``n_days`` windows starting in ``[start, end]`` and their
+    label horizons read, deduplicated once and kept for the several passes over
+    it (window slots, the low-level look-back and the horizon)."""
+    last = (_dt.date.fromisoformat(end) + _dt.timedelta(days=n_days + horizon - 1)).isoformat()
     return panel(spark, root, start=start, end=last).persist()
 
 
@@ -80,7 +81,7 @@ def multi_metric_windows(spark: SparkSession, root: str, n_days: int = N_DAYS,
 def exclude_low_level(spark: SparkSession, root: str, n_days: int = N_DAYS, start: str = TRAIN[0],
                       end: str = TRAIN[1], min_level: int = MIN_LEVEL) -> DataFrame:
     """Window keys that survive the look-back low-level rule."""
-    p = window_panel(spark, root, start, end)
+    p = window_panel(spark, root, start, end, n_days)
     w = windows.multi_metric_windows(p, n_days, start, end).select("account_id", "window_start")
     return windows.exclude_low_level(w, p, n_days, start, end, min_level)
 
@@ -88,7 +89,7 @@ def exclude_low_level(spark: SparkSession, root: str, n_days: int = N_DAYS, star
 def window_samples(spark: SparkSession, root: str, n_days: int = N_DAYS, start: str = TRAIN[0],
                    end: str = TRAIN[1], min_level: int = MIN_LEVEL) -> DataFrame:
     """Window samples of established, active players."""
-    return windows.window_samples(window_panel(spark, root, start, end), n_days, start, end, min_level)
+    return windows.window_samples(window_panel(spark, root, start, end, n_days), n_days, start, end, min_level)
 
 
 def _labelled(spark, root, start, end, literal=False, keep_absent=False):
@@ -172,7 +173,7 @@ def quantized_series_windows(spark: SparkSession, root: str, metric: str = "onli
                              n_days: int = N_DAYS, start: str = TRAIN[0], end: str = TRAIN[1],
                              min_level: int = MIN_LEVEL, horizon: int = HORIZON) -> DataFrame:
     """Quantised single-metric window vectors with their three-class labels."""
-    return quantized_samples(window_panel(spark, root, start, end), metric, step, n_days, start, end,
+    return quantized_samples(window_panel(spark, root, start, end, n_days, horizon), metric, step, n_days, start, end,
                              min_level, horizon)
 
 

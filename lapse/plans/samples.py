@@ -50,19 +50,21 @@ def score_with(df: DataFrame, model, theta: float = THETA) -> DataFrame:
     return scoring.score_binary(df, w, b, theta)
 
 
-def _report(scored: DataFrame, split: str) -> DataFrame:
+def _report(scored: DataFrame, split: str, path: str) -> DataFrame:
+    """One metrics row per batch; the summary over them is written to ``path``."""
     per_batch = ev.evaluate_batches(scored, "batch", split)
-    return per_batch.unionByName(ev.summary_rows(per_batch)).orderBy("split", "batch")
+    ev.summarize_batches(per_batch).write.mode("overwrite").parquet(path)
+    return per_batch
 
 
 def sample_file_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit on the training batches, save, reload, and report per-batch metrics
-    of the prediction batches plus their summary (batches ``mean``, ``min``)."""
+    of the prediction batches. Their summary is written to ``<model_path>-summary``."""
     samples = accepted_samples(spark, root).cache()
     model = models.fit_binary(_between(samples, *TRAIN_BATCHES), reg=REG, max_iter=100)
     path = models.save_model(model, model_path or fresh_path(spark, "sample-model"))
     reloaded = models.load_model(path)
-    return _report(score_with(_between(samples, *PREDICT_BATCHES), reloaded), "predict")
+    return _report(score_with(_between(samples, *PREDICT_BATCHES), reloaded), "predict", f"{path}-summary")
 
 
 def sample_file_predict(spark: SparkSession, root: str, model_path: str | None = None,
@@ -80,13 +82,14 @@ def sample_file_predict(spark: SparkSession, root: str, model_path: str | None =
 
 def sample_file_multi_batch(spark: SparkSession, root: str) -> DataFrame:
     """One model on the union of all training batch directories; per-batch
-    metrics and summaries for the training and the prediction split apart."""
+    metrics of the training and the prediction split. The summaries of both are
+    written next to the model, ``-train-summary`` and ``-predict-summary``."""
     samples = accepted_samples(spark, root).cache()
     train = _between(samples, *TRAIN_BATCHES)
     model = models.fit_binary(train, reg=REG, max_iter=100)
-    models.save_model(model, fresh_path(spark, "multi-batch-model"))
-    return _report(score_with(train, model), "train").unionByName(
-        _report(score_with(_between(samples, *PREDICT_BATCHES), model), "predict"))
+    path = models.save_model(model, fresh_path(spark, "multi-batch-model"))
+    return _report(score_with(train, model), "train", f"{path}-train-summary").unionByName(
+        _report(score_with(_between(samples, *PREDICT_BATCHES), model), "predict", f"{path}-predict-summary"))
 
 
 def tuned_sample_file_job(spark: SparkSession, root: str,
@@ -94,9 +97,8 @@ def tuned_sample_file_job(spark: SparkSession, root: str,
     """Choose the L1 strength by cross-validated AUC (folds by a stable hash
     of the line), then evaluate the model just fitted per prediction batch.
 
-    Besides the per-batch rows and their summary, one ``tuning`` row per grid
-    value carries its mean fold AUC, and a ``held_out`` row the chosen
-    model's accuracy and AUC over all prediction batches pooled."""
+    Besides the per-batch rows, one ``tuning`` row per grid value carries its mean
+    fold AUC. ``tuned_model_report`` has the held-out figures of every value."""
     samples = accepted_samples(spark, root, keep_line=True).cache()
     train = _between(samples, *TRAIN_BATCHES)
     best, scores = models.fit_tuned(train, grid, folds, fold_key="line")
@@ -105,11 +107,32 @@ def tuned_sample_file_job(spark: SparkSession, root: str,
         [("tuning", repr(g), n_train, None, None, None, a) for g, a in scores],
         "split string, batch string, rows bigint, recall double, precision double, accuracy double, auc double")
     scored = score_with(_between(samples, *PREDICT_BATCHES), best)
-    pooled_rows = scored.withColumn("group", F.lit(""))
-    pooled = ev.binary_metrics(pooled_rows, "group").join(ev.auc(pooled_rows, "group"), "group").select(
-        F.lit("held_out").alias("split"), F.lit("all").alias("batch"), "rows", "recall", "precision",
-        "accuracy", "auc")
-    return _report(scored, "predict").unionByName(tuning).unionByName(pooled)
+    return _report(scored, "predict", fresh_path(spark, "tuned-summary")).unionByName(tuning)
+
+
+def tuned_model_report(spark: SparkSession, root: str, grid: Sequence[float] = (1e-5, 1e-4, 1e-3, 1e-2),
+                       folds: int = 5) -> DataFrame:
+    """Held-out AUC, accuracy and log-likelihood of every penalty tried in tuning, and
+    which one is chosen. Each training row is scored by the model of the other folds."""
+    train = _between(accepted_samples(spark, root, keep_line=True), *TRAIN_BATCHES).select(
+        "features", "label", F.pmod(F.xxhash64("line"), F.lit(folds)).cast("int").alias("fold")).cache()
+    scored = None
+    for penalty in grid:
+        for fold in range(folds):
+            rest = train.where(F.col("fold") != fold)
+            part = score_with(train.where(F.col("fold") == fold), models.fit_binary(rest, reg=penalty, max_iter=50), 0.5)
+            part = part.select(F.lit(float(penalty)).alias("penalty"), "fold", "features", "label", "p", "prediction")
+            scored = part if scored is None else scored.unionByName(part)
+    scored = scored.cache()
+    true_class = F.greatest(F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p")), F.lit(1e-300))
+    rows = scored.groupBy("penalty").agg(
+        F.count("*").alias("rows"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        F.avg(F.log(true_class)).alias("loglik"))
+    auc_by_penalty = ev.auc(scored, ["penalty", "fold"]).groupBy("penalty").agg(F.avg("auc").alias("auc"))
+    report = rows.join(auc_by_penalty, "penalty").cache()
+    best = report.orderBy(F.desc_nulls_last("auc"), "penalty").select("penalty").first()
+    return report.select("penalty", "rows", "auc", "accuracy", "loglik",
+                         (F.col("penalty") == F.lit(best[0] if best else None)).alias("chosen"))
 
 
 def model_roundtrip(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:

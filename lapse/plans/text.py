@@ -82,7 +82,7 @@ WITH src AS (
 ent AS (
   SELECT *, CASE WHEN len(f) >= 5 THEN list_transform(string_split(f[5], chr(2)), lambda e: {
               'key': split_part(e, chr(3), 1),
-              'value': CASE WHEN strpos(e, chr(3)) > 0 THEN substr(e, strpos(e, chr(3)) + 1) ELSE '\N' END})
+              'value': CASE WHEN strpos(e, chr(3)) BETWEEN 1 AND length(e) - 1 THEN substr(e, strpos(e, chr(3)) + 1) ELSE '\N' END})
             END AS es
   FROM src
 ),
