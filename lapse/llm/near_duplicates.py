@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from lapse.llm import bloom
 from lapse.llm.components import connected_components
-from lapse.llm.text_arrays import TextBytes, chunks, mix, word_ngrams
+from lapse.llm.text_arrays import TextBytes, chunks, in_small_batches, mix, word_ngrams
 from lapse.session import fresh_path, read_table
 
 COUNT_SLOTS = 1 << 20
@@ -227,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     """
     spark = docs.sparkSession
     share = spark.sparkContext.broadcast
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs).select("doc_id", "text")
     frequency = share(count_shingles(docs, rule))
 
     path = fresh_path(spark, "openings")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapse.llm.text_arrays import chunks
+from lapse.llm.text_arrays import chunks, in_small_batches
 from lapse.session import fresh_path, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -157,7 +157,7 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str | None, length: int) -> Dat
             bins += int(number.max()) + 1
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=_PIECES)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, ", ".join(f"{c} bigint" for c in _PIECES))
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(pack, ", ".join(f"{c} bigint" for c in _PIECES))
 
 
 _PIECES = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "bin", "offset"]

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lapse.llm.text_arrays import chunks
+from lapse.llm.text_arrays import chunks, in_small_batches
 from lapse.session import read_table
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -173,7 +173,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Null texts stay null and keep their ``n_chars``; rows are never dropped and
     all other columns stay as they are.
     """
-    masked = docs.withColumn("text", _mask("text"))
+    masked = in_small_batches(docs).withColumn("text", _mask("text"))
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
@@ -209,7 +209,7 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     A null text counts as empty; repeated rows each give a row; other columns are
     ignored.
     """
-    return docs.select("doc_id", _report("text").alias("r")).select("doc_id", "r.*")
+    return in_small_batches(docs).select("doc_id", _report("text").alias("r")).select("doc_id", "r.*")
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.llm.text_arrays import chunks
+from lapse.llm.text_arrays import chunks, in_small_batches
 from lapse.session import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -283,7 +283,7 @@ def encoding_digest(docs: DataFrame, model_file: str | None = None) -> DataFrame
                 [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(back, pa.string())],
                 ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", digest("text").alias("d")).select("doc_id", "d.*")
+    return in_small_batches(docs).select("doc_id", digest("text").alias("d")).select("doc_id", "d.*")
 
 
 def document_encodings(spark: SparkSession, root: str) -> DataFrame:

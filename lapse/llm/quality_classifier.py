@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from lapse.llm.features import BINS, STATISTICS, structure_bins, training_sample, word_slots
-from lapse.llm.text_arrays import TextBytes, chunks
+from lapse.llm.text_arrays import TextBytes, chunks, in_small_batches
 from lapse.session import read_table
 
 WORD_SLOTS = 1 << 16
@@ -128,7 +128,7 @@ def fit(words: list[np.ndarray], bins: np.ndarray, labels: np.ndarray, seed: int
 def learn(docs: DataFrame, labels: DataFrame, fold: Column, per_class: int = PER_CLASS) -> FactorisationMachine:
     """Fit on at most ``per_class`` labelled documents of each class within ``fold``."""
     rows = (
-        training_sample(docs.select("doc_id", "text", *METADATA), labels, "quality", fold, per_class)
+        training_sample(in_small_batches(docs).select("doc_id", "text", *METADATA), labels, "quality", fold, per_class)
         .select("doc_id", "label", _features("text", *METADATA).alias("f")).select("doc_id", "label", "f.*").toArrow()
         .sort_by("doc_id")
     )

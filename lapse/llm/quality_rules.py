@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lapse.llm.text_arrays import TextBytes, chunks, mix, word_ngrams
+from lapse.llm.text_arrays import TextBytes, chunks, in_small_batches, mix, word_ngrams
 from lapse.session import fresh_path, read_table
 
 MIN_WORDS = 50
@@ -197,7 +197,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     apply; other columns are ignored.
     """
     path = fresh_path(docs.sparkSession, "text-counts")
-    docs.select("doc_id", "lang", text_counts("text").alias("counts")).write.parquet(path)
+    in_small_batches(docs).select("doc_id", "lang", text_counts("text").alias("counts")).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
     levels = learn_levels(measured, labels)
     counts = F.col("counts")
@@ -212,7 +212,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The texts are read twice, once to choose the levels and once to apply them,
     so they never go through a shuffle.
     """
-    levels = learn_levels(docs.select("doc_id", "lang", text_counts("text").alias("counts")), labels)
+    levels = learn_levels(in_small_batches(docs).select("doc_id", "lang", text_counts("text").alias("counts")), labels)
     return docs.where(accepted(text_counts("text"), F.col("lang"), levels))
 
 

@@ -12,6 +12,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+BATCH_BYTES = 8 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -34,6 +37,13 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows. From here on, this session hands its Python functions at most
+    ``BATCH_BYTES`` at a time, since 10,000 long texts would not fit a worker."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def chunks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Slices of a string column of about ``max_bytes`` each (one text at least),
     nulls read as empty, so that work arrays stay small whatever the batch size."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from lapse.llm.features import training_sample, word_and_prefix_slots
-from lapse.llm.text_arrays import TextBytes, chunks
+from lapse.llm.text_arrays import TextBytes, chunks, in_small_batches
 from lapse.session import read_table
 
 SLOTS = 1 << 22
@@ -143,7 +143,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
 def learn(docs: DataFrame, labels: DataFrame, fold: Column) -> ToxicityModel:
     """Fit on documents within ``fold``: a bounded sample of the toxic ones, and one
     of all others, labelled or not, as unlabelled text."""
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs).select("doc_id", "text")
     prior = labels.where(fold & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.0
     toxic = training_sample(docs, labels.where("toxic = 1"), "toxic", fold, TOXIC_EXAMPLES)
     ids = docs.where(fold).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_EXAMPLES)
