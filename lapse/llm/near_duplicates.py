@@ -3,17 +3,19 @@
 All sets are put into one order, rare shingles first. Two sets of similarity ``t``
 share so many shingles that their openings in that order must meet: of a set of
 ``n`` shingles, the first ``n - ceil(t * n) + 1`` hold a shared one, and each
-further shingle of the opening adds another. A document whose opening holds
-frequent shingles, which would bring many candidates, gets a longer opening and
-must share correspondingly more of it before a pair is verified.
+further shingle of the opening adds another. Candidates cost more the larger the
+sets are, so openings are lengthened in proportion to a set's size, and a pair must
+share correspondingly more opening shingles before it is verified.
 
 1. Frequencies are estimated in a table of hashed counts over all documents. Its
    size is fixed; a poor estimate costs time, not results.
 2. Documents with equal sets become one.
-3. Documents that share a shingle of their openings meet in a group, named for the
+3. Documents that share too few opening shingles with all others together drop out,
+   as most of those do that merely quote a common passage.
+4. Documents that share a shingle of their openings meet in a group, named for the
    smallest document with that shingle. Copies of one text share nearly all their
    shingles and so meet in few groups; large groups are dealt out in blocks.
-4. A group counts shared opening shingles, verifies the pairs with enough of them
+5. A group counts shared opening shingles, verifies the pairs with enough of them
    on their whole sets, and returns links that connect what is connected, not all.
 """
 
@@ -27,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from lapse.llm import bloom
 from lapse.llm.components import connected_components
@@ -35,7 +38,7 @@ from lapse.session import fresh_path, read_table
 
 COUNT_SLOTS = 1 << 20
 BLOCK = 1_000  # documents of a group that are compared at once with as many others
-MOST_REQUIRED = 8  # shared opening shingles at most required before verification
+REQUIRED_PERCENT = 10  # of a set's shingles that a pair's openings must share before verification
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,10 @@ class Similarity:
         """Shingles that a set of each size shares at least with any set it links to."""
         return -(-self.percent * sizes // 100)
 
+    def required(self, sizes: np.ndarray) -> np.ndarray:
+        """Opening shingles that a set of each size shares with one at least as large."""
+        return -(-REQUIRED_PERCENT * sizes // 100)
+
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct shingles of a chunk of texts, and their texts in order.
@@ -95,46 +102,43 @@ def count_shingles(docs: DataFrame, rule: Similarity) -> np.ndarray:
     return out
 
 
-def _ordered(texts: pa.Array, rule: Similarity, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles with their texts, rare ones first within a text, and their frequencies."""
+def _ordered(texts: pa.Array, rule: Similarity, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles with their texts, rare ones first within a text."""
     shingles, owners = shingle_sets(texts, rule.words)
     often = frequency[(shingles % np.uint64(len(frequency))).astype(np.int64)]
     order = np.lexsort((shingles, often, owners))
-    return shingles[order], owners[order], often[order]
+    return shingles[order], owners[order]
 
 
 _OPENING = StructType([
-    StructField("n_shingles", LongType()), StructField("set_id", LongType()), StructField("required", IntegerType()),
-    StructField("opening", ArrayType(LongType()))])
+    StructField("n_shingles", LongType()), StructField("set_id", LongType()), StructField("least", LongType()),
+    StructField("opening", ArrayType(IntegerType()))])
 
 
 def _openings(text: Column | str, rule: Similarity, frequency) -> Column:
-    """Size and hash of each text's set, and its opening with the number required."""
+    """Size and hash of each text's set, its opening, and how many of the opening's
+    shingles any set that it links to shares at least. Half of each hash will do
+    here, as pairs are verified later."""
 
     @F.arrow_udf(_OPENING)
     def openings(texts: pa.Array) -> pa.Array:
-        usual = float(np.median(frequency.value))
         sizes, sets, needs, opened = [], [], [], []
         for part in chunks(texts):
-            shingles, owners, often = _ordered(part, rule, frequency.value)
+            shingles, owners = _ordered(part, rule, frequency.value)
             size = np.bincount(owners, minlength=len(part))
             starts = np.concatenate([[0], np.cumsum(size)])
             place = np.arange(len(shingles)) - starts[owners]
-            shortest = size - rule.least_shared(size) + 1
-            # Candidates that the shortest opening would bring beyond those of rare shingles.
-            cost = np.bincount(owners, np.maximum(0, often - 2 * usual) * (place < shortest[owners]), minlength=len(part))
-            required = np.minimum(1 + np.log2(1 + cost).astype(np.int64) // 2, MOST_REQUIRED)
-            required = np.maximum(1, np.minimum(required, rule.least_shared(size)))
-            inside = place < (shortest + required - 1)[owners]
-            opened += np.split(shingles[inside].view(np.int64), np.cumsum(np.bincount(owners[inside], minlength=len(part)))[:-1])
+            inside = place < (size - rule.least_shared(size) + rule.required(size))[owners]
+            short = shingles[inside].astype(np.uint32).view(np.int32)
+            opened += np.split(short, np.cumsum(np.bincount(owners[inside], minlength=len(part)))[:-1])
             running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
             sets.append(mix(running[starts[1:]] - running[starts[:-1]] + size.astype(np.uint64)).view(np.int64))
             sizes.append(size)
-            needs.append(required)
+            needs.append(rule.required(rule.least_shared(size)))
         none = np.zeros(0, np.int64)
         return pa.StructArray.from_arrays([
             pa.array(np.concatenate([*sizes, none])), pa.array(np.concatenate([*sets, none])),
-            pa.array(np.concatenate([*needs, none]).astype(np.int32)), pa.array(opened, pa.list_(pa.int64()))], _OPENING.names)
+            pa.array(np.concatenate([*needs, none])), pa.array(opened, pa.list_(pa.int32()))], _OPENING.names)
 
     return openings(text)
 
@@ -149,7 +153,7 @@ def _sets(rule: Similarity, frequency, members) -> Callable:
             some = batch.filter(kept)
             done = 0
             for part in chunks(some["text"]):
-                shingles, owners, _ = _ordered(part, rule, frequency.value)
+                shingles, owners = _ordered(part, rule, frequency.value)
                 cuts = np.searchsorted(owners, np.arange(len(part) + 1)).astype(np.int32)
                 listed = pa.ListArray.from_arrays(pa.array(cuts), pa.array(shingles.view(np.int64)))
                 yield pa.record_batch([some["doc_id"].slice(done, len(part)), listed], names=["doc_id", "shingles"])
@@ -181,11 +185,11 @@ def _shared(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
 def link_block(rows: pa.Table, rule: Similarity) -> list[tuple[int, int]]:
     """Links among the documents of a block, or between its two halves.
 
-    ``rows`` has ``doc_id, shingles, required, side``, where a block of one half has
+    ``rows`` has ``doc_id, shingles, side``, where a block of one half has
     ``side`` 0 throughout. Of the links within a component only those of a tree are
     returned, each as ``(document, smaller document)``.
     """
-    ids, side, required = (rows[c].to_numpy() for c in ("doc_id", "side", "required"))
+    ids, side = rows["doc_id"].to_numpy(), rows["side"].to_numpy()
     sets = [s for part in rows["shingles"].chunks for s in np.split(
         part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1]) if len(part)]
     left = np.flatnonzero(side == 0)
@@ -193,6 +197,7 @@ def link_block(rows: pa.Table, rule: Similarity) -> list[tuple[int, int]]:
     if not len(left) or not len(right):
         return []
     sizes = np.array([len(s) for s in sets])
+    required = rule.required(sizes)
     opening = [s[: n + r] for s, n, r in zip(sets, sizes - rule.least_shared(sizes), required)]
     a, b = sizes[left][:, None], sizes[right]
     enough = _shared([opening[k] for k in left], [opening[k] for k in right]) >= np.minimum(required[left][:, None], required[right])
@@ -241,12 +246,17 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     firsts = classed.where("doc_id = first").select("doc_id").distinct()
     postings = (
         opened.join(firsts, "doc_id", "left_semi")
-        .select("doc_id", "required", F.explode("opening").alias("shingle"))
+        .select("doc_id", F.explode("opening").alias("shingle"))
         .repartition("shingle")
     )
     groups = postings.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last")).where("group < last")
+    shared = postings.join(groups, "shingle").groupBy("doc_id", "group").agg(F.count("*").alias("n"))
     path = fresh_path(spark, "group-members")
-    postings.join(groups, "shingle").select("group", "doc_id", "required").distinct().write.parquet(path)
+    (
+        shared.withColumn("n", F.sum("n").over(Window.partitionBy("doc_id")))
+        .join(opened.groupBy("doc_id").agg(F.min("least").alias("least")), "doc_id")
+        .where("n >= least").select("group", "doc_id").write.parquet(path)
+    )
     members = spark.read.parquet(path)
 
     member_ids = members.select(F.xxhash64("doc_id").alias("id_hash")).distinct()
@@ -258,7 +268,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
         members.join(blocks, "group")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "required", "group", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
+        .select("doc_id", "group", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
                 (F.col("own") > F.col("other")).cast("int").alias("side"))
     )
 
