@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapse.functions import metric_value, null_to_zero, parse_iso_date, tenure_days
+from lapse.functions import metric_value, parse_iso_date, tenure_days
 from lapse.sources.snapshots import decode_snapshot_metrics
 
 DEFAULT_APP = "100001"
@@ -198,10 +198,3 @@ def three_state_funnel(snapshots: DataFrame, start: str = "2016-03-01", end: str
 
 def _in_range(df: DataFrame, start: str, end: str) -> DataFrame:
     return df.filter(F.col("dt").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-
-
-def parse_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Text measures to integers with the warehouse's missing-value tokens."""
-    for c in columns:
-        df = df.withColumn(c, null_to_zero(c))
-    return df

@@ -40,10 +40,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame that
-    reads it back, so later stages (and lost executors) do not recompute it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
