@@ -5,14 +5,14 @@ best-fit: longest first, each into the fullest sequence that still takes it. The
 sequences that are nearly full are done. The others become items themselves: they
 meet those of other partitions and are packed best-fit again, round after round
 with fewer partitions. A round's items are few, since two underfull sequences that
-fit together do not both remain, and the pieces themselves never move.
+fit together do not both remain. The pieces with their ids stay where they are until
+the places are known.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +33,7 @@ END_ID = 1
 DONE_FROM = 0.995  # of a sequence's length
 ITEMS_A_TASK = 50_000
 FAN_IN = 8
+PIECES_A_BATCH = 2_048  # so that the ids of a very long text leave Python bit by bit
 
 _WORDS_KEPT = 500_000
 _MARK = "|"
@@ -131,8 +132,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def pack_pieces(docs: DataFrame, tokenizer_file: str | None, length: int) -> DataFrame:
     """Pieces of every document, packed within each partition.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, task, bin, offset``, where
-    ``task`` and ``bin`` name a sequence.
+    Returns ``doc_id, piece, start, length, task, bin, offset, filled, ids``, where
+    ``task`` and ``bin`` name a sequence and ``filled`` is its length.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,25 +143,31 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str | None, length: int) -> Dat
         end, width = np.array([END_ID], "<u4").tobytes(), 4 * length
         task, bins = TaskContext.get().partitionId(), 0
         for batch in batches:
-            rows, done = [], 0
+            rows, pieces, done = [], [], 0
             for part in chunks(batch["text"]):
                 for doc, text in zip(batch["doc_id"].slice(done, len(part)).to_pylist(), part.to_pylist()):
                     ids = tokens.encode(text) + end
-                    rows += [(doc, k, at // 4, len(ids[at : at + width]) // 4, zlib.crc32(ids[at : at + width]))
-                             for k, at in enumerate(range(0, len(ids), width))]
+                    cuts = range(0, len(ids), width)
+                    rows += [(doc, k, at // 4, min(width, len(ids) - at) // 4) for k, at in enumerate(cuts)]
+                    pieces += [ids[at : at + width] for at in cuts]
                 done += len(part)
             if not rows:
                 continue
             columns = [np.array(c, dtype=np.int64) for c in zip(*rows)]
             number, place = best_fit(columns[3], length)
-            columns += [np.full(len(rows), task), number + bins, place]
-            bins += int(number.max()) + 1
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=_PIECES)
+            filled = np.bincount(number, columns[3]).astype(np.int64)
+            columns += [np.full(len(rows), task), number + bins, place, filled[number]]
+            bins += len(filled)
+            for at in range(0, len(rows), PIECES_A_BATCH):
+                some = slice(at, at + PIECES_A_BATCH)
+                yield pa.record_batch([*(pa.array(c[some], pa.int64()) for c in columns), pa.array(pieces[some], pa.binary())],
+                                      names=[*_PLACES, "ids"])
 
-    return in_small_batches(docs).select("doc_id", "text").mapInArrow(pack, ", ".join(f"{c} bigint" for c in _PIECES))
+    schema = ", ".join([*(f"{c} bigint" for c in _PLACES), "ids binary"])
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(pack, schema)
 
 
-_PIECES = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "bin", "offset"]
+_PLACES = ["doc_id", "piece", "start", "length", "task", "bin", "offset", "filled"]
 
 
 def merge_underfull(bins: DataFrame, length: int) -> DataFrame:
@@ -205,25 +212,30 @@ def merge_underfull(bins: DataFrame, length: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Place of every piece of every document in sequences of at most ``length`` ids.
+    """Every piece of every document with its place in sequences of at most ``length`` ids.
 
     A document is its ids and an end id; a null text is empty, so it is the end id
-    alone. Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
-    Repeated rows are packed as often as they occur; other columns are ignored; an
-    empty table gives no rows.
+    alone. Returns ``doc_id, piece, start, length, ids, sequence_id, offset``. ``ids``
+    holds the piece's ids as bytes (unsigned, little-endian, 32 bits); those of a
+    sequence's pieces, joined by ``offset``, are the sequence. Repeated rows are packed
+    as often as they occur; other columns are ignored; an empty table gives no rows.
     """
     spark = docs.sparkSession
     path = fresh_path(spark, "packed-pieces")
     pack_pieces(docs, tokenizer_file, length).withColumn("id", F.col("task") * (1 << 32) + F.col("bin")).write.parquet(path)
     pieces = spark.read.parquet(path)
-    bins = pieces.groupBy("id").agg(F.sum("length").alias("filled"))
-    moves = merge_underfull(bins.where(F.col("filled") < int(DONE_FROM * length)), length)
-    return pieces.join(moves, "id", "left").select(
-        "doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", "ids_crc32",
-        F.coalesce("sequence_id", "id").alias("sequence_id"),
-        (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
+    underfull = F.col("filled") < int(DONE_FROM * length)
+    moves = merge_underfull(pieces.where(underfull & (F.col("offset") == 0)).select("id", "filled"), length)
+    # Only pieces of underfull sequences meet the moves, so the ids of the others are not shuffled.
+    done = pieces.where(~underfull).withColumns({"sequence_id": F.col("id"), "shift": F.lit(0).cast("bigint")})
+    moved = pieces.where(underfull).join(moves, "id")
+    return done.unionByName(moved).select(
+        "doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", "ids", "sequence_id",
+        (F.col("offset") + F.col("shift")).alias("offset"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pack every document; see ``pack_documents``."""
-    return pack_documents(read_table(spark, root, "documents"))
+    """Place of every piece of every document, with a checksum in place of its ids;
+    see ``pack_documents``."""
+    packed = pack_documents(read_table(spark, root, "documents"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -17,6 +17,7 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
             assert docs.columns == columns
             assert 0.6 * before < docs.count() <= before
     assert docs.agg({"length": "max"}).first()[0] <= 4096
+    assert docs.where("ids is null or length(ids) != 4 * length").isEmpty()
 
 
 def test_stages_take_empty_tables(spark):

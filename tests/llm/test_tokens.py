@@ -8,9 +8,11 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from conftest import data_dir
 from tokenizers import Tokenizer
 
 from lapse.llm import packing, piece_encoding, sharding
+from lapse.session import read_table
 
 DOCS = "doc_id bigint, text string, lang string, id_hash string, n_bytes string"
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "  two  spaces ", "tab\tand\nline", "Ünïcode 😀 𝄞 İß ½", "▁a ▁", "x" * 30_000,
@@ -77,7 +79,7 @@ def assert_packed(rows, texts, length):
     want = []
     for doc, text in texts:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID], dtype="<u4")
-        want += [(doc, k, at, len(ids[at : at + length]), zlib.crc32(ids[at : at + length].tobytes()))
+        want += [(doc, k, at, len(ids[at : at + length]), ids[at : at + length].tobytes())
                  for k, at in enumerate(range(0, len(ids), length))]
     assert sorted(tuple(r)[:5] for r in rows) == sorted(want)
     filled = {}
@@ -104,6 +106,13 @@ def test_packing_merges_over_partitions_and_rounds(spark, monkeypatch):
     assert used <= 1.1 * least
 
 
+def test_packed_documents_sum_up_the_ids(spark):
+    root = data_dir("sf0.001")
+    pieces = packing.pack_documents(read_table(spark, root, "documents")).collect()
+    sums = packing.packed_documents(spark, root).select("doc_id", "piece", "ids_crc32").collect()
+    assert sorted(map(tuple, sums)) == sorted((r["doc_id"], r["piece"], zlib.crc32(r["ids"])) for r in pieces)
+
+
 def test_shards_split_only_when_too_large(spark):
     docs = spark.range(500).selectExpr("id as doc_id", "repeat('x', cast(id % 90 as int)) as text")
     rows = sharding.assign_shards(docs, 1_000).collect()
