@@ -48,8 +48,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\s:#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 _SSN = re.compile(r"[\s:#=]{0,3}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])")
 _ACCOUNT = re.compile(r" (?:number|no\.?)[\s:#=]{1,3}([0-9](?:-?[0-9]){6,17})(?![0-9-])")
-_LOGIN = re.compile(r"([^\s/@:?#]{1,256}:[^\s/@]{1,256})@")
-_SECRET = re.compile(r"""\s?[=:]\s?(?:"([^"\s]{8,512})"|'([^'\s]{8,512})'|([^\s"',;]{8,512}))""")
+_LOGIN = re.compile(r"([^\s/@:?#]++:[^\s/@]++)@")
+_ANNOUNCES = re.compile(r"\s?[=:]\s?")
+_SECRET = re.compile(r""""([^"\s]{8,}+)"|'([^'\s]{8,}+)'|([^\s"',;]{8,}+)""")
 _ACCESS_KEY = re.compile(r"[0-9A-Z]{16}(?![0-9A-Za-z])")
 _CUES = {
     "iban": ("IBAN", "Iban", "iban"),
@@ -90,6 +91,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     email_from = ip_from = card_from = phone_from = 0  # where each kind's next match may start
+    bare_to = 0  # end of the last secret without quotes; a cue within it leads to the same end
     for last, anchor in _anchors().iter(text):
         at = last + 1
         if anchor == "digit":
@@ -125,8 +127,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if (last < 4 or not text[last - 4].isalnum()) and (match := _ACCESS_KEY.match(text, at)):
                 spans["secret"].append((last - 3, match.end()))
         elif anchor == "secret":
-            if match := _SECRET.match(text, at):
+            if (match := _ANNOUNCES.match(text, at)) and match.end() >= bare_to and (match := _SECRET.match(text, match.end())):
                 spans["secret"].append(match.span(match.lastindex))
+                if match.lastindex == 3:
+                    bare_to = match.end()
         else:
             parser = {"iban": _IBAN, "ssn": _SSN, "number": _ACCOUNT}[anchor]
             if (match := parser.match(text, at)) and (anchor != "iban" or _iban_holds(match[1])):
