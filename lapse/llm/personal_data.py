@@ -1,8 +1,8 @@
 """Personal data in texts, found from anchors.
 
 An Aho-Corasick automaton goes over a text once and stops at anchors: at-signs,
-digits, plus signs, address schemes and words that announce an identifier. A
-small parser for each kind then expands an anchor to the boundaries of the
+digits, plus signs, address schemes and words that announce an identifier, in
+capitals or not. A small parser for each kind then expands an anchor to the boundaries of the
 address or number around it and validates it. Text without anchors costs
 nothing more.
 
@@ -47,17 +47,19 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\s:#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 _SSN = re.compile(r"[\s:#=]{0,3}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])")
-_ACCOUNT = re.compile(r" (?:number|no\.?)[\s:#=]{1,3}([0-9](?:-?[0-9]){6,17})(?![0-9-])")
+_ACCOUNT = re.compile(r" (?i:number|no\.?)[\s:#=]{1,3}([0-9](?:-?[0-9]){6,17})(?![0-9-])")
 _LOGIN = re.compile(r"([^\s/@:?#]++:[^\s/@]++)@")
-_ANNOUNCES = re.compile(r"\s?[=:]\s?")
+# What follows the cue in names like secret_access_key, but not in secretary, secretly or tokenizer.
+_REST_OF_NAME = re.compile(r"(?!(?i:ar[iy]|i[osvz]|ly))[A-Za-z0-9_-]*+")
+_ANNOUNCES = re.compile(r"""["']?\s?[=:]\s?""")
 _SECRET = re.compile(r""""([^"\s]{8,}+)"|'([^'\s]{8,}+)'|([^\s"',;]{8,}+)""")
-_ACCESS_KEY = re.compile(r"[0-9A-Z]{16}(?![0-9A-Za-z])")
-_CUES = {
-    "iban": ("IBAN", "Iban", "iban"),
-    "ssn": ("SSN", "ssn"),
-    "number": ("account", "Account"),
-    "secret": ("password", "Password", "passwd", "token", "Token", "secret", "Secret", "api_key", "apikey", "API_KEY"),
-    "key": ("AKIA", "ASIA"),
+_ACCESS_KEY = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])")
+_CUES = {  # in small letters
+    "iban": ("iban",),
+    "ssn": ("ssn",),
+    "number": ("account",),
+    "secret": ("password", "passwd", "passphrase", "token", "secret", "api_key", "api-key", "apikey", "access_key"),
+    "key": ("akia", "asia"),
 }
 
 
@@ -91,8 +93,10 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """
     spans: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     email_from = ip_from = card_from = phone_from = 0  # where each kind's next match may start
+    name_to = -1  # end of the last name with a cue for a secret; one name announces one value
     bare_to = 0  # end of the last secret without quotes; a cue within it leads to the same end
-    for last, anchor in _anchors().iter(text):
+    small = text.encode().lower().decode()  # A-Z only, so positions stay
+    for last, anchor in _anchors().iter(small):
         at = last + 1
         if anchor == "digit":
             if last >= ip_from:
@@ -124,10 +128,13 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if match := _LOGIN.match(text, at):
                 spans["login"].append(match.span(1))
         elif anchor == "key":
-            if (last < 4 or not text[last - 4].isalnum()) and (match := _ACCESS_KEY.match(text, at)):
-                spans["secret"].append((last - 3, match.end()))
+            if (last < 4 or not text[last - 4].isalnum()) and (match := _ACCESS_KEY.match(text, last - 3)):
+                spans["secret"].append(match.span())
         elif anchor == "secret":
-            if (match := _ANNOUNCES.match(text, at)) and match.end() >= bare_to and (match := _SECRET.match(text, match.end())):
+            if at <= name_to or not (match := _REST_OF_NAME.match(text, at)):
+                continue
+            name_to = match.end()
+            if (match := _ANNOUNCES.match(text, name_to)) and match.end() >= bare_to and (match := _SECRET.match(text, match.end())):
                 spans["secret"].append(match.span(match.lastindex))
                 if match.lastindex == 3:
                     bare_to = match.end()
