@@ -7,13 +7,15 @@ to strict; each stratum (language) gets one level, chosen on labelled holdouts:
 1. count, per stratum and level, the labelled good documents it would reject;
 2. keep the levels for which an exact binomial test shows that at most
    ``max_false_rejection`` of good documents are rejected. The tests share one
-   ``error`` between all strata and levels (Bonferroni), so that with confidence
-   ``1 - error`` no stratum exceeds the limit;
+   ``error`` between all strata (Bonferroni), so that with confidence ``1 - error``
+   no stratum exceeds the limit. Levels need no share of their own: a stricter one
+   rejects all that a lenient one does, so a wrong choice takes a wrong test of the
+   first level above the limit;
 3. of those, take the level that rejects most low-quality documents, where a
    rejected good one weighs ``GOOD_WEIGHT`` times as much.
 
-Strata with too few holdouts for any level to pass are pooled, if need be with the
-next larger ones. Where even the pool has too few, only the outright rules apply.
+In strata with too few holdouts for any level to pass, or none, only the outright
+rules apply: what holds for other languages says nothing about their good documents.
 """
 
 from __future__ import annotations
@@ -139,30 +141,26 @@ def choose_levels(
     """Level of each stratum, from counts of labelled documents by
     ``(stratum, quality, rejecting level)``.
 
-    ``None`` stands for the pool of all strata that are not listed. The value
-    ``-1`` means that no level is known to be safe.
+    ``None`` stands for all strata that are not listed. The value ``-1``, which they
+    always have, means that no level is known to be safe.
     """
-    def by_level(members: list[str], quality: int) -> np.ndarray:
-        return np.array([sum(holdouts.get((s, quality, k), 0) for s in members) for k in range(N_LEVELS + 1)])
-
-    strata = sorted({s for s, _, _ in holdouts}, key=lambda s: (by_level([s], 1).sum(), s))
-    # How many holdouts pass a test without one rejection. Which strata are pooled
-    # depends on these sizes only, so the tests that count are those made below.
-    enough = log(error / N_LEVELS / max(1, len(strata))) / log(1 - max_false_rejection)
-    pool = [s for s in strata if by_level([s], 1).sum() < enough]
-    own = strata[len(pool) :]
-    while pool and own and by_level(pool, 1).sum() < enough:
-        pool.append(own.pop(0))
-    tests = (len(own) + bool(pool)) * N_LEVELS
-    levels: dict[str | None, int] = {}
-    for key, members in [(None, pool), *((s, [s]) for s in own)]:
-        good, bad = by_level(members, 1), by_level(members, 0)
-        levels[key], best = -1, 0.0
+    def by_level(stratum: str, quality: int) -> np.ndarray:
+        return np.array([holdouts.get((stratum, quality, k), 0) for k in range(N_LEVELS + 1)])
+
+    strata = {s: int(by_level(s, 1).sum()) for s in sorted({s for s, _, _ in holdouts})}
+    # The smallest strata are left out until the others can pass a test without one
+    # rejection. That depends on their sizes only, so the tests that count are those below.
+    while strata and (1 - max_false_rejection) ** (least := min(strata.values())) > error / len(strata):
+        strata = {s: size for s, size in strata.items() if size > least}
+    levels: dict[str | None, int] = {None: -1}
+    for stratum in strata:
+        good, bad = by_level(stratum, 1), by_level(stratum, 0)
+        levels[stratum], best = -1, 0.0
         for level in range(N_LEVELS):
             lost, caught = good[: level + 1].sum(), bad[: level + 1].sum()
             worth = caught / max(1, bad.sum()) - GOOD_WEIGHT * lost / max(1, good.sum())
-            if worth > best and binomial_tail(int(lost), int(good.sum()), max_false_rejection) <= error / tests:
-                levels[key], best = level, worth
+            if worth > best and binomial_tail(int(lost), int(good.sum()), max_false_rejection) <= error / len(strata):
+                levels[stratum], best = level, worth
     return levels
 
 
