@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapse.session import fresh_path, read_table
@@ -27,6 +27,10 @@ def _first(bits: Column | str, depth: int | Column) -> Column:
     return F.substring(bits, 1, depth)
 
 
+def _text_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+
+
 def _leaves(rows: DataFrame, depth: int, limit: int) -> DataFrame:
     """Shard of every ``depth``-bit prefix: its shortest opening whose bucket fits.
 
@@ -63,7 +67,7 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     spark = docs.sparkSession
     path = fresh_path(spark, "sizes")
     docs.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "doc_id", _text_bytes().alias("n_bytes"),
         F.monotonically_increasing_id().alias("row"),
     ).write.parquet(path)  # so that row numbers stay as they are
 
@@ -88,12 +92,38 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None:
-    """Write ``docs``, whose ``doc_id`` must be unique, as one Parquet file a shard,
-    in folders ``shard=<bits>`` (``shard=all`` if one shard holds everything)."""
-    shards = assign_shards(docs, limit).select("doc_id", F.when(F.col("shard") == "", "all").otherwise(F.col("shard")).alias("shard"))
-    docs.drop("shard").join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(folder)
+    """Write ``docs`` as one Parquet file a shard, in folders ``shard=<bits>``
+    (``shard=all`` if one shard holds everything); see ``assign_shards``."""
+    spark = docs.sparkSession
+    path = fresh_path(spark, "shard-places")
+    shard = F.when(F.col("shard") == "", "all").otherwise(F.col("shard")).alias("shard")
+    key = F.xxhash64("doc_id").alias("_key")  # not null, whatever the id
+    assign_shards(docs, limit).select(key, F.col("n_bytes").alias("_bytes"), shard).write.parquet(path)
+    places = spark.read.parquet(path)
+    by_key = places.groupBy("_key").agg(F.min("shard").alias("shard"), F.max("shard").alias("last"))
+    rows = docs.drop("shard").withColumn("_key", key)
+    placed = rows.join(by_key.where("shard = last").drop("last"), "_key").drop("_key")
+    parted = by_key.where("shard < last").select("_key")
+    if not parted.isEmpty():  # the n-th row of an id and a size takes the n-th place of that size
+        keys = ["_key", "_bytes"]
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+        repeated = rows.join(parted, "_key", "left_semi").withColumn("_bytes", _text_bytes()).withColumn("_nth", nth)
+        slots = places.join(parted, "_key", "left_semi").withColumn("_nth", nth)
+        placed = placed.unionByName(repeated.join(slots, [*keys, "_nth"]).drop(*keys, "_nth"))
+    placed.repartition("shard").write.partitionBy("shard").parquet(folder)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shard of every document; see ``assign_shards``."""
-    return assign_shards(read_table(spark, root, "documents"))
+    """Write every document to its shard, in a new folder under the shared one.
+
+    Returns ``doc_id, n_bytes, shard, shard_bytes`` as read from the written shards;
+    see ``assign_shards``.
+    """
+    docs = read_table(spark, root, "documents")
+    folder = fresh_path(spark, "shards")
+    write_shards(docs, folder)
+    schema = docs.select("doc_id", "text").withColumn("shard", F.lit("")).schema  # bits are no number
+    shard = F.when(F.col("shard") == "all", "").otherwise(F.col("shard")).alias("shard")
+    written = spark.read.schema(schema).parquet(folder).select("doc_id", _text_bytes().alias("n_bytes"), shard)
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return written.join(F.broadcast(sizes), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from conftest import data_dir
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapse.llm import packing, piece_encoding, sharding
@@ -142,3 +143,21 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
     sharding.write_shards(docs, f"{tmp_path}/shards", 1_000)
     back = spark.read.parquet(f"{tmp_path}/shards")
     assert sorted(map(tuple, back.select(docs.columns).collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_written_shards_hold_repeated_rows_once(spark, tmp_path):
+    docs = spark.range(60).selectExpr("if(id < 40, 1L, if(id < 50, null, id)) as doc_id", "repeat('x', 100 + cast(id % 2 as int)) as text", "id as row")
+    sharding.write_shards(docs, f"{tmp_path}/shards", 1_000)
+    back = spark.read.schema(docs.withColumn("shard", F.lit("")).schema).parquet(f"{tmp_path}/shards")
+    assert sorted(r["row"] for r in back.collect()) == list(range(60))
+    assert max(r["size"] for r in back.groupBy("shard").agg(F.sum(F.length("text")).alias("size")).collect()) <= 1_000
+
+
+def test_document_shards_are_those_written(spark, monkeypatch):
+    root, folders = data_dir("sf0.001"), []
+    write = sharding.write_shards
+    monkeypatch.setattr(sharding, "write_shards", lambda docs, folder: (folders.append(folder), write(docs, folder, 20_000)))
+    got = sharding.document_shards(spark, root).collect()
+    want = sharding.assign_shards(read_table(spark, root, "documents"), 20_000).collect()
+    assert sorted(map(tuple, got)) == sorted(tuple(r[c] for c in ("doc_id", "n_bytes", "shard", "shard_bytes")) for r in want)
+    assert spark.read.parquet(*folders).count() == len(got)
