@@ -125,9 +125,7 @@ def metric_value(metrics_int: Column | str, key: str) -> Column:
 
 def quantize(c: Column | str, step: int) -> Column:
     """Integer division by ``step``, truncating towards zero (``-7 div 2`` is ``-3``)."""
-    v = _col(c).cast("bigint")
-    # v - v % step is an exact multiple of step; % keeps the dividend's sign.
-    return ((v - v % F.lit(step)) / F.lit(step)).cast("bigint")
+    return F.call_function("div", _col(c).cast("bigint"), F.lit(step).cast("bigint"))
 
 
 def series_slice(vec: Column | str, offset: int, length: int) -> Column:

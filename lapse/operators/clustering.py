@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions import squared_distance
 from lapse.operators.models import as_vectors
+from lapse.session import stored
 
 Centres = Mapping[int, Sequence[Sequence[float]]]
 
@@ -153,7 +154,7 @@ def radius_sweep(df: DataFrame, ks: Sequence[int] = range(2, 10), seed: int = 7,
     ``parallelism`` of them are submitted at once from a thread pool, so
     small classes do not leave the cluster idle between fits."""
     spark = df.sparkSession
-    df = df.cache()
+    df = stored(df, "cluster-samples")
     distinct = {r[0]: r[1] for r in df.groupBy(label).agg(F.count_distinct(series)).collect()}
 
     def one(c: int, k: int) -> tuple:

@@ -105,8 +105,9 @@ def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int
                   keys: Sequence[str] | None = None) -> DataFrame:
     """Accepted snapshot rows of one application, one per ``(account_id, dt)``.
 
-    The latest delivery wins; rows with equal load times are told apart by
-    their counters, so the choice never depends on file order. With ``keys``
+    The latest delivery wins; rows with equal load times are told apart by a hash
+    of their maps, so the choice never depends on file order and no map entry is
+    shuffled for it. With ``keys``
     only those counters are decoded and kept in ``metrics_int`` (an absent
     one as null, which readers treat like absent), and only they travel
     through the shuffle.
@@ -119,11 +120,7 @@ def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int
         snapshots.filter((F.col("app_id") == F.lit(app_id)) & (F.col("user_type") == F.lit("account"))),
         min_keys, keys,
     ).filter(F.col("reject_reason").isNull())
-    # Maps are not comparable; their entries sorted by key are, and give a
-    # deterministic choice among deliveries with equal load times.
-    # sort_array compares natively (array_sort would call a lambda).
-    order = F.struct("loaded_at", F.sort_array(F.map_entries("metrics")).alias("m"),
-                     F.sort_array(F.map_entries("attrs")).alias("a"))
+    order = F.struct("loaded_at", content_hash("metrics", "attrs").alias("content"))
     kept = F.struct("metrics_int", "first_login_date", "tenure")
     return (
         decoded.groupBy("account_id", "dt")
@@ -132,6 +129,11 @@ def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int
     )
 
 
+def content_hash(*maps: str) -> Column:
+    """Hash of the entries of map columns, whatever their order."""
+    return F.xxhash64(*(F.sort_array(F.map_entries(m)) for m in maps))
+
+
 def established(min_tenure: int = 14) -> Column:
     """Rows of accounts at least ``min_tenure`` days old (first login day
     counted)."""

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lapse.session import stored
+
 
 def _by(by: str | Sequence[str] | None) -> list[str]:
     if by is None:
@@ -115,7 +117,7 @@ def auc(df: DataFrame, by: str | Sequence[str] | None = None, score: str = "p",
     y = F.col(label)
     d = data.filter(y.isin(0, 1)).groupBy(*keys, F.col(score).alias("_s")).agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
-    d = d.persist()
+    d = stored(d, "score-counts")
     distinct_scores = d.count()
     buckets = max(1, min(100_000, math.ceil(distinct_scores / rows_per_bucket)))
     groups = d.select(*keys).distinct().count() if buckets > 1 else 1

@@ -2,20 +2,22 @@
 
 A sample is an account on a day; its label comes from the same account's rows
 on a later day (snapshots) or over a later span of days (window samples).
-Every label is an equi-join on ``(account_id, day)`` after shifting the
-future side's day back by the horizon, so no range or as-of join is needed
-and both sides carry literal date bounds for pruning.
+Snapshot labels are equi-joins on ``(account_id, day)`` after shifting the
+future side's day back by the horizon; window labels are read from the account's
+activity calendar. Both sides carry literal date bounds for pruning.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions import metric_value, parse_iso_date
+from lapse.operators.calendars import account_calendars, count_days
 from lapse.operators.cohorts import activity_band, established, recently_active, snapshot_rows
+from lapse.operators.windows import label_of
 
 
 def _shift(d: str, days: int) -> str:
@@ -121,62 +123,37 @@ def three_state_labels(snapshots: DataFrame, start: str = "2016-03-01", end: str
     return samples.join(future, ["account_id", "dt"], "inner")
 
 
-def horizon_activity(panel: DataFrame, start: str, end: str, n_days: int = 7, horizon: int = 14,
-                     early: tuple[str, int, int] | None = None,
-                     late: tuple[str, int, int] | None = None,
-                     threshold: float = 0.5, metric: str = "login_cnt") -> DataFrame:
-    """Per ``(account_id, window_start)``: whether the account has any panel row
-    in the horizon (``present``), and whether the early and late parts show
-    activity.
+def horizon_labels(samples: DataFrame, panel: DataFrame, start: str, end: str, n_days: int = 7,
+                   horizon: int = 14, threshold: float = 0.5, metric: str = "login_cnt",
+                   early: tuple[str, int, int] | None = None,
+                   late: tuple[str, int, int] | None = None,
+                   keep_absent: bool = False) -> DataFrame:
+    """Three-class label of given windows from the days after them: 2 when active in
+    both halves of the horizon, 1 when active only early, else 0 (also for accounts with
+    no horizon row). ``keep_absent`` adds the ``absent`` flag.
 
     The horizon of window ``w`` is days ``w + N`` to ``w + N + H - 1``. By
     default ``early`` is ``metric > threshold`` on its first ``H div 2`` days
     and ``late`` the same on the rest; each may be given as
-    ``(metric, first_offset, last_offset)``. Each panel row is exploded to the
-    ``H`` windows whose horizon holds it and reduced by one aggregation with
-    map-side partial results.
+    ``(metric, first_offset, last_offset)``. ``windows.windows_of`` labels its own
+    windows by the same rule.
     """
     half = horizon // 2
     early = early or (metric, 0, half - 1)
     late = late or (metric, half, horizon - 1)
-    rows = _range(panel, _shift(start, n_days), _shift(end, n_days + horizon - 1))
-    metrics = sorted({early[0], late[0]})
-    exploded = rows.select(
-        "account_id", "dt", *metrics,
-        F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("h"),
-    ).withColumn("window_start", F.date_sub(F.col("dt"), F.col("h") + n_days))
-    exploded = _range(exploded, start, end, "window_start")
-
-    def flag(spec: tuple[str, int, int]):
-        m, lo, hi = spec
-        return F.bool_or(F.col("h").between(lo, hi) & (F.col(m) > threshold))
-
-    return exploded.groupBy("account_id", "window_start").agg(
-        F.lit(True).alias("present"),
-        flag(early).alias("early"),
-        flag(late).alias("late"),
-    )
+    first = _dt.date.fromisoformat(_shift(start, n_days))
+    calendars = account_calendars(
+        panel, first, _dt.date.fromisoformat(_shift(end, n_days + horizon - 1)),
+        {"_seen": F.lit(True), "_early": F.col(early[0]) > threshold, "_late": F.col(late[0]) > threshold})
+    at = F.datediff("window_start", F.lit(_dt.date.fromisoformat(start)))
 
+    def any_day(mark: str, lo: int, hi: int) -> Column:
+        return count_days(mark, at + lo, hi - lo + 1) > 0
 
-def horizon_labels(samples: DataFrame, panel: DataFrame, start: str, end: str, n_days: int = 7,
-                   horizon: int = 14, threshold: float = 0.5, metric: str = "login_cnt",
-                   early: tuple[str, int, int] | None = None,
-                   late: tuple[str, int, int] | None = None,
-                   keep_absent: bool = False) -> DataFrame:
-    """Three-class label of window samples from the two weeks after the window:
-    2 when active in both halves, 1 when active only early, else 0 (also for
-    accounts with no horizon row). ``keep_absent`` adds the ``absent`` flag."""
-    act = horizon_activity(panel, start, end, n_days, horizon, early, late, threshold, metric)
-    joined = samples.select("account_id", "window_start").join(act, ["account_id", "window_start"], "left")
-    label = (
-        F.when(F.coalesce("early", F.lit(False)) & F.coalesce("late", F.lit(False)), 2)
-        .when(F.coalesce("early", F.lit(False)), 1)
-        .otherwise(0)
-    )
-    cols = ["account_id", "window_start", label.alias("label")]
+    cols = ["account_id", "window_start", label_of(any_day("_early", *early[1:]), any_day("_late", *late[1:])).alias("label")]
     if keep_absent:
-        cols.append(F.col("present").isNull().alias("absent"))
-    return joined.select(*cols)
+        cols.append((~any_day("_seen", 0, horizon - 1)).alias("absent"))
+    return samples.select("account_id", "window_start").join(calendars, "account_id", "left").select(*cols)
 
 
 def literal_offsets(n_days: int = 7, horizon: int = 14) -> dict:

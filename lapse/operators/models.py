@@ -8,6 +8,7 @@ intercept is fitted and never penalised.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -122,11 +123,13 @@ def class_weights(model: LogisticRegressionModel) -> dict[int, tuple[list[float]
 
 def pivot_on_class_zero(model: LogisticRegressionModel) -> tuple[list[float], float, list[float], float]:
     """Multinomial weights re-expressed with class 0 as the pivot:
-    ``(w1 - w0, b1 - b0, w2 - w0, b2 - b0)``; probabilities are unchanged."""
+    ``(w1 - w0, b1 - b0, w2 - w0, b2 - b0)``; probabilities are unchanged. A class
+    above those of the training rows has no weights and gets probability 0."""
     cw = class_weights(model)
     w0, b0 = cw[0]
-    w1, b1 = cw[1]
-    w2, b2 = cw[2]
+    none = (w0, -math.inf)
+    w1, b1 = cw.get(1, none)
+    w2, b2 = cw.get(2, none)
     return ([a - b for a, b in zip(w1, w0)], b1 - b0, [a - b for a, b in zip(w2, w0)], b2 - b0)
 
 

@@ -41,10 +41,10 @@ def score_binary(df: DataFrame, weights: Sequence[float], intercept: float, thet
 def three_state_probabilities(features: str, w1: Sequence[float], b1: float,
                               w2: Sequence[float], b2: float) -> list[Column]:
     """``(p0, p1, p2)`` of a three-class model with class 0 as the pivot."""
-    e1 = F.exp(margin(features, w1, b1))
-    e2 = F.exp(margin(features, w2, b2))
-    den = F.lit(1.0) + e1 + e2
-    return [F.lit(1.0) / den, e1 / den, e2 / den]
+    scores = [F.lit(0.0), margin(features, w1, b1), margin(features, w2, b2)]
+    greatest = F.greatest(*scores)  # taken off first, so that no power overflows
+    powers = [F.exp(s - greatest) for s in scores]
+    return [p / (powers[0] + powers[1] + powers[2]) for p in powers]
 
 
 def three_state_decision(p0: Column, p1: Column, p2: Column, theta: float = 0.4) -> Column:

@@ -1,60 +1,99 @@
 """Sliding-window features over the daily panel.
 
 A window of width ``N`` starting on day ``w`` covers days ``w .. w + N - 1``
-of one account. Daily rows are sparse, so ``lag``/``rowsBetween`` over the
-rows would be wrong; instead every panel row is exploded to the ``N`` windows
-that contain it and one aggregation per ``(account_id, window_start)`` fills
-the slots. Each slot is a conditional ``max``, which aggregates partially on
-the map side and stays inside generated code.
+of one account. The panel is reduced to one calendar per account (see
+``calendars``), from which every window is read: whether it has a row, its active
+days, its low levels and its label are bits, and its features slots of the account's
+days. Only windows that are kept have their features built.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lapse.functions import quantize
+from lapse.operators.calendars import account_calendars, count_days, day_bits
 
 WINDOW_METRICS = ["online_dur", "login_cnt", "recharge_cnt", "recharge"]
 
 
-def _shift(d: str, days: int) -> str:
-    return (_dt.date.fromisoformat(d) + _dt.timedelta(days=days)).isoformat()
-
-
 def _date(d: str):
     return F.lit(d).cast("date")
 
 
-def _exploded(panel: DataFrame, columns: Sequence[str], n_days: int, start: str, end: str) -> DataFrame:
-    rows = panel.filter(F.col("dt").between(_date(start), _date(_shift(end, n_days - 1))))
-    out = rows.select(
-        "account_id", "dt", *columns,
-        F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))).alias("slot"),
-    ).withColumn("window_start", F.date_sub("dt", F.col("slot")))
-    return out.filter(F.col("window_start").between(_date(start), _date(end)))
+def label_of(early: Column, late: Column) -> Column:
+    """0 lost, 1 about to churn (active only early), 2 retained (early and late)."""
+    return F.when(early & late, 2).when(early, 1).otherwise(0)
+
+
+def windows_of(panel: DataFrame, ranges: Mapping[str, tuple[str, str]], n_days: int = 7,
+               metrics: Sequence[str] = WINDOW_METRICS, min_level: int = 25, active: Column | None = None,
+               horizon: int = 14, threshold: float = 0.5, early: tuple[str, int, int] | None = None,
+               late: tuple[str, int, int] | None = None, metric: str = "login_cnt") -> DataFrame:
+    """Every window with a panel row, starting on a day of one of the named ``ranges``,
+    with all that selection and labelling need.
+
+    Besides ``account_id``, ``range`` and ``window_start``, it has ``low_level`` (a level
+    below ``min_level`` on a day from ``w - N + 1``, but not before the range, to ``w``),
+    ``active_days`` (those where ``active`` holds, by default ``login_cnt >= 0.9``), the
+    ``label`` by the activity of the ``horizon`` days after the window (see ``labels``),
+    ``absent`` (no row on those days), ``role_level`` on the last day present, and ``N``
+    slots of each of ``metrics``, absent days as 0. Ranges don't overlap.
+    """
+    half = horizon // 2
+    early = early or (metric, 0, half - 1)
+    late = late or (metric, half, horizon - 1)
+    starts = [_dt.date.fromisoformat(d) for d, _ in ranges.values()]
+    ends = [_dt.date.fromisoformat(d) for _, d in ranges.values()]
+    first = min(starts)
+    calendars = account_calendars(
+        panel, first, max(ends) + _dt.timedelta(days=n_days + horizon - 1),
+        {"_seen": F.lit(True), "_low": F.col("role_level") < min_level,
+         "_active": F.col("login_cnt") >= 0.9 if active is None else active,
+         "_early": F.col(early[0]) > threshold, "_late": F.col(late[0]) > threshold},
+        ["role_level", *metrics])
+    at = F.col("_at")
+    opening = F.coalesce(*(F.when(at.between((s - first).days, (e - first).days), (s - first).days) for s, e in zip(starts, ends)))
+    name = F.coalesce(*(F.when(at.between((s - first).days, (e - first).days), F.lit(n)) for n, s, e in zip(ranges, starts, ends)))
+    look_back = F.greatest(opening, at - (n_days - 1))
+
+    def any_day(mark: str, lo: int, hi: int) -> Column:
+        return count_days(mark, at + lo, hi - lo + 1) > 0
+
+    def slot(column: str) -> list[Column]:
+        return [F.get("days", at + i)[column] for i in range(n_days)]
+
+    return (
+        calendars.withColumn("_at", F.explode(F.sequence(F.lit(0), F.lit((max(ends) - first).days))))
+        .where(opening.isNotNull() & any_day("_seen", 0, n_days - 1))
+        .select(
+            "account_id", name.alias("range"), F.date_add(F.lit(first), at).alias("window_start"),
+            (day_bits("_low", look_back, at - look_back + 1) != 0).alias("low_level"),
+            count_days("_active", at, n_days).alias("active_days"),
+            label_of(any_day("_early", n_days + early[1], n_days + early[2]),
+                     any_day("_late", n_days + late[1], n_days + late[2])).alias("label"),
+            (~any_day("_seen", n_days, n_days + horizon - 1)).alias("absent"),
+            F.coalesce(*reversed(slot("role_level"))).alias("role_level"),
+            *(F.array(*(F.coalesce(v, F.lit(0).cast("bigint")) for v in slot(m))).alias(m) for m in metrics))
+    )
 
 
-def _slots(metric: str, n_days: int):
-    aggs = [F.max(F.when(F.col("slot") == i, F.col(metric))).alias(f"_{metric}_{i}") for i in range(n_days)]
-    array = F.array(*[F.coalesce(F.col(f"_{metric}_{i}"), F.lit(0).cast("bigint")) for i in range(n_days)])
-    return aggs, array
+def window_features(metrics: Sequence[str] = WINDOW_METRICS) -> Column:
+    """Level and the slots of each metric, as doubles (length ``1 + N`` a metric)."""
+    return F.concat(F.array("role_level"), *metrics).cast("array<double>")
 
 
 def series_windows(panel: DataFrame, metric: str = "login_cnt", n_days: int = 7,
                    start: str = "2016-03-01", end: str = "2016-03-30") -> DataFrame:
     """For every window start in ``[start, end]`` and every account with a row
     in the window: the ``N``-slot vector of ``metric``, absent days as 0."""
-    aggs, array = _slots(metric, n_days)
-    return (
-        _exploded(panel, [metric], n_days, start, end)
-        .groupBy("account_id", "window_start").agg(*aggs)
-        .select("account_id", "window_start", array.alias("series"))
-    )
+    found = windows_of(panel, {"": (start, end)}, n_days, [metric])
+    return found.select("account_id", "window_start", F.col(metric).alias("series"))
 
 
 def multi_metric_windows(panel: DataFrame, n_days: int = 7, start: str = "2016-03-01",
@@ -62,22 +101,8 @@ def multi_metric_windows(panel: DataFrame, n_days: int = 7, start: str = "2016-0
     """Window feature rows: the level on the latest day present in the window,
     then ``N`` days of each metric. ``features`` concatenates them as doubles
     (length ``1 + 4N``)."""
-    aggs, arrays = [], []
-    for m in metrics:
-        a, arr = _slots(m, n_days)
-        aggs += a
-        arrays.append(arr.alias(m))
-    grouped = (
-        _exploded(panel, ["role_level", *metrics], n_days, start, end)
-        .groupBy("account_id", "window_start")
-        .agg(F.max_by("role_level", "dt").alias("role_level"), *aggs)
-        .select("account_id", "window_start", "role_level", *arrays)
-    )
-    features = F.concat(
-        F.array(F.col("role_level").cast("double")),
-        *[F.transform(m, lambda x: x.cast("double")) for m in metrics],
-    )
-    return grouped.withColumn("features", features)
+    found = windows_of(panel, {"": (start, end)}, n_days, metrics)
+    return found.select("account_id", "window_start", "role_level", *metrics, window_features(metrics).alias("features"))
 
 
 def low_level_windows(panel: DataFrame, n_days: int = 7, start: str = "2016-03-01",
@@ -107,31 +132,18 @@ def exclude_low_level(windows: DataFrame, panel: DataFrame, n_days: int = 7, sta
     return windows.join(low, ["account_id", "window_start"], "left_anti")
 
 
-def has_active_days(series: str = "login_cnt", min_days: int = 2, active_at: float = 0.9,
-                    strict_zero: bool = False):
-    """True for windows with at least ``min_days`` active slots in ``series``:
-    ``value >= active_at``, or ``value != 0`` with ``strict_zero``."""
-    if strict_zero:
-        active = F.filter(series, lambda x: x != 0)
-    else:
-        active = F.filter(series, lambda x: x >= F.lit(active_at))
-    return F.size(active) >= min_days
-
-
-def min_active_days(windows: DataFrame, series: str = "login_cnt", min_days: int = 2,
-                    active_at: float = 0.9, strict_zero: bool = False) -> DataFrame:
-    """Keep windows with at least ``min_days`` active slots in ``series``:
-    ``value >= active_at``, or ``value != 0`` with ``strict_zero``."""
-    return windows.filter(has_active_days(series, min_days, active_at, strict_zero))
-
-
 def window_samples(panel: DataFrame, n_days: int = 7, start: str = "2016-03-01", end: str = "2016-03-30",
-                   min_level: int = 25, min_days: int = 2, series: str = "login_cnt") -> DataFrame:
+                   min_level: int = 25, min_days: int = 2) -> DataFrame:
     """The window samples a model trains on: windows of established players
     (no low level in the look-back span) with at least two active days."""
-    windows = multi_metric_windows(panel, n_days, start, end)
-    kept = exclude_low_level(windows, panel, n_days, start, end, min_level)
-    return min_active_days(kept, series, min_days)
+    found = windows_of(panel, {"": (start, end)}, n_days, min_level=min_level)
+    return is_sample(found, min_days).select(
+        "account_id", "window_start", "role_level", *WINDOW_METRICS, window_features().alias("features"))
+
+
+def is_sample(found: DataFrame, min_days: int = 2) -> DataFrame:
+    """Those windows of ``windows_of`` that are samples."""
+    return found.where(~F.col("low_level") & (F.col("active_days") >= min_days))
 
 
 def quantized_panel(panel: DataFrame, metric: str = "online_dur", step: int = 300) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from lapse.operators import clustering as cl
 from lapse.operators.evaluation import confusion_matrix
-from lapse.plans.daily import EVAL, HORIZON, N_DAYS, TRAIN, days_table, quantized_samples, window_panel
+from lapse.plans.daily import EVAL, HORIZON, N_DAYS, TRAIN, days_table, quantized_samples, quantized_samples_of_ranges, window_panel
 from lapse.plans.sqlparts import PANEL_CTE, active_exists, low_level_exists, slot_list
-from lapse.session import fresh_path
+from lapse.session import fresh_path, stored
 from lapse.sources.exports import export_class_vectors as write_class_vectors
 from lapse.sources.exports import read_class_vectors
 from lapse.sources.warehouse import require_days
@@ -52,7 +52,7 @@ def cluster_classify(spark: SparkSession, root: str, centres=None, rho: float =
                      normalize: bool = True) -> DataFrame:
     """Soft-membership classification against the given centres."""
     centres = centres or DEFAULT_CENTRES
-    s = samples(spark, root).cache()
+    s = stored(samples(spark, root), "quantized-samples")
     rare = cl.rare_map(cl.flag_rare_clusters(cl.cluster_profiles(s, centres), rho))
     return cl.cluster_classify(s, centres, rare, normalize).select(
         "account_id", "window_start", "label", "prediction")
@@ -66,8 +66,8 @@ def radius_sweep(spark: SparkSession, root: str) -> DataFrame:
 def fitted_clusters(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Size, share, centre and spread of the clusters fitted in each class, with the
     class's average radius."""
-    train = samples(spark, root).cache()
-    return _cluster_report(cl.cluster_profiles(train, cl.fit_class_kmeans(train, k, SEED)).cache())
+    train = stored(samples(spark, root), "quantized-samples")
+    return _cluster_report(stored(cl.cluster_profiles(train, cl.fit_class_kmeans(train, k, SEED)), "cluster-profiles"))
 
 
 def _cluster_report(profiles: DataFrame) -> DataFrame:
@@ -87,13 +87,12 @@ def cluster_job(spark: SparkSession, root: str, k: int = 3, rho: float = 0.0,
     A needed day without rows stops the job, as it would look like churn."""
     require_days(days_table(spark, root), TRAIN[0], EVAL[1], N_DAYS + HORIZON - 1)
     p = window_panel(spark, root, TRAIN[0], EVAL[1])
-    train = quantized_samples(p, start=TRAIN[0], end=TRAIN[1]).cache()
-    evals = quantized_samples(p, start=EVAL[0], end=EVAL[1])
+    both = stored(quantized_samples_of_ranges(p, {"train": TRAIN, "eval": EVAL}), "quantized-samples")
+    train = both.where("range = 'train'")
     centres = cl.fit_class_kmeans(train, k, SEED)
-    profiles = cl.cluster_profiles(train, centres).cache()
+    profiles = stored(cl.cluster_profiles(train, centres), "cluster-profiles")
     _cluster_report(profiles).write.parquet(report_path or fresh_path(spark, "fitted-clusters"))
     rare = cl.rare_map(cl.flag_rare_clusters(profiles, rho))
-    both = train.withColumn("range", F.lit("train")).unionByName(evals.withColumn("range", F.lit("eval")))
     return confusion_matrix(cl.cluster_classify(both, centres, rare), "range")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lapse.operators import cohorts, labels, windows
+from lapse.operators import cohorts, labels, settling, windows
 from lapse.plans.sqlparts import (
     DEDUPED_DAYS_CTE,
     PANEL_CTE,
@@ -45,10 +45,9 @@ def panel(spark: SparkSession, root: str, app_id: str = "100001", start: str | N
 def window_panel(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1],
                  n_days: int = N_DAYS, horizon: int = HORIZON) -> DataFrame:
     """The panel days that ``n_days`` windows starting in ``[start, end]`` and their
-    label horizons read, deduplicated once and kept for the several passes over
-    it (window slots, the low-level look-back and the horizon)."""
+    label horizons read."""
     last = (_dt.date.fromisoformat(end) + _dt.timedelta(days=n_days + horizon - 1)).isoformat()
-    return panel(spark, root, start=start, end=last).persist()
+    return panel(spark, root, start=start, end=last)
 
 
 def select_app(spark: SparkSession, root: str, app_id: str = "100001") -> DataFrame:
@@ -81,9 +80,8 @@ def multi_metric_windows(spark: SparkSession, root: str, n_days: int = N_DAYS,
 def exclude_low_level(spark: SparkSession, root: str, n_days: int = N_DAYS, start: str = TRAIN[0],
                       end: str = TRAIN[1], min_level: int = MIN_LEVEL) -> DataFrame:
     """Window keys that survive the look-back low-level rule."""
-    p = window_panel(spark, root, start, end, n_days)
-    w = windows.multi_metric_windows(p, n_days, start, end).select("account_id", "window_start")
-    return windows.exclude_low_level(w, p, n_days, start, end, min_level)
+    found = windows.windows_of(window_panel(spark, root, start, end, n_days), {"": (start, end)}, n_days, min_level=min_level)
+    return found.where("not low_level").select("account_id", "window_start")
 
 
 def window_samples(spark: SparkSession, root: str, n_days: int = N_DAYS, start: str = TRAIN[0],
@@ -92,33 +90,38 @@ def window_samples(spark: SparkSession, root: str, n_days: int = N_DAYS, start:
     return windows.window_samples(window_panel(spark, root, start, end, n_days), n_days, start, end, min_level)
 
 
-def _labelled(spark, root, start, end, literal=False, keep_absent=False):
-    p = window_panel(spark, root, start, end)
-    samples = windows.window_samples(p, N_DAYS, start, end, MIN_LEVEL)
+def _labelled(spark, root, start, end, literal=False):
     offsets = labels.literal_offsets(N_DAYS, HORIZON) if literal else {}
-    return labels.horizon_labels(samples, p, start, end, N_DAYS, HORIZON, 0.5, "login_cnt",
-                                 keep_absent=keep_absent, **offsets)
+    return windows.is_sample(windows.windows_of(
+        window_panel(spark, root, start, end), {"": (start, end)}, N_DAYS, min_level=MIN_LEVEL, horizon=HORIZON, **offsets))
 
 
 def horizon_labels(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
     """Lost / about to churn / retained labels of the window samples."""
-    return _labelled(spark, root, start, end)
+    return _labelled(spark, root, start, end).select("account_id", "window_start", "label")
 
 
 def horizon_labels_literal(spark: SparkSession, root: str, start: str = TRAIN[0],
                            end: str = TRAIN[1]) -> DataFrame:
     """The window labels under the fixed slot-offset preset of
     ``labels.literal_offsets`` (online time late, logins early)."""
-    return _labelled(spark, root, start, end, literal=True)
+    return _labelled(spark, root, start, end, literal=True).select("account_id", "window_start", "label")
 
 
 def class_distribution(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
     """Labelled window samples per window start and class, absent accounts apart."""
-    lab = _labelled(spark, root, start, end, keep_absent=True)
-    return lab.groupBy("window_start", "label").agg(
+    return _labelled(spark, root, start, end).groupBy("window_start", "label").agg(
         F.count(F.lit(1)).alias("samples"), F.count_if("absent").alias("absent"))
 
 
+def label_settling(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1],
+                   delays: int = 21) -> DataFrame:
+    """Window samples whose label was still another one some days after its horizon,
+    before late deliveries had come in; from where ``changed`` stays near 0, labels are
+    safe to train on."""
+    return settling.label_changes(horizon_labels(spark, root, start, end), days_table(spark, root), start, end, delays, N_DAYS, HORIZON)
+
+
 def label_drift(spark: SparkSession, root: str, start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
     """Per window start and class (all three listed, 0 when empty): samples,
     the class's share of the window start's samples, and the share of that
@@ -142,31 +145,14 @@ def label_drift(spark: SparkSession, root: str, start: str = TRAIN[0], end: str
 
 def window_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Window samples after each selection step, for both ranges."""
-    p = window_panel(spark, root, TRAIN[0], EVAL[1])
-    keys = ["account_id", "window_start"]
     steps = ["windows", "level_ok", "active_ok", "lost", "may", "retained"]
-    parts = []
-    for name, (start, end) in (("train", TRAIN), ("eval", EVAL)):
-        # One pass: every window is flagged by each step and labelled when it
-        # passes them all, then a single aggregation counts every step.
-        low = windows.low_level_windows(p, N_DAYS, start, end, MIN_LEVEL).withColumn("_low", F.lit(True))
-        flagged = (
-            windows.multi_metric_windows(p, N_DAYS, start, end)
-            .join(low, keys, "left")
-            .withColumn("_level_ok", F.col("_low").isNull())
-            .withColumn("_active_ok", F.col("_level_ok") & windows.has_active_days("login_cnt", 2))
-            .select(*keys, "_level_ok", "_active_ok")
-        )
-        lab = labels.horizon_labels(flagged.filter("_active_ok"), p, start, end, N_DAYS, HORIZON)
-        counts = flagged.join(lab, keys, "left").agg(
-            F.count(F.lit(1)).alias("windows"),
-            F.count_if("_level_ok").alias("level_ok"),
-            F.count_if("_active_ok").alias("active_ok"),
-            *[F.count_if(F.col("label") == c).alias(s) for c, s in enumerate(("lost", "may", "retained"))],
-        )
-        parts.append(counts.unpivot([], steps, "step", "samples")
-                     .select(F.lit(name).alias("range"), "step", "samples"))
-    return parts[0].unionByName(parts[1])
+    found = windows.windows_of(window_panel(spark, root, TRAIN[0], EVAL[1]), {"train": TRAIN, "eval": EVAL}, N_DAYS, min_level=MIN_LEVEL)
+    sample = ~F.col("low_level") & (F.col("active_days") >= 2)
+    counts = found.groupBy("range").agg(
+        F.count(F.lit(1)).alias("windows"), F.count_if(~F.col("low_level")).alias("level_ok"), F.count_if(sample).alias("active_ok"),
+        *[F.count_if(sample & (F.col("label") == c)).alias(s) for c, s in enumerate(("lost", "may", "retained"))])
+    both = spark.createDataFrame([("train",), ("eval",)], "range string").join(counts, "range", "left").na.fill(0)
+    return both.unpivot("range", steps, "step", "samples")
 
 
 def quantized_series_windows(spark: SparkSession, root: str, metric: str = "online_dur", step: int = 300,
@@ -181,13 +167,16 @@ def quantized_samples(p: DataFrame, metric: str = "online_dur", step: int = 300,
                       start: str = TRAIN[0], end: str = TRAIN[1], min_level: int = MIN_LEVEL,
                       horizon: int = HORIZON) -> DataFrame:
     """Quantised window samples of a given panel, labelled on the quantised metric."""
-    q = windows.quantized_panel(p, metric, step)
-    s = windows.series_windows(q, metric, n_days, start, end)
-    s = windows.exclude_low_level(s, q, n_days, start, end, min_level)
-    s = windows.min_active_days(s, "series", 2, strict_zero=True)
-    lab = labels.horizon_labels(s, q, start, end, n_days, horizon, 0.5, metric)
-    return s.join(lab, ["account_id", "window_start"], "inner").select(
-        "account_id", "window_start", "series", "label")
+    return quantized_samples_of_ranges(p, {"": (start, end)}, metric, step, n_days, min_level, horizon).drop("range")
+
+
+def quantized_samples_of_ranges(p: DataFrame, ranges: dict[str, tuple[str, str]], metric: str = "online_dur",
+                                step: int = 300, n_days: int = N_DAYS, min_level: int = MIN_LEVEL,
+                                horizon: int = HORIZON) -> DataFrame:
+    """As ``quantized_samples``, for several named ranges at once, with their ``range``."""
+    found = windows.windows_of(windows.quantized_panel(p, metric, step), ranges, n_days, [metric], min_level,
+                               F.col(metric) != 0, horizon, metric=metric)
+    return windows.is_sample(found).select("range", "account_id", "window_start", F.col(metric).alias("series"), "label")
 
 
 def trailing_counters(spark: SparkSession, root: str, end: str = "2016-05-16") -> DataFrame:
@@ -281,6 +270,31 @@ CLASS_DISTRIBUTION_SQL = _label_sql(
 SELECT window_start, label, count(*)::BIGINT AS samples, count(*) FILTER (WHERE absent)::BIGINT AS absent
 FROM lab GROUP BY window_start, label"""
 
+# Labels as they stood k days after the horizon, from a panel rebuilt for every cut-off day.
+LABEL_SETTLING_SQL = f"""
+WITH final AS ({HORIZON_LABELS_SQL}),
+cuts AS (SELECT CAST(unnest(generate_series(DATE '2016-03-22', DATE '2016-05-10', INTERVAL 1 DAY)) AS DATE) AS cut),
+versions AS (
+  SELECT c.cut, p.account_id, p.dt, p.app_id, coalesce(p.login_cnt, 0) AS login_cnt,
+         row_number() OVER (PARTITION BY c.cut, p.account_id, p.dt ORDER BY
+           loaded_at DESC NULLS LAST, login_cnt DESC NULLS LAST, online_dur DESC NULLS LAST,
+           recharge_cnt DESC NULLS LAST, recharge DESC NULLS LAST, role_level DESC NULLS LAST,
+           device_id DESC NULLS LAST, mac DESC NULLS LAST) AS rn
+  FROM cuts c JOIN player_days p ON p.user_type = 'account' AND p.loaded_at < c.cut::TIMESTAMP
+),
+active AS (SELECT cut, account_id, dt FROM versions WHERE rn = 1 AND app_id = '100001' AND login_cnt > 0.5),
+then_known AS (
+  SELECT f.account_id, f.window_start, f.label, k.delay::INTEGER AS delay,
+         coalesce(bool_or(a.dt <= f.window_start + 13), false) AS early, coalesce(bool_or(a.dt >= f.window_start + 14), false) AS late
+  FROM final f CROSS JOIN range(1, 22) k(delay)
+  LEFT JOIN active a ON a.account_id = f.account_id AND a.cut = f.window_start + 20 + k.delay::INTEGER
+                    AND a.dt BETWEEN f.window_start + 7 AND f.window_start + 20
+  GROUP BY ALL
+)
+SELECT window_start, delay, count(*)::BIGINT AS samples,
+       count(*) FILTER (WHERE label <> CASE WHEN early AND late THEN 2 WHEN early THEN 1 ELSE 0 END)::BIGINT AS changed
+FROM then_known GROUP BY window_start, delay"""
+
 # Class shares per window start, every class listed, from the distribution above.
 LABEL_DRIFT_SQL = f"""
 WITH dist AS ({CLASS_DISTRIBUTION_SQL}),

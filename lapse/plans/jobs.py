@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 
 from lapse.operators import evaluation as ev
 from lapse.operators import labels, models, scoring
+from lapse.operators.cohorts import content_hash
 from lapse.plans import snapshots as snap_plans
 from lapse.plans.clusters import cluster_job
 from lapse.plans.daily import EVAL, HORIZON, N_DAYS, TRAIN, days_table
 from lapse.plans.neighbors import cascade_rows, labelled_windows
-from lapse.session import fresh_path, read_table
+from lapse.session import fresh_path, read_table, stored
 from lapse.sources.exports import export_labeled_samples as write_labeled_samples
 from lapse.sources.exports import read_labeled_samples_export
 from lapse.sources.warehouse import materialize_account_days as store_days
-from lapse.sources.warehouse import day_coverage, read_account_days, require_days
+from lapse.sources.warehouse import day_coverage, read_account_days, refresh_account_days, require_days
 
 log = logging.getLogger(__name__)
 Range = tuple[str, str]
@@ -126,7 +127,7 @@ def retention_job(spark: SparkSession, root: str, horizon: int = 14, theta: floa
     ``<model_path>-ranges``."""
     _check(spark, root, train_range, eval_range, horizon, on_missing)
     start, end = min(train_range[0], eval_range[0]), max(train_range[1], eval_range[1])
-    samples = _in_ranges(retention_samples(spark, root, start, end, horizon), train_range, eval_range).cache()
+    samples = stored(_in_ranges(retention_samples(spark, root, start, end, horizon), train_range, eval_range), "retention-samples")
     model = models.fit_binary(samples.where("range = 'train'"), reg=1e-4, max_iter=50)
     path = models.save_model(model, model_path or fresh_path(spark, "retention-model"))
     scored = scoring.score_binary(samples, *models.binary_weights(model), theta)
@@ -144,7 +145,7 @@ def rolling_backtest(spark: SparkSession, root: str, origins: Sequence[str] | No
     first = _dt.date(2016, 3, 1)
     days = [_dt.date.fromisoformat(o) for o in origins] if origins else [first + _dt.timedelta(days=7 * k) for k in range(9)]
     span = read_table(spark, root, "player_snapshots").agg(F.min("dt"), F.max("dt")).first()
-    samples = retention_samples(spark, root, str(span[0] or first), str(span[1] or first), horizon).cache()
+    samples = stored(retention_samples(spark, root, str(span[0] or first), str(span[1] or first), horizon), "retention-samples")
     counts = "origin date, train_samples bigint"
     known, scored = [], None
     for day in days:
@@ -158,7 +159,7 @@ def rolling_backtest(spark: SparkSession, root: str, origins: Sequence[str] | No
             week = week.withColumn("p", F.lit(None).cast("double")).withColumn("prediction", F.lit(None).cast("int"))
         week = week.select("origin", "label", "p", "prediction")
         scored = week if scored is None else scored.unionByName(week)
-    scored = scored.cache()
+    scored = stored(scored, "backtest-scores")
     sizes = scored.groupBy("origin").agg(F.count("*").alias("eval_samples"))
     report = _binary_report(scored.where("p is not null"), ["origin"]).drop("samples")
     return (
@@ -181,7 +182,7 @@ def score_active_accounts(spark: SparkSession, root: str, as_of: str | None = No
     require_days(table, as_of, as_of, 0)
     first = str(table.agg(F.min("dt")).first()[0])
     last = str(_dt.date.fromisoformat(as_of) - _dt.timedelta(days=horizon))
-    train = retention_samples(spark, root, first, last, horizon).cache()
+    train = stored(retention_samples(spark, root, first, last, horizon), "retention-samples")
     today = labels.retention_samples(snap_plans.snapshots_table(spark, root), as_of, as_of).select("account_id", "dt").join(
         _features(spark, root, as_of, as_of), ["account_id", "dt"])
     target = target or fresh_path(spark, "active-accounts")
@@ -193,8 +194,8 @@ def score_active_accounts(spark: SparkSession, root: str, as_of: str | None = No
         scored = today.withColumn("p", F.lit(None).cast("double")).withColumn("prediction", F.lit(None).cast("int"))
     (scored.select("account_id", "dt", F.col("p").alias("p_retained"), F.col("prediction").cast("int").alias("prediction"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{target}/scores"))
-    stored = spark.read.schema("account_id string, p_retained double, prediction int, dt date").parquet(f"{target}/scores")
-    return stored.where(F.col("dt") == F.lit(as_of).cast("date")).select("account_id", "dt", "p_retained", "prediction")
+    written = spark.read.schema("account_id string, p_retained double, prediction int, dt date").parquet(f"{target}/scores")
+    return written.where(F.col("dt") == F.lit(as_of).cast("date")).select("account_id", "dt", "p_retained", "prediction")
 
 
 def _binary_report(scored: DataFrame, keys: list[str]) -> DataFrame:
@@ -212,7 +213,7 @@ def three_state_job(spark: SparkSession, root: str, horizon: int = 30, theta: fl
     report per-day confusion matrices for both ranges."""
     _check(spark, root, train_range, eval_range, horizon, on_missing)
     start, end = min(train_range[0], eval_range[0]), max(train_range[1], eval_range[1])
-    samples = _in_ranges(three_state_samples(spark, root, start, end, horizon), train_range, eval_range).cache()
+    samples = stored(_in_ranges(three_state_samples(spark, root, start, end, horizon), train_range, eval_range), "three-state-samples")
     model = models.fit_multinomial(samples.where("range = 'train'"), reg=1e-4, class_one_weight=may_lost_repeat_cnt)
     models.save_model(model, model_path or fresh_path(spark, "three-state-model"))
     scored = scoring.score_three_state(samples, *models.pivot_on_class_zero(model), theta)
@@ -236,15 +237,24 @@ def materialize_account_days(spark: SparkSession, root: str, app_id: str = "1000
     return read_account_days(spark, target, app_id)
 
 
+def refresh_changed_days(spark: SparkSession, root: str, cut: str = "2016-04-10 00:00:00", target: str | None = None) -> DataFrame:
+    """Store the account days as they were known at ``cut``, bring them up to date with all
+    rows, and report per day what the later deliveries changed."""
+    table = days_table(spark, root)
+    target = target or fresh_path(spark, "account-days")
+    refresh_account_days(table.where(F.col("loaded_at") < F.lit(cut).cast("timestamp_ntz")), target)
+    return refresh_account_days(table, target)
+
+
 def cascade_job(spark: SparkSession, root: str, theta: float = 0.4, model_path: str | None = None,
                 panel_path: str | None = None) -> DataFrame:
     """Retained-versus-rest regression on window features, then 1-NN between
     lost and about to churn against the training rows; pooled confusion
     matrices for the training and evaluation ranges."""
     require_days(days_table(spark, root), TRAIN[0], EVAL[1], N_DAYS + HORIZON - 1)
-    p = materialized_panel(spark, root, target=panel_path).cache()
-    train = labelled_windows(p, *TRAIN).cache()
-    evals = labelled_windows(p, *EVAL)
+    p = materialized_panel(spark, root, target=panel_path)
+    both = stored(labelled_windows(p, {"train": TRAIN, "eval": EVAL}), "window-samples")
+    train, evals = (both.where(F.col("range") == name).drop("range") for name in ("train", "eval"))
     stage_one = models.fit_binary(
         train.withColumn("label", (F.col("label") == 2).cast("int")), reg=1e-4, max_iter=50)
     path = models.save_model(stage_one, model_path or fresh_path(spark, "cascade-stage-one"))
@@ -253,7 +263,7 @@ def cascade_job(spark: SparkSession, root: str, theta: float = 0.4, model_path:
     for name, rows in (("train", train), ("eval", evals)):
         pred = cascade_rows(rows, train, w, b, theta).withColumn("range", F.lit(name))
         out.append(ev.confusion_matrix(pred, "range"))
-    cells = out[0].unionByName(out[1]).cache()
+    cells = stored(out[0].unionByName(out[1]), "confusion")
     range_metrics(cells).write.mode("overwrite").parquet(f"{path}-metrics")
     return cells
 
@@ -314,9 +324,8 @@ def export_labeled_samples(spark: SparkSession, root: str, target: str | None =
     directory per day, and return the written lines read back."""
     snaps = snap_plans.snapshots_table(spark, root)
     lab = labels.churn_labels(snaps)
-    # One line per account and day: the latest delivery, told apart from others of
-    # that time by its entries (maps cannot be compared, their sorted entries can).
-    order = F.struct("loaded_at", F.sort_array(F.map_entries("metrics")).alias("m"), F.sort_array(F.map_entries("attrs")).alias("a"))
+    # One line per account and day: the latest delivery, told apart from others of that time by its entries.
+    order = F.struct("loaded_at", content_hash("metrics", "attrs").alias("content"))
     row = F.struct("app_id", "device_id", "mac", "attrs", "metrics")
     rows = (
         snaps.filter((F.col("app_id") == "1024appid") & (F.col("user_type") == "account"))

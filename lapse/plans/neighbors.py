@@ -7,15 +7,16 @@ same rows unless a range is given, so a query may match itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.functions import sigmoid
-from lapse.operators import labels, neighbors, scoring, windows
+from lapse.operators import neighbors, scoring, windows
 from lapse.plans.daily import HORIZON, MIN_LEVEL, N_DAYS, TRAIN, window_panel
 from lapse.plans.sqlparts import PANEL_CTE, active_exists, low_level_exists, windows_cte
+from lapse.session import stored
 
 # A fixed hand-set retained-versus-rest score over the 29 window features
 # (level, then 7 days each of online seconds, logins, payments and amount);
@@ -24,22 +25,20 @@ DEFAULT_WINDOW_WEIGHTS = [0.01] + [0.0002] * 7 + [0.3] * 7 + [0.1] * 7 + [0.001]
 DEFAULT_WINDOW_INTERCEPT = -3.0
 
 
-def labelled_windows(p: DataFrame, start: str = TRAIN[0], end: str = TRAIN[1]) -> DataFrame:
-    """Window samples of a range with their three-class label: ``account_id``,
-    ``window_start``, ``label``, ``series`` (logins) and ``features``."""
-    samples = windows.window_samples(p, N_DAYS, start, end, MIN_LEVEL)
-    lab = labels.horizon_labels(samples, p, start, end, N_DAYS, HORIZON)
-    return samples.join(lab, ["account_id", "window_start"]).select(
-        "account_id", "window_start", "label", F.col("login_cnt").alias("series"), "features")
+def labelled_windows(p: DataFrame, ranges: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Window samples of named ranges with their three-class label: ``range``,
+    ``account_id``, ``window_start``, ``label``, ``series`` (logins) and ``features``."""
+    found = windows.windows_of(p, ranges, N_DAYS, min_level=MIN_LEVEL, horizon=HORIZON)
+    return windows.is_sample(found).select(
+        "range", "account_id", "window_start", "label", F.col("login_cnt").alias("series"), windows.window_features().alias("features"))
 
 
 def _train_and_queries(spark, root, start=None, end=None):
-    lo = min(TRAIN[0], start or TRAIN[0])
-    hi = max(TRAIN[1], end or TRAIN[1])
-    p = window_panel(spark, root, lo, hi)
-    train = labelled_windows(p).cache()
-    queries = train if start is None else labelled_windows(p, start, end)
-    return train, queries
+    train = stored(labelled_windows(window_panel(spark, root), {"train": TRAIN}), "window-samples")
+    if start is None:
+        return train, train
+    end = end or TRAIN[1]
+    return train, labelled_windows(window_panel(spark, root, start, end), {"query": (start, end)})
 
 
 def nearest_neighbor(spark: SparkSession, root: str, start: str | None = None,

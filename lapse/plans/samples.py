@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lapse.operators import evaluation as ev
 from lapse.operators import models, scoring
-from lapse.session import fresh_path
+from lapse.session import fresh_path, stored
 from lapse.sources import text_exports as tx
 
 TRAIN_BATCHES = ("2016-03-01", "2016-03-30")
@@ -60,7 +60,7 @@ def _report(scored: DataFrame, split: str, path: str) -> DataFrame:
 def sample_file_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Fit on the training batches, save, reload, and report per-batch metrics
     of the prediction batches. Their summary is written to ``<model_path>-summary``."""
-    samples = accepted_samples(spark, root).cache()
+    samples = stored(accepted_samples(spark, root), "labelled-samples")
     model = models.fit_binary(_between(samples, *TRAIN_BATCHES), reg=REG, max_iter=100)
     path = models.save_model(model, model_path or fresh_path(spark, "sample-model"))
     reloaded = models.load_model(path)
@@ -84,7 +84,7 @@ def sample_file_multi_batch(spark: SparkSession, root: str) -> DataFrame:
     """One model on the union of all training batch directories; per-batch
     metrics of the training and the prediction split. The summaries of both are
     written next to the model, ``-train-summary`` and ``-predict-summary``."""
-    samples = accepted_samples(spark, root).cache()
+    samples = stored(accepted_samples(spark, root), "labelled-samples")
     train = _between(samples, *TRAIN_BATCHES)
     model = models.fit_binary(train, reg=REG, max_iter=100)
     path = models.save_model(model, fresh_path(spark, "multi-batch-model"))
@@ -92,47 +92,60 @@ def sample_file_multi_batch(spark: SparkSession, root: str) -> DataFrame:
         _report(score_with(_between(samples, *PREDICT_BATCHES), model), "predict", f"{path}-predict-summary"))
 
 
-def tuned_sample_file_job(spark: SparkSession, root: str,
-                          grid: Sequence[float] = (1e-5, 1e-4, 1e-3, 1e-2), folds: int = 5) -> DataFrame:
+def tuned_sample_file_job(spark: SparkSession, root: str, grid: Sequence[float] = (1e-5, 1e-4, 1e-3, 1e-2),
+                          folds: int = 5, report_path: str | None = None) -> DataFrame:
     """Choose the L1 strength by cross-validated AUC (folds by a stable hash
     of the line), then evaluate the model just fitted per prediction batch.
 
     Besides the per-batch rows, one ``tuning`` row per grid value carries its mean
-    fold AUC. ``tuned_model_report`` has the held-out figures of every value."""
-    samples = accepted_samples(spark, root, keep_line=True).cache()
+    fold AUC. The chosen penalty's held-out accuracy and log-likelihood are written to
+    ``<report_path>-held-out`` and the summary of the batches to ``<report_path>-summary``."""
+    samples = stored(accepted_samples(spark, root, keep_line=True), "labelled-samples")
     train = _between(samples, *TRAIN_BATCHES)
     best, scores = models.fit_tuned(train, grid, folds, fold_key="line")
     n_train = train.count()
     tuning = spark.createDataFrame(
         [("tuning", repr(g), n_train, None, None, None, a) for g, a in scores],
         "split string, batch string, rows bigint, recall double, precision double, accuracy double, auc double")
+    path = report_path or fresh_path(spark, "tuned")
+    chosen = max(scores, key=lambda s: s[1])[0]
+    held_out_report(held_out_scores(train, [chosen], folds)).write.mode("overwrite").parquet(f"{path}-held-out")
     scored = score_with(_between(samples, *PREDICT_BATCHES), best)
-    return _report(scored, "predict", fresh_path(spark, "tuned-summary")).unionByName(tuning)
+    return _report(scored, "predict", f"{path}-summary").unionByName(tuning)
 
 
-def tuned_model_report(spark: SparkSession, root: str, grid: Sequence[float] = (1e-5, 1e-4, 1e-3, 1e-2),
-                       folds: int = 5) -> DataFrame:
-    """Held-out AUC, accuracy and log-likelihood of every penalty tried in tuning, and
-    which one is chosen. Each training row is scored by the model of the other folds."""
-    train = _between(accepted_samples(spark, root, keep_line=True), *TRAIN_BATCHES).select(
-        "features", "label", F.pmod(F.xxhash64("line"), F.lit(folds)).cast("int").alias("fold")).cache()
+def held_out_scores(train: DataFrame, grid: Sequence[float], folds: int) -> DataFrame:
+    """Every training row scored, for each penalty, by the model of the other folds."""
+    folded = train.select("features", "label", F.pmod(F.xxhash64("line"), F.lit(folds)).cast("int").alias("fold"))
     scored = None
     for penalty in grid:
         for fold in range(folds):
-            rest = train.where(F.col("fold") != fold)
-            part = score_with(train.where(F.col("fold") == fold), models.fit_binary(rest, reg=penalty, max_iter=50), 0.5)
-            part = part.select(F.lit(float(penalty)).alias("penalty"), "fold", "features", "label", "p", "prediction")
+            rest = folded.where(F.col("fold") != fold)
+            part = score_with(folded.where(F.col("fold") == fold), models.fit_binary(rest, reg=penalty, max_iter=50), 0.5)
+            part = part.select(F.lit(float(penalty)).alias("penalty"), "fold", "label", "p", "prediction")
             scored = part if scored is None else scored.unionByName(part)
-    scored = scored.cache()
+    return stored(scored, "held-out-scores")
+
+
+def held_out_report(scored: DataFrame) -> DataFrame:
+    """Rows, accuracy and mean log-likelihood of held-out scores, and the mean of the
+    folds' AUC, for each penalty."""
     true_class = F.greatest(F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p")), F.lit(1e-300))
     rows = scored.groupBy("penalty").agg(
         F.count("*").alias("rows"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
         F.avg(F.log(true_class)).alias("loglik"))
     auc_by_penalty = ev.auc(scored, ["penalty", "fold"]).groupBy("penalty").agg(F.avg("auc").alias("auc"))
-    report = rows.join(auc_by_penalty, "penalty").cache()
+    return rows.join(auc_by_penalty, "penalty").select("penalty", "rows", "auc", "accuracy", "loglik")
+
+
+def tuned_model_report(spark: SparkSession, root: str, grid: Sequence[float] = (1e-5, 1e-4, 1e-3, 1e-2),
+                       folds: int = 5) -> DataFrame:
+    """Held-out AUC, accuracy and log-likelihood of every penalty tried in tuning, and
+    which one is chosen. Each training row is scored by the model of the other folds."""
+    train = stored(_between(accepted_samples(spark, root, keep_line=True), *TRAIN_BATCHES), "labelled-samples")
+    report = stored(held_out_report(held_out_scores(train, grid, folds)), "tuning-report")
     best = report.orderBy(F.desc_nulls_last("auc"), "penalty").select("penalty").first()
-    return report.select("penalty", "rows", "auc", "accuracy", "loglik",
-                         (F.col("penalty") == F.lit(best[0] if best else None)).alias("chosen"))
+    return report.withColumn("chosen", F.col("penalty") == F.lit(best[0] if best else None))
 
 
 def model_roundtrip(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:

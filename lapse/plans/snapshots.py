@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from lapse.functions import metric_value
 from lapse.operators import cohorts, labels
 from lapse.sources import snapshots as snap
-from lapse.sources.warehouse import day_coverage
-from lapse.session import read_table
+from lapse.plans.daily import panel
+from lapse.plans.sqlparts import PANEL_CTE
+from lapse.session import fresh_path, read_table
+from lapse.sources.warehouse import day_coverage, read_rebuilt_days, store_rebuilt_days
 
 SAMPLE_RANGE = ("2016-03-01", "2016-04-04")
 SNAPSHOT_SPANS = [1, 2, 3, 4, 5, 6, 7, 14]
@@ -93,6 +95,19 @@ def day_coverage_check(spark: SparkSession, root: str, table: str = "player_snap
     return day_coverage(read_table(spark, root, table), start, end, horizon)
 
 
+def backfill_snapshot_days(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild the snapshot days that were never exported and store them as full rows, one
+    folder a day, under ``target``.
+
+    Days that the folder already has stay as they are, so a rerun adds nothing twice and
+    one that was stopped goes on. Returns the rebuilt days' counters."""
+    table = snapshots_table(spark, root)
+    target = target or fresh_path(spark, "rebuilt-snapshots")
+    store_rebuilt_days(table, panel(spark, root), target)
+    return read_rebuilt_days(spark, target).select(
+        "account_id", "dt", F.try_element_at("attrs", F.lit("first_login_date")).alias("first_login_date"), "metrics")
+
+
 def _shift(d: str, days: int) -> str:
     return (_dt.date.fromisoformat(d) + _dt.timedelta(days=days)).isoformat()
 
@@ -228,6 +243,45 @@ WHERE s.dt BETWEEN DATE '{SAMPLE_RANGE[0]}' AND DATE '{SAMPLE_RANGE[1]}'
   AND s.tenure >= 14 AND {_m('last14_login_daycnt', 's.metrics')} BETWEEN 2 AND 10
   AND f.late IS NOT NULL AND f.early IS NOT NULL"""
 
+_SPANS = [1, 2, 3, 4, 5, 6, 7, 14, 30]
+_COUNTED = [f"last{k}_{c}" for k in _SPANS for c in ("login_cnt", "online_dur", "recharge_cnt", "recharge", "login_daycnt")]
+
+
+def _counted(name: str) -> str:
+    span, counter = name[4:].split("_", 1)
+    value = "(CASE WHEN p.login_cnt > 0 THEN 1 ELSE 0 END)" if counter == "login_daycnt" else f"p.{counter}"
+    return f"coalesce(sum({value}) FILTER (WHERE p.dt > s.day - {span}), 0)::BIGINT::VARCHAR AS {name}"
+
+
+# Missing snapshot days, each account's from its latest earlier snapshot and its daily rows.
+BACKFILL_SNAPSHOT_DAYS_SQL = "WITH " + PANEL_CTE.strip() + f""",
+missing AS (
+  SELECT CAST(day AS DATE) AS day
+  FROM (SELECT unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY)) AS day FROM player_snapshots)
+  WHERE CAST(day AS DATE) NOT IN (SELECT dt FROM player_snapshots)
+),
+source AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT m.day, s.*, row_number() OVER (PARTITION BY m.day, s.account_id ORDER BY s.dt DESC, s.loaded_at DESC) AS rn
+    FROM missing m JOIN player_snapshots s ON s.dt < m.day AND s.app_id = '100001' AND s.user_type = 'account'
+  ) WHERE rn = 1
+),
+counted AS (
+  SELECT s.account_id, s.day, arg_max(p.role_level, p.dt)::VARCHAR AS role_level,
+         coalesce(sum(p.recharge) FILTER (WHERE p.dt > s.dt), 0)::BIGINT AS since,
+         {', '.join(map(_counted, _COUNTED))}
+  FROM source s JOIN panel p ON p.account_id = s.account_id AND p.dt <= s.day
+  GROUP BY s.account_id, s.day HAVING max(p.dt) > min(s.day) - 30
+)
+SELECT s.account_id, s.day AS dt, s.attrs['first_login_date'] AS first_login_date,
+       map_from_entries(list_transform(map_entries(s.metrics), lambda e: {{'key': e.key, 'value':
+         CASE e.key WHEN 'role_level' THEN c.role_level
+         {' '.join(f"WHEN '{n}' THEN c.{n}" for n in _COUNTED)}
+         WHEN 'total_recharge' THEN CASE WHEN regexp_full_match(e.value, '[+-]?[0-9]+')
+           THEN (e.value::BIGINT + c.since)::VARCHAR ELSE e.value END
+         ELSE e.value END}})) AS metrics
+FROM source s JOIN counted c ON c.account_id = s.account_id AND c.day = s.day"""
+
 # Needed feature and label days and whether the snapshot table has rows on them.
 DAY_COVERAGE_CHECK_SQL = f"""
 WITH f AS (

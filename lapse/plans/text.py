@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapse.session import fresh_path
+from lapse.session import fresh_path, stored
 from lapse.sources import text_exports as tx
 
 INGESTED_SCHEMA = (
@@ -32,13 +32,12 @@ def sample_lines(spark: SparkSession, root: str) -> DataFrame:
 def write_ingested(decoded: DataFrame, target: str) -> None:
     """Accepted rows as a table partitioned by ``dt`` under ``target/accepted``;
     rejected lines, with their reason, under ``target/quarantine``."""
-    decoded = decoded.cache()
+    decoded = stored(decoded, "decoded-lines")
     # Rebalanced by day, so each day is written as a few well-sized files.
     (decoded.filter(F.col("reject_reason").isNull()).hint("rebalance", "dt")
      .write.mode("overwrite").partitionBy("dt").parquet(f"{target}/accepted"))
     (decoded.filter(F.col("reject_reason").isNotNull())
      .write.mode("overwrite").parquet(f"{target}/quarantine"))
-    decoded.unpersist()
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:

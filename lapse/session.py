@@ -40,3 +40,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder, for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """The same rows, written to the shared folder and read back.
+
+    For results that several later steps read: they are computed once, hold no
+    executor's memory and survive the loss of executors.
+    """
+    spark = frame.sparkSession
+    path = fresh_path(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

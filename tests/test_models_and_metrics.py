@@ -7,7 +7,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lapse.operators import clustering, evaluation, neighbors, scoring
+from conftest import data_dir
+from lapse.functions import quantize
+from lapse.operators import clustering, evaluation, models, neighbors, scoring
+from lapse.plans import samples as sample_plans
 
 
 def test_confusion_and_class_metrics(spark):
@@ -198,3 +201,35 @@ def test_grouped_auc_without_broadcast_matches_brute_force(spark, monkeypatch):
         neg = [p for gg, p, y in rows if gg == g and y == 0]
         brute = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
         assert got[g] == pytest.approx(brute)
+
+
+def test_great_scores_give_probabilities(spark):
+    rows = spark.createDataFrame([([1.0, 0.0],), ([0.0, 1.0],), ([-1.0, -1.0],), ([0.0, 0.0],)], "features array<double>")
+    got = [tuple(r)[1:] for r in scoring.score_three_state(rows, [800.0, 700.0], 0.0, [0.0, 900.0], 0.0).collect()]
+    want = [(0, 1, 0), (0, math.exp(-200), 1), (1, 0, 0), (1 / 3, 1 / 3, 1 / 3)]
+    assert [r[:3] for r in got] == [pytest.approx(w) for w in want]
+    assert [r[3] for r in got[:3]] == [1, 2, 0]
+
+
+def test_absent_class_gets_no_probability(spark):
+    rows = spark.createDataFrame([([float(k)], int(k > 4)) for k in range(10)], "features array<double>, label int")
+    weights = models.pivot_on_class_zero(models.fit_multinomial(rows))
+    got = scoring.score_three_state(rows, *weights).collect()
+    assert all(r["p2"] == 0 and abs(r["p0"] + r["p1"] - 1) < 1e-12 for r in got)
+    assert got[0]["p0"] > 0.5 > got[9]["p0"]
+
+
+def test_quantized_values_keep_all_digits(spark):
+    values = [2**62 + 1, -(2**62) - 1, 7, -7, 0, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v bigint")
+    assert [r[0] for r in rows.select(quantize("v", 2)).collect()] == [2**61, -(2**61), 3, -3, 0, None]
+
+
+def test_tuned_job_reports_held_out_figures(spark, tmp_path):
+    got = sample_plans.tuned_sample_file_job(spark, data_dir("sf0.01"), (1e-4, 1e-1), 2, f"{tmp_path}/tuned").collect()
+    tuning = {float(r["batch"]): r["auc"] for r in got if r["split"] == "tuning"}
+    held_out = spark.read.parquet(f"{tmp_path}/tuned-held-out").collect()
+    assert [r["penalty"] for r in held_out] == [max(tuning, key=tuning.get)]
+    assert held_out[0]["rows"] == next(r["rows"] for r in got if r["split"] == "tuning")
+    assert 0.5 < held_out[0]["accuracy"] <= 1 and held_out[0]["loglik"] < 0
+    assert spark.read.parquet(f"{tmp_path}/tuned-summary").first()["batches"] == sum(r["split"] == "predict" for r in got)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 from conftest import data_dir
 from lapse.operators import neighbors
@@ -62,3 +63,17 @@ def test_distance_grid_keeps_one_partition_count(spark):
     df = spark.createDataFrame(rows, "account_id string, label int, series array<bigint>")
     plan = _plan(neighbors.nearest_neighbor(df, df, keys=["account_id"], block_rows=8))
     assert plan.count("REPARTITION_BY_NUM") >= 2
+
+
+def test_samples_and_labels_come_from_one_pass(spark):
+    # One aggregation by account and day, one by account, and one expansion to windows.
+    for query in (daily.horizon_labels, daily.window_samples, daily.quantized_series_windows, daily.window_funnel):
+        plan = _plan(query(spark, data_dir("sf0.001")))
+        assert plan.count("FileScan parquet") == 1 and plan.count("Generate explode") == 1
+        assert plan.count("hashpartitioning(account_id") == 2 and "Join" not in plan.replace("BroadcastHashJoin [range", "")
+
+
+def test_map_entries_stay_out_of_the_snapshot_shuffle(spark):
+    plan = _plan(snapshots.snapshot_features(spark, data_dir("sf0.001")))
+    order = r"named_struct\(loaded_at, [^,]+, content, (\w+)\("
+    assert set(re.findall(order, plan)) == {"xxhash64"}

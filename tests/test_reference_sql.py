@@ -17,11 +17,11 @@ CASES = [
     (daily, "series_windows"), (daily, "multi_metric_windows"), (daily, "exclude_low_level"),
     (daily, "window_samples"), (daily, "horizon_labels"), (daily, "horizon_labels_literal"),
     (daily, "class_distribution"), (daily, "label_drift"), (daily, "window_funnel"), (daily, "quantized_series_windows"),
-    (daily, "trailing_counters"),
+    (daily, "trailing_counters"), (daily, "label_settling"),
     (snapshots, "decode_snapshot_metrics"), (snapshots, "snapshot_audit"),
     (snapshots, "eligibility_funnel"), (snapshots, "three_state_funnel"),
     (snapshots, "snapshot_features"), (snapshots, "retention_labels"), (snapshots, "churn_labels"),
-    (snapshots, "three_state_labels"), (snapshots, "day_coverage_check"),
+    (snapshots, "three_state_labels"), (snapshots, "backfill_snapshot_days"), (snapshots, "day_coverage_check"),
     (text, "ingest_day_lines"), (text, "day_lines_audit"), (text, "read_labeled_samples"),
     (text, "sample_lines_audit"),
     (samples, "score_binary"), (samples, "binary_metrics"), (samples, "auc"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from lapse.operators import cohorts, models
 from lapse.plans import samples as sample_plans
+from lapse.plans import snapshots
+from lapse.session import read_table
 from lapse.sources import exports, warehouse
 from lapse.streaming.account_days import read_account_days_table, run_account_days_stream
 
@@ -112,3 +115,55 @@ def test_stronger_l1_never_adds_weights(spark):
         w, _ = models.binary_weights(models.fit_with_penalty(s, "L1", reg=reg))
         nonzero.append(sum(1 for x in w if x != 0.0))
     assert nonzero[0] >= nonzero[1] >= nonzero[2]
+
+
+def file_times(folder):
+    return {path: path.stat().st_mtime_ns for path in pathlib.Path(folder).rglob("*.parquet")}
+
+
+def test_refresh_rewrites_only_changed_days(spark, tmp_path):
+    days, target = read_table(spark, data_dir("sf0.001"), "player_days"), f"{tmp_path}/days"
+    cut = F.col("loaded_at") < F.lit("2016-04-10").cast("timestamp_ntz")
+    first = {r["dt"]: r for r in warehouse.refresh_account_days(days.where(cut), target).collect()}
+    assert all(r["rewritten"] == (r["added"] > 0) and not r["same"] + r["changed"] + r["removed"] for r in first.values())
+    before = file_times(target)
+    report = {r["dt"]: r for r in warehouse.refresh_account_days(days, target).collect()}
+    after = file_times(target)
+    touched = {p.parent.name[3:] for p in before.keys() ^ after.keys()} | {p.parent.name[3:] for p in before.keys() & after.keys() if before[p] != after[p]}
+    assert touched == {str(d) for d, r in report.items() if r["rewritten"]} and 0 < len(touched) < len(report)
+    whole = f"{tmp_path}/whole"
+    warehouse.materialize_account_days(days, whole)
+    want = warehouse.read_account_days(spark, whole)
+    assert sorted(map(tuple, warehouse.read_account_days(spark, target).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    sizes = {r["dt"]: r["count"] for r in want.groupBy("dt").count().collect()}
+    assert all(r["same"] + r["changed"] + r["added"] == sizes.get(d, 0) for d, r in report.items())
+    assert not any(r["rewritten"] for r in warehouse.refresh_account_days(days, target).collect()) and file_times(target) == after
+
+
+def test_refresh_empties_a_day_whose_accounts_moved(spark, tmp_path):
+    # Rows made up for this test: both accounts of a day turn out to belong to another app.
+    schema = ("account_id string, dt date, user_type string, app_id string, device_id string, mac string, attrs map<string,string>, "
+              "role_level bigint, login_cnt bigint, online_dur bigint, recharge_cnt bigint, recharge bigint, loaded_at timestamp_ntz")
+
+    def row(account, day, app, hour, logins=1):
+        return (account, dt.date(2016, 3, day), "account", app, None, None, {}, 30, logins, 5, 0, 0, dt.datetime(2016, 3, 9, hour))
+
+    rows = [row("a", 1, "100001", 1), row("b", 1, "100001", 1), row("a", 2, "100001", 1), row("b", 2, "100001", 1)]
+    later = [row("a", 1, "x", 2), row("b", 1, "x", 2), row("a", 2, "100001", 2), row("b", 2, "100001", 2, 7)]
+    target = f"{tmp_path}/days"
+    warehouse.refresh_account_days(spark.createDataFrame(rows, schema), target)
+    report = warehouse.refresh_account_days(spark.createDataFrame(rows + later, schema), target).orderBy("dt").collect()
+    assert [tuple(r)[1:] for r in report] == [(0, 0, 0, 2, True), (1, 1, 0, 0, True)]
+    assert {(r["account_id"], r["login_cnt"]) for r in warehouse.read_account_days(spark, target).collect()} == {("a", 1), ("b", 7)}
+
+
+def test_rebuilt_days_are_stored_once(spark, tmp_path):
+    root, target = data_dir("sf0.01"), f"{tmp_path}/rebuilt"
+    got = snapshots.backfill_snapshot_days(spark, root, target)
+    assert {str(r["dt"]) for r in got.select("dt").distinct().collect()} == {"2016-04-10"}
+    before, rows = file_times(target), got.count()
+    again = snapshots.backfill_snapshot_days(spark, root, target)
+    assert again.count() == rows and file_times(target) == before
+    # Accounts have about the counters that they had on the day before.
+    day_before = read_table(spark, root, "player_snapshots").where("dt = '2016-04-09' and app_id = '100001'")
+    assert rows > 0.8 * day_before.select("account_id").distinct().count()
