@@ -27,8 +27,8 @@ _KEYS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], d
 def text_fingerprints(texts: pa.Array) -> list[str]:
     """Fingerprint of each text as lowercase hex; null counts as empty.
 
-    Equal texts have equal fingerprints. The empty text has all zeros; texts of up
-    to ``THIRD`` bytes have no triplets and differ by length only.
+    Equal texts have equal fingerprints. The empty text has all zeros; in texts of up
+    to ``THIRD`` bytes, triplets go on from the end to the beginning.
     """
     out: list[str] = []
     for part in chunks(texts):
@@ -38,7 +38,8 @@ def text_fingerprints(texts: pa.Array) -> list[str]:
         triplets = data[:count] * _KEYS[0] ^ data[SECOND : SECOND + count] * _KEYS[1]
         buckets = (mix(triplets ^ data[THIRD:] * _KEYS[2]) % np.uint64(BUCKETS)).astype(np.int16)
         for start, end in zip(batch.bounds[:-1], batch.bounds[1:]):
-            counts = np.bincount(buckets[start : max(start, end - THIRD)], minlength=BUCKETS)
+            inside = buckets[start : end - THIRD] if end - start > THIRD else _around(data[start:end])
+            counts = np.bincount(inside, minlength=BUCKETS)
             quarters = np.partition(counts, [BUCKETS // 4, BUCKETS // 2, 3 * BUCKETS // 4])
             limits = quarters[[BUCKETS // 4, BUCKETS // 2, 3 * BUCKETS // 4]]
             level = (counts[:, None] > limits).sum(axis=1).reshape(-1, 4)
@@ -48,6 +49,13 @@ def text_fingerprints(texts: pa.Array) -> list[str]:
     return out
 
 
+def _around(data: np.ndarray) -> np.ndarray:
+    """Buckets of the triplets of a short text, read in a circle."""
+    later = [data[(np.arange(len(data)) + step) % max(1, len(data))] for step in (SECOND, THIRD)]
+    triplets = data * _KEYS[0] ^ later[0] * _KEYS[1] ^ later[1] * _KEYS[2]
+    return (mix(triplets) % np.uint64(BUCKETS)).astype(np.int16)
+
+
 def fingerprint_likeness(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Likeness of fingerprints, pair by pair: 1 for equal ones, about 0 for those
     of unrelated texts. Null where either is null.

@@ -102,7 +102,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if last >= ip_from:
                 if match := _IP.match(text, last):
                     ip_from = match.end()
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match[0].split(".")):
+                    if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in match[0].split("."))):
                         spans["ip"].append(match.span())
                 else:
                     ip_from = _DIGITS.match(text, last).end()

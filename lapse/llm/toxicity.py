@@ -31,6 +31,7 @@ TOXIC_EXAMPLES = 4_000  # labelled toxic documents that the model is fitted on
 UNLABELLED_EXAMPLES = 12_000  # other documents that it is fitted on
 FOLDS, HELD_OUT = 4, 2  # documents whose id hashes to this fold are held out
 REJECT_FROM = 0.3
+USUAL_PRIOR = 0.1
 MIN_LIFT = 0.4  # of the highest lift a feature can have, one over the prior
 CHANCE = 50  # expected number, at most, of features that chance alone chooses; training gives them little weight
 MOST_COUNTED = 4  # times that a word counts in a text
@@ -140,11 +141,16 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     return ToxicityModel(float(parameters[-1]), slots, parameters[:-1])
 
 
-def learn(docs: DataFrame, labels: DataFrame, fold: Column) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, fold: Column, prior: float | None = None) -> ToxicityModel:
     """Fit on documents within ``fold``: a bounded sample of the toxic ones, and one
-    of all others, labelled or not, as unlabelled text."""
+    of all others, labelled or not, as unlabelled text.
+
+    ``prior`` is the share of toxic texts. Without it, it is that among the labels, or
+    ``USUAL_PRIOR`` where these name toxic texts only and so tell nothing about it."""
     docs = in_small_batches(docs).select("doc_id", "text")
-    prior = labels.where(fold & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.0
+    if prior is None:
+        prior = labels.where(fold & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.0
+        prior = USUAL_PRIOR if prior == 1 else prior
     toxic = training_sample(docs, labels.where("toxic = 1"), "toxic", fold, TOXIC_EXAMPLES)
     ids = docs.where(fold).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_EXAMPLES)
     others = docs.join(F.broadcast(ids), "doc_id")
@@ -171,15 +177,16 @@ def score_column(model: ToxicityModel, text: str = "text") -> Column:
     return score(text)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> DataFrame:
     """Toxicity score of every document.
 
     Returns ``doc_id``, ``held_out`` (neither its label nor its text was used),
     ``score`` and ``predicted``. Null texts score as empty ones. Repeated rows each
     give a row; without toxic labels all scores are low; other columns are ignored.
+    For ``prior`` see ``learn``.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT
-    model = learn(docs, labels, ~held_out)
+    model = learn(docs, labels, ~held_out, prior)
     return docs.select("doc_id", held_out.alias("held_out"), score_column(model).alias("score")).withColumn(
         "predicted", (F.col("score") >= REJECT_FROM).cast("int"))
 

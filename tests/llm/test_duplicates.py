@@ -96,3 +96,13 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     rows = sorted(frame.collect())
     assert [r["same"] for r in rows] == [1.0] * 6
     assert rows[0]["f"] == rows[1]["f"] and rows[2]["f"] == rows[3]["f"] and len({r["f"] for r in rows}) == 4
+
+
+def test_fingerprints_of_short_texts_tell_them_apart():
+    chance = random.Random(8)
+    for length in (2, 5, 9, 16):
+        texts = ["".join(chance.sample("abcdefghijklmnopqrstuvwxyz", length)) for _ in range(60)]
+        prints = pa.array(fingerprints.text_fingerprints(pa.array(texts)))
+        assert fingerprints.fingerprint_likeness(prints, prints).min() == 1
+        other = fingerprints.fingerprint_likeness(prints[:-1], prints[1:])
+        assert np.median(other) < 0.2 and other[[a != b for a, b in zip(texts, texts[1:])]].max() < 1
