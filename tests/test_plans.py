@@ -75,5 +75,5 @@ def test_samples_and_labels_come_from_one_pass(spark):
 
 def test_map_entries_stay_out_of_the_snapshot_shuffle(spark):
     plan = _plan(snapshots.snapshot_features(spark, data_dir("sf0.001")))
-    order = r"named_struct\(loaded_at, [^,]+, content, (\w+)\("
-    assert set(re.findall(order, plan)) == {"xxhash64"}
+    assert set(re.findall(r"content, (\w+)\(", plan)) == {"xxhash64"}
+    assert plan.count("map_entries(") == plan.count("sort_array(map_entries(") == 2 * len(re.findall(r"xxhash64\(sort_array", plan))
