@@ -1,17 +1,17 @@
 """Distance-based classifiers and class separation over window series.
 
-Exact nearest-neighbour and mean-distance rules compare every query with
-every training sample. Two things keep that tractable on Spark:
+Equal vectors are collapsed first (exact): training rows become distinct
+``(vector, label)`` with a count, queries become distinct vectors. Integer
+login series collapse by orders of magnitude.
 
-* Equal vectors are collapsed first (exact): training rows become distinct
-  ``(vector, label)`` with a count, queries become distinct vectors. Integer
-  login series collapse by orders of magnitude.
-* The remaining comparison is *blocked*: distinct query vectors are hashed
+* The nearest training vector is found through an index of pivots, which rules out
+  most of the others unseen (see ``pivots``).
+* Mean distances and class separation need every pair. Distinct query vectors are hashed
   into ``QB`` blocks and training vectors into ``TB`` blocks, each query row
   is sent to the ``TB`` blocks of its row and each training row to the
   ``QB`` blocks of its column, and every ``(query block, training block)``
   cell is co-grouped into one task that reduces its pairs in NumPy to one
-  partial row per query (a minimum, a sum, a count). Block counts follow the
+  partial row per query (a sum, a count). Block counts follow the
   data size, so a cell never holds more than ``block_rows`` vectors a side;
   no task sees a whole class and no pair is ever emitted as a row.
 """
@@ -27,44 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions import squared_distance
-
-BLOCK_ROWS = 4096
-# Training rows compared with a cell's queries at a time; with BLOCK_ROWS
-# queries this bounds a task's distance matrix to 32 MiB of doubles.
-CHUNK_ROWS = 1024
-# Grid partitions per cell (hash spreading), and the partition count beyond
-# which cells simply share tasks evenly.
-CELL_SPREAD = 4
-MAX_CELL_PARTITIONS = 20_000
-
-
-def _matrix(values: pd.Series) -> np.ndarray:
-    if len(values) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in values])
-
-
-def _squared_distances(qm: np.ndarray, tm: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances between the rows of ``qm`` and ``tm``,
-    summed one coordinate at a time: the working set is one
-    ``len(qm) x len(tm)`` matrix whatever the vector length."""
-    d = np.zeros((len(qm), len(tm)))
-    for k in range(qm.shape[1]):
-        diff = qm[:, k, None] - tm[None, :, k]
-        d += diff * diff
-    return d
+from lapse.operators.pivots import BLOCK_ROWS, CHUNK_ROWS, PivotIndex, block_partitions
+from lapse.operators.pivots import matrix as _matrix
+from lapse.operators.pivots import squared_distances as _squared_distances
 
 
 def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
-def _cell_partitions(cells: int) -> int:
-    """Partitions for ``cells`` grid cells: a few per cell, so that hashing
-    rarely puts two cells in one task, up to ``MAX_CELL_PARTITIONS``."""
-    return max(1, min(cells * CELL_SPREAD, MAX_CELL_PARTITIONS))
-
-
 def _grid(queries: DataFrame, train: DataFrame, qvec: str, tvec: str, block_rows: int):
     """Spread distinct queries and training rows over the block grid.
 
@@ -74,7 +45,7 @@ def _grid(queries: DataFrame, train: DataFrame, qvec: str, tvec: str, block_rows
     cells one after another."""
     qb = _blocks(queries.count(), block_rows)
     tb = _blocks(train.count(), block_rows)
-    n = _cell_partitions(qb * tb)
+    n = block_partitions(qb * tb)
     # Cell keys get one type on both sides, so both hash to the same partition.
     q = queries.select("*", F.pmod(F.xxhash64(qvec), F.lit(qb)).cast("int").alias("_qb"),
                        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("_tb"))
@@ -96,43 +67,21 @@ def class_sizes(train: DataFrame, label: str = "label") -> dict[int, int]:
 
 
 def nearest_distances(queries: DataFrame, train: DataFrame, classes: Sequence[int] = (0, 1),
-                      series: str = "series", label: str = "label",
-                      block_rows: int = BLOCK_ROWS) -> DataFrame:
+                      series: str = "series", label: str = "label", block_rows: int = BLOCK_ROWS,
+                      probes: int = 1, exact: bool = True) -> DataFrame:
     """Per distinct query vector ``qvec``: the least squared Euclidean distance
     to a training row of each class, as ``d2_<class>`` (null when the class
-    has no training rows)."""
-    t = training_vectors(train.filter(F.col(label).isin(list(classes))), series, label)
-    q = queries.select(F.col(series).alias("qvec")).distinct()
-    classes = [int(c) for c in classes]
-    out_cols = [f"d2_{c}" for c in classes]
-
-    def cell(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty:
-            return pd.DataFrame({"qvec": pd.Series([], dtype=object), **{c: [] for c in out_cols}})
-        qm = _matrix(qpdf["qvec"])
-        res = {"qvec": list(qpdf["qvec"])}
-        for c, name in zip(classes, out_cols):
-            sel = tpdf[tpdf["tlabel"] == c] if not tpdf.empty else tpdf
-            if sel.empty:
-                res[name] = [None] * len(qpdf)
-                continue
-            tm = _matrix(sel["tvec"])
-            best = np.full(len(qm), np.inf)
-            for lo in range(0, len(tm), CHUNK_ROWS):
-                best = np.minimum(best, _squared_distances(qm, tm[lo:lo + CHUNK_ROWS]).min(axis=1))
-            res[name] = best
-        return pd.DataFrame(res)
-
-    schema = "qvec array<double>, " + ", ".join(f"{c} double" for c in out_cols)
-    qd = q.select(F.col("qvec").cast("array<double>").alias("qvec"))
-    td = t.select(F.col("tvec").cast("array<double>").alias("tvec"), "tlabel", "tn")
-    parts = _grid(qd, td, "qvec", "tvec", block_rows).applyInPandas(cell, schema)
-    return parts.groupBy("qvec").agg(*[F.min(c).alias(c) for c in out_cols])
+    has no training rows), and the number of distances it took (``compared``).
+    For ``probes`` and ``exact`` see ``PivotIndex.nearest``."""
+    vectors = train.filter(F.col(label).isin(list(classes))).select(
+        F.col(series).cast("array<double>").alias("tvec"), F.col(label).alias("tlabel")).distinct()
+    distinct = queries.select(F.col(series).cast("array<double>").alias("qvec")).distinct()
+    return PivotIndex(vectors, classes).nearest(distinct, block_rows, probes, exact)
 
 
 def nearest_neighbor(queries: DataFrame, train: DataFrame, series: str = "series", label: str = "label",
                      keys: Sequence[str] = ("account_id", "window_start"),
-                     block_rows: int = BLOCK_ROWS) -> DataFrame:
+                     block_rows: int = BLOCK_ROWS, probes: int = 1, exact: bool = True) -> DataFrame:
     """Exact 1-NN between classes 0 and 1 of ``train``.
 
     ``d0``/``d1`` are the least Euclidean distances to each class (a query
@@ -141,7 +90,7 @@ def nearest_neighbor(queries: DataFrame, train: DataFrame, series: str = "series
     Equal vectors always get equal results."""
     sizes = class_sizes(train.filter(F.col(label).isin(0, 1)), label)
     tie = 0 if sizes.get(0, 0) < sizes.get(1, 0) else 1
-    dist = nearest_distances(queries, train, (0, 1), series, label, block_rows)
+    dist = nearest_distances(queries, train, (0, 1), series, label, block_rows, probes, exact)
     q = queries.select(*keys, label, F.col(series).cast("array<double>").alias("qvec"))
     joined = q.join(dist, "qvec", "left")
     d0, d1 = F.col("d2_0"), F.col("d2_1")
@@ -155,6 +104,15 @@ def nearest_neighbor(queries: DataFrame, train: DataFrame, series: str = "series
                          pred.cast("int").alias("prediction"))
 
 
+def approximate_nearest_neighbor(queries: DataFrame, train: DataFrame, features: str = "features",
+                                 label: str = "label", keys: Sequence[str] = ("account_id", "window_start"),
+                                 probes: int = 4, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``nearest_neighbor`` on continuous features, searching for each class only the
+    cells of the ``probes`` nearest pivots that have vectors of it. Distances are never
+    too small; with more probes fewer are too great."""
+    return nearest_neighbor(queries, train, features, label, keys, block_rows, probes, exact=False)
+
+
 def mean_distances(queries: DataFrame, train: DataFrame, classes: Sequence[int] = (0, 1, 2),
                    series: str = "series", label: str = "label",
                    block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -287,105 +245,3 @@ def class_separation(train: DataFrame, series: str = "series", label: str = "lab
     return parts.groupBy(F.col("a").alias("class_a"), F.col("b").alias("class_b")).agg(
         F.sum("pairs").alias("pairs"), F.min("lo").alias("min_q"),
         (F.sum("s") / F.sum("pairs")).alias("mean_q"), F.max("hi").alias("max_q"))
-
-
-def projection_hashes(vec: str, dims: int, tables: int, bucket_length: float, seed: int = 11) -> Column:
-    """Random-projection bucket ids, one per hash table:
-    ``floor(v . r_j / bucket_length)`` for fixed random unit vectors ``r_j``.
-    Close vectors tend to share a bucket in at least one table."""
-    rng = np.random.default_rng(seed)
-    dirs = rng.normal(size=(tables, dims))
-    dirs /= np.linalg.norm(dirs, axis=1, keepdims=True)
-    cols = []
-    for j in range(tables):
-        r = F.array(*[F.lit(float(x)) for x in dirs[j]])
-        dot = F.aggregate(F.zip_with(F.col(vec), r, lambda a, b: a.cast("double") * b), F.lit(0.0),
-                          lambda acc, x: acc + x)
-        cols.append(F.struct(F.lit(j).alias("t"), F.floor(dot / F.lit(float(bucket_length))).alias("h")))
-    return F.array(*cols)
-
-
-def approximate_nearest_neighbor(queries: DataFrame, train: DataFrame, features: str = "features",
-                                 label: str = "label", keys: Sequence[str] = ("account_id", "window_start"),
-                                 tables: int = 4, bucket_length: float | None = None, seed: int = 11,
-                                 block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Nearest-neighbour split between classes 0 and 1 on continuous
-    features, searching only training vectors that share a random-projection
-    bucket with the query in some hash table.
-
-    Each bucket is co-grouped as in the exact search; a bucket larger than
-    ``block_rows`` is split into sub-blocks on both sides, so a hot bucket is
-    spread over several tasks. Queries whose buckets hold no candidate of
-    some class fall back to the exact blocked search, so every query is
-    compared with both classes. The decision rule is that of
-    ``nearest_neighbor``."""
-    t_all = train.filter(F.col(label).isin(0, 1))
-    sizes = class_sizes(t_all, label)
-    tie = 0 if sizes.get(0, 0) < sizes.get(1, 0) else 1
-    first = t_all.select(features).first()
-    dims = len(first[0]) if first else 0
-    if bucket_length is None:
-        spread = t_all.select(*[F.stddev_pop(F.col(features)[i]).alias(f"s{i}") for i in range(dims)]).first()
-        total = math.sqrt(sum((x or 0.0) ** 2 for x in spread)) if spread else 1.0
-        bucket_length = max(total / 2.0, 1e-9)
-    t = training_vectors(t_all, features, label).withColumn(
-        "_hs", F.explode(projection_hashes("tvec", dims, tables, bucket_length, seed)))
-    q = queries.select(F.col(features).alias("qvec")).distinct().withColumn(
-        "_hs", F.explode(projection_hashes("qvec", dims, tables, bucket_length, seed)))
-    biggest = t.groupBy("_hs").count().agg(F.max("count")).first()[0] or 0
-    biggest_q = q.groupBy("_hs").count().agg(F.max("count")).first()[0] or 0
-    ts = _blocks(int(biggest), block_rows)
-    qs = _blocks(int(biggest_q), block_rows)
-    qd = q.select(F.col("qvec").cast("array<double>").alias("qvec"), "_hs",
-                  F.pmod(F.xxhash64("qvec"), F.lit(qs)).cast("int").alias("_qb"),
-                  F.explode(F.sequence(F.lit(0), F.lit(ts - 1))).alias("_tb"))
-    td = t.select(F.col("tvec").cast("array<double>").alias("tvec"), "tlabel", "tn", "_hs",
-                  F.pmod(F.xxhash64("tvec"), F.lit(ts)).cast("int").alias("_tb"),
-                  F.explode(F.sequence(F.lit(0), F.lit(qs - 1))).alias("_qb"))
-
-    def cell(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or tpdf.empty:
-            return pd.DataFrame({"qvec": pd.Series([], dtype=object), "d2_0": [], "d2_1": []})
-        qm = _matrix(qpdf["qvec"])
-        res = {"qvec": list(qpdf["qvec"])}
-        for c in (0, 1):
-            sel = tpdf[tpdf["tlabel"] == c]
-            if sel.empty:
-                res[f"d2_{c}"] = [None] * len(qm)
-                continue
-            tm = _matrix(sel["tvec"])
-            best = np.full(len(qm), np.inf)
-            for lo in range(0, len(tm), CHUNK_ROWS):
-                best = np.minimum(best, _squared_distances(qm, tm[lo:lo + CHUNK_ROWS]).min(axis=1))
-            res[f"d2_{c}"] = best
-        return pd.DataFrame(res)
-
-    found = (
-        qd.groupBy("_hs", "_qb", "_tb").cogroup(td.groupBy("_hs", "_qb", "_tb"))
-        .applyInPandas(cell, "qvec array<double>, d2_0 double, d2_1 double")
-        .groupBy("qvec").agg(F.min("d2_0").alias("d2_0"), F.min("d2_1").alias("d2_1"))
-    )
-    # A query is answered by its buckets only when they held a candidate of
-    # every class that has training rows; the rest get the exact search.
-    complete = F.lit(True)
-    for c in (0, 1):
-        if sizes.get(c, 0) > 0:
-            complete = complete & F.col(f"d2_{c}").isNotNull()
-    # Read three times (the fallback's sizes, its anti-join and the union):
-    # kept rather than searched again.
-    found = found.filter(complete).persist()
-    allq = queries.select(F.col(features).cast("array<double>").alias("qvec")).distinct()
-    missing = allq.join(found, "qvec", "left_anti")
-    exact = nearest_distances(missing.select(F.col("qvec").alias(features)), t_all, (0, 1), features, label,
-                              block_rows)
-    dist = found.unionByName(exact)
-    qrows = queries.select(*keys, label, F.col(features).cast("array<double>").alias("qvec"))
-    d0, d1 = F.col("d2_0"), F.col("d2_1")
-    pred = (
-        F.when(d0.isNull() & d1.isNull(), F.lit(None))
-        .when(d1.isNull() | (d0 < d1), 0)
-        .when(d0.isNull() | (d1 < d0), 1)
-        .otherwise(tie)
-    )
-    return qrows.join(dist, "qvec", "left").select(
-        *keys, label, F.sqrt(d0).alias("d0"), F.sqrt(d1).alias("d1"), pred.cast("int").alias("prediction"))

@@ -48,6 +48,13 @@ def nearest_neighbor(spark: SparkSession, root: str, start: str | None = None,
     return neighbors.nearest_neighbor(queries, train)
 
 
+def approximate_nearest_neighbor(spark: SparkSession, root: str, probes: int = 4) -> DataFrame:
+    """Approximate 1-NN between lost and about-to-churn training samples on
+    the 29 continuous window features."""
+    train, queries = _train_and_queries(spark, root)
+    return neighbors.approximate_nearest_neighbor(queries, train, probes=probes)
+
+
 def class_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Mean login series of each training class."""
     train, _ = _train_and_queries(spark, root)
@@ -181,10 +188,3 @@ pq AS (
 )
 SELECT class_a, class_b, sum(w)::BIGINT AS pairs, min(q) AS min_q, sum(q * w) / sum(w) AS mean_q, max(q) AS max_q
 FROM pq GROUP BY class_a, class_b"""
-
-
-def approximate_nearest_neighbor(spark: SparkSession, root: str, tables: int = 4) -> DataFrame:
-    """Approximate 1-NN between lost and about-to-churn training samples on
-    the 29 continuous window features (random-projection buckets)."""
-    train, queries = _train_and_queries(spark, root)
-    return neighbors.approximate_nearest_neighbor(queries, train, "features", tables=tables)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.operators import evaluation as ev
-from lapse.operators import models, scoring
+from lapse.operators import models, score_counts, scoring
 from lapse.session import fresh_path, stored
 from lapse.sources import text_exports as tx
 
@@ -188,6 +188,19 @@ def evaluate_batches(spark: SparkSession, root: str, split: str = "predict") ->
     return ev.evaluate_batches(score_binary(spark, root), "batch", split)
 
 
+def metrics_by_period(spark: SparkSession, root: str, weights: Sequence[float] = DEFAULT_WEIGHTS,
+                      intercept: float = DEFAULT_INTERCEPT, theta: float = THETA, target: str | None = None) -> DataFrame:
+    """Metrics of the given model over every run of consecutive batches, to see how its
+    quality changes with time.
+
+    Counts of the scored rows are kept under ``target``, one folder a batch. A later run
+    with the same model and folder scores the new batches only."""
+    target = target or fresh_path(spark, "score-counts")
+    score_counts.add_batches(
+        accepted_samples(spark, root), lambda rows: scoring.score_binary(rows, weights, intercept, theta), target)
+    return score_counts.period_metrics(spark, target)
+
+
 def summarize_batches(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted mean and minimum of the per-batch metrics."""
     return ev.summarize_batches(evaluate_batches(spark, root))

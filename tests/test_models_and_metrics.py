@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lapse.functions import quantize
-from lapse.operators import clustering, evaluation, models, neighbors, scoring
+from lapse.operators import clustering, evaluation, models, neighbors, score_counts, scoring
+from lapse.plans import neighbors as neighbor_plans
 from lapse.plans import samples as sample_plans
 
 
@@ -178,17 +180,29 @@ def test_approximate_nearest_neighbor_bounds_and_exact_limit(spark):
     q = spark.createDataFrame(query_rows, schema)
     true = {name: {c: min(math.dist(v, t) for _, lab, t in train_rows if lab == c) for c in (0, 1)}
             for name, _, v in query_rows}
-    # One huge bucket per table: every training row is a candidate, so the search is exact.
-    wide = {r["account_id"]: r for r in neighbors.approximate_nearest_neighbor(
-        q, train, keys=["account_id"], bucket_length=1e9, block_rows=16).collect()}
-    # Narrow buckets: some queries fall back, none may report a distance below the true one.
-    narrow = {r["account_id"]: r for r in neighbors.approximate_nearest_neighbor(
-        q, train, keys=["account_id"], bucket_length=3.0, block_rows=16).collect()}
-    assert set(wide) == set(narrow) == set(true)
+    # With every cell searched the result is exact; with few, no distance may lie below the true one.
+    whole = {r["account_id"]: r for r in neighbors.approximate_nearest_neighbor(
+        q, train, keys=["account_id"], probes=1_000, block_rows=16).collect()}
+    some = {r["account_id"]: r for r in neighbors.approximate_nearest_neighbor(
+        q, train, keys=["account_id"], probes=1, block_rows=16).collect()}
+    assert set(whole) == set(some) == set(true)
     for name, d in true.items():
-        assert (wide[name]["d0"], wide[name]["d1"]) == pytest.approx((d[0], d[1]))
-        assert narrow[name]["d0"] >= d[0] - 1e-9 and narrow[name]["d1"] >= d[1] - 1e-9
-        assert narrow[name]["prediction"] in (0, 1)
+        assert (whole[name]["d0"], whole[name]["d1"]) == pytest.approx((d[0], d[1]))
+        assert some[name]["d0"] >= d[0] - 1e-9 and some[name]["d1"] >= d[1] - 1e-9
+        assert some[name]["prediction"] in (0, 1)
+
+
+def test_searches_compare_few_vectors_and_find_the_nearest(spark):
+    train, _ = neighbor_plans._train_and_queries(spark, data_dir("sf0.01"))
+    for series, probes in (("series", 4), ("features", 4)):
+        vectors = train.where("label in (0, 1)").select(series, "label").distinct().count()
+        exact = neighbors.nearest_distances(train, train, series=series)
+        some = neighbors.nearest_distances(train, train, series=series, probes=probes, exact=False)
+        both = exact.join(some.select("qvec", F.col("d2_0").alias("s0"), F.col("d2_1").alias("s1"), F.col("compared").alias("fewer")), "qvec")
+        got = both.agg(F.avg("compared").alias("exact"), F.avg("fewer").alias("some"), F.count("*").alias("n"),
+                       F.avg(((F.col("d2_0") == F.col("s0")).cast("int") + (F.col("d2_1") == F.col("s1")).cast("int")) / 2).alias("recall")).first()
+        print(series, vectors, got)
+        assert got["exact"] < 0.5 * vectors and got["some"] < got["exact"] and got["recall"] >= 0.9
 
 
 def test_grouped_auc_without_broadcast_matches_brute_force(spark, monkeypatch):
@@ -233,3 +247,35 @@ def test_tuned_job_reports_held_out_figures(spark, tmp_path):
     assert held_out[0]["rows"] == next(r["rows"] for r in got if r["split"] == "tuning")
     assert 0.5 < held_out[0]["accuracy"] <= 1 and held_out[0]["loglik"] < 0
     assert spark.read.parquet(f"{tmp_path}/tuned-summary").first()["batches"] == sum(r["split"] == "predict" for r in got)
+
+
+def test_periods_equal_metrics_of_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(score_counts, "SCORES_A_BUCKET", 7)
+    chance, scored = random.Random(3), []
+    rows = [(f"b{k % 5}", chance.randint(0, 30) / 30, chance.randint(0, 1) if k % 5 else 1) for k in range(400)]
+    table = spark.createDataFrame(rows, "batch string, p double, label int")
+
+    def score(some):
+        scored.append(some.select("batch").distinct().count())
+        return some.withColumn("prediction", (F.col("p") > 0.4).cast("int"))
+
+    score_counts.add_batches(table.where("batch < 'b3'"), score, f"{tmp_path}/counts")
+    score_counts.add_batches(table, score, f"{tmp_path}/counts")
+    assert scored == [3, 2]  # later batches are added without scoring the earlier ones
+    got = {(r["first_batch"], r["last_batch"]): tuple(r)[2:] for r in score_counts.period_metrics(spark, f"{tmp_path}/counts").collect()}
+    assert len(got) == 15
+    for (first, last), values in got.items():
+        part = [(p, y) for b, p, y in rows if first <= b <= last]
+        pos, neg = [p for p, y in part if y], [p for p, y in part if not y]
+        hits, right = sum(p > 0.4 for p in pos), sum((p > 0.4) == y for p, y in part)
+        area = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg)) if neg else None
+        want = (len(part), hits / len(pos), hits / sum(p > 0.4 for p, _ in part), right / len(part), area)
+        assert values == (pytest.approx(want) if neg else want)
+
+
+def test_single_batches_equal_their_own_report(spark):
+    root = data_dir("sf0.01")
+    want = {r["batch"]: tuple(r)[2:] for r in sample_plans.evaluate_batches(spark, root).collect()}
+    got = sample_plans.metrics_by_period(spark, root).where("first_batch = last_batch").collect()
+    assert {r["first_batch"] for r in got} == set(want)
+    assert all(tuple(r)[2:] == pytest.approx(want[r["first_batch"]]) for r in got)
