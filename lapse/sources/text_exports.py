@@ -52,7 +52,7 @@ def read_sample_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SAMPLE_LINES_SCHEMA).parquet(path)
 
 
-def ingest_day_lines(lines: DataFrame) -> DataFrame:
+def ingest_day_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Decode daily text lines into typed account-day rows.
 
     Ten fields are expected; an eleventh, empty field (a trailing separator)
@@ -60,7 +60,9 @@ def ingest_day_lines(lines: DataFrame) -> DataFrame:
     otherwise it must be an optionally signed integer. ``reject_reason`` is
     the first of ``short``, ``bad_number``, ``bad_date`` that applies; a
     rejected row keeps the fields it has and has null measures and tenure.
+    ``keep_line`` also returns the raw ``line``.
     """
+    extra = ["line"] if keep_line else []
     src = lines.filter(readable_file(F.col("file_name")))
     fields = F.split("line", SAMPLE_SEPARATOR, -1)
     n = F.size("_f")
@@ -74,10 +76,10 @@ def ingest_day_lines(lines: DataFrame) -> DataFrame:
     def measure(c: Column) -> Column:
         return F.when(c.isin(MISSING_MEASURE_TOKENS), F.lit(0).cast("bigint")).otherwise(c.try_cast("bigint"))
 
-    raw = src.select("dt", "file_name", fields.alias("_f"))
+    raw = src.select("dt", "file_name", *extra, fields.alias("_f"))
     attrs = F.when(n >= 5, decode_map(field(4)))
     typed = raw.select(
-        "dt", "file_name",
+        "dt", "file_name", *extra,
         *[field(i).alias(name) for i, name in enumerate(DAY_FIELDS[:4])],
         attrs.alias("attrs"),
         *[field(5 + i).alias(f"_{m}") for i, m in enumerate(DAY_MEASURES)],
@@ -100,7 +102,7 @@ def ingest_day_lines(lines: DataFrame) -> DataFrame:
         *[F.when(ok, measure(F.col(f"_{m}"))).alias(m) for m in DAY_MEASURES],
         "first_login_date",
         F.when(ok, tenure_days("dt", "first_login_date")).alias("tenure"),
-        "reject_reason",
+        "reject_reason", *extra,
     )
 
 

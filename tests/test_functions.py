@@ -14,6 +14,7 @@ from lapse.functions import (
     null_to_zero,
     parse_iso_date,
     quantize,
+    series_slice,
     tenure_days,
 )
 
@@ -70,3 +71,8 @@ def test_merge_maps_later_wins(spark):
                                "a map<string,string>, b map<string,string>")
     got = [r[0] for r in df.select(merge_maps("a", "b")).collect()]
     assert got == [{"x": "1", "y": "3", "z": None}, {"a": "1"}]
+
+
+def test_series_slice_starts_at_an_offset(spark):
+    row = spark.createDataFrame([([5, 6, 7, 8],)], "v array<bigint>").select(series_slice("v", 1, 2), series_slice("v", 3, 5)).first()
+    assert tuple(row) == ([6, 7], [8])
