@@ -20,6 +20,8 @@ from lapse.session import fresh_path, read_table
 
 SHARD_BYTES = 64 << 20
 HASH_BITS = 128
+BROADCAST_SHARDS = 500_000  # names of shards that are broadcast at most, some 50 MB
+MOST_TASKS = 100_000
 BITS_AHEAD = 6  # levels that a round looks beyond the depth of evenly filled shards
 
 
@@ -27,6 +29,10 @@ def _first(bits: Column | str, depth: int | Column) -> Column:
     return F.substring(bits, 1, depth)
 
 
+def _hash_bits(column: str) -> Column:
+    return F.lpad(F.bin(F.xxhash64(column)), HASH_BITS // 2, "0")
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
 
@@ -71,10 +77,7 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
     ).write.parquet(path)  # so that row numbers stay as they are
 
-    def hash_bits(column: str) -> Column:
-        return F.lpad(F.bin(F.xxhash64(column)), HASH_BITS // 2, "0")
-
-    rows = spark.read.parquet(path).withColumn("bits", F.concat(hash_bits("doc_id"), hash_bits("row"))).drop("row")
+    rows = spark.read.parquet(path).withColumn("bits", F.concat(_hash_bits("doc_id"), _hash_bits("row"))).drop("row")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     depth = min(HASH_BITS, math.ceil(math.log2(max(1, total / limit))) + BITS_AHEAD)
     placed = None
@@ -91,26 +94,50 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         depth = min(HASH_BITS, depth + BITS_AHEAD)
 
 
+def _by_bits(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    """Rows with the ``shard`` that the bits of their ``doc_id`` lead to, null where only a
+    row's own bits decide. The names of shards are broadcast, one join for each length."""
+    shard, looked_up = F.lit(None).cast("string"), []
+    for length in sorted(r[0] for r in shards.select(F.length("shard")).distinct().collect()):
+        if length <= HASH_BITS // 2:
+            own = f"_shard_of_{length}_bits"
+            looked_up.append(own)
+            names = shards.where(F.length("shard") == length).select(F.col("shard").alias(own))
+            rows = rows.join(F.broadcast(names), _first("_bits", length) == F.col(own), "left")
+            shard = F.coalesce(shard, F.col(own))
+    return rows.withColumn("shard", shard).drop("_bits", *looked_up)
+
+
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None:
     """Write ``docs`` as one Parquet file a shard, in folders ``shard=<bits>``
-    (``shard=all`` if one shard holds everything); see ``assign_shards``."""
+    (``shard=all`` if one shard holds everything); see ``assign_shards``.
+
+    A column of ``docs`` named ``shard`` is left out. Texts move once, to their shard: its
+    name follows from the hash of ``doc_id``. Only where more than ``BROADCAST_SHARDS`` names
+    exist do documents meet them in a join of their own."""
     spark = docs.sparkSession
     path = fresh_path(spark, "shard-places")
-    shard = F.when(F.col("shard") == "", "all").otherwise(F.col("shard")).alias("shard")
     key = F.xxhash64("doc_id").alias("_key")  # not null, whatever the id
-    assign_shards(docs, limit).select(key, F.col("n_bytes").alias("_bytes"), shard).write.parquet(path)
+    assign_shards(docs, limit).select(key, F.col("n_bytes").alias("_bytes"), "shard").write.parquet(path)
     places = spark.read.parquet(path)
-    by_key = places.groupBy("_key").agg(F.min("shard").alias("shard"), F.max("shard").alias("last"))
+    shards = places.select("shard").distinct()
+    count = shards.count()
     rows = docs.drop("shard").withColumn("_key", key)
-    placed = rows.join(by_key.where("shard = last").drop("last"), "_key").drop("_key")
-    parted = by_key.where("shard < last").select("_key")
+    own = F.length("shard") > HASH_BITS // 2  # copies of one id that parted
+    if count <= BROADCAST_SHARDS:
+        placed = _by_bits(rows.withColumn("_bits", _hash_bits("doc_id")), shards)
+    else:
+        placed = rows.join(places.where(~own).groupBy("_key").agg(F.min("shard").alias("shard")), "_key", "left")
+    parted = places.where(own)
     if not parted.isEmpty():  # the n-th row of an id and a size takes the n-th place of that size
         keys = ["_key", "_bytes"]
-        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-        repeated = rows.join(parted, "_key", "left_semi").withColumn("_bytes", _text_bytes()).withColumn("_nth", nth)
-        slots = places.join(parted, "_key", "left_semi").withColumn("_nth", nth)
-        placed = placed.unionByName(repeated.join(slots, [*keys, "_nth"]).drop(*keys, "_nth"))
-    placed.repartition("shard").write.partitionBy("shard").parquet(folder)
+        by_content = Window.partitionBy(*keys).orderBy(F.xxhash64(F.to_json(F.struct(*docs.drop("shard").columns))))
+        repeated = placed.where("shard is null").drop("shard").withColumn("_bytes", _text_bytes()).withColumn(
+            "_nth", F.row_number().over(by_content))
+        slots = parted.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy("shard")))
+        placed = placed.where("shard is not null").unionByName(repeated.join(slots, [*keys, "_nth"]).drop("_bytes", "_nth"))
+    named = placed.drop("_key").withColumn("shard", F.when(F.col("shard") == "", "all").otherwise(F.col("shard")))
+    named.repartition(max(1, min(count, MOST_TASKS)), "shard").write.partitionBy("shard").parquet(folder)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -126,4 +153,4 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     shard = F.when(F.col("shard") == "all", "").otherwise(F.col("shard")).alias("shard")
     written = spark.read.schema(schema).parquet(folder).select("doc_id", _text_bytes().alias("n_bytes"), shard)
     sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
-    return written.join(F.broadcast(sizes), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
+    return written.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")

@@ -145,7 +145,9 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
     assert sorted(map(tuple, back.select(docs.columns).collect())) == sorted(map(tuple, docs.collect()))
 
 
-def test_written_shards_hold_repeated_rows_once(spark, tmp_path):
+@pytest.mark.parametrize("names", [500_000, 0])
+def test_written_shards_hold_repeated_rows_once(spark, tmp_path, monkeypatch, names):
+    monkeypatch.setattr(sharding, "BROADCAST_SHARDS", names)
     docs = spark.range(60).selectExpr("if(id < 40, 1L, if(id < 50, null, id)) as doc_id", "repeat('x', 100 + cast(id % 2 as int)) as text", "id as row")
     sharding.write_shards(docs, f"{tmp_path}/shards", 1_000)
     back = spark.read.schema(docs.withColumn("shard", F.lit("")).schema).parquet(f"{tmp_path}/shards")
