@@ -16,6 +16,7 @@ import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,65 +36,77 @@ ITEMS_A_TASK = 50_000
 FAN_IN = 8
 PIECES_A_BATCH = 2_048  # so that the ids of a very long text leave Python bit by bit
 
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 150_000
 _MARK = "|"
+_WORD_END = "</w>"
 # A word that ends before punctuation, or everything up to the next space. The capital
 # dotted I is left out, as its small form ends in a mark that joins punctuation.
 _STRETCHES = re.compile(r"[^\W\d_İ]++(?=[ \t\n\r\f\v.,;:!?%$&*#|)]|$)|[^ \t\n\r\f\v]+")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, ordinary characters to tokenizers
 
 
 class WordTokenizer(dict):
     """Ids of a tokenizer that treats words and the punctuation after them one by one.
 
-    Maps each distinct word met to its ids as bytes (unsigned, little-endian, 32
-    bits), so that it is tokenised once.
+    Maps each distinct word met, with and without its punctuation, to its ids as bytes
+    (unsigned, little-endian, 32 bits), so that it is tokenised once. Words not met for
+    long are forgotten.
     """
 
     def __init__(self, file: str):
         super().__init__()
         self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_file(file)
-        self._new: list[str] = []
-        self._mark_id = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        self._mark_id = self._ids(_MARK)
         probe = "It's 12 o'clock,\tsaid A-b.\n¿Qué?  Σας ΣΑΣ end.Of it...'s"
-        if len(self._mark_id) != 1 or self.encode(probe) != self._alone(probe):
+        if len(self._mark_id) != 1 or self.encode([probe]) != [self._ids(probe).tobytes()]:
             raise ValueError("this tokenizer joins words with others or with punctuation")
 
-    def _alone(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def __missing__(self, word: str) -> bytes | None:
-        known = self._older.get(word)
-        if known is None:
-            self._new.append(word)
-        else:
-            self[word] = known
-        return known
-
-    def _learn(self) -> None:
-        """Tokenise the new words in one go, with a mark between them."""
-        if len(self) > _WORDS_KEPT:  # words not met since the last change go
-            self._older = dict(self)
-            self.clear()
-        plain = [w for w in self._new if _MARK not in w]
-        self.update((w, self._alone(w)) for w in self._new if _MARK in w)
-        ids = self._tokenizer.encode_batch_fast([f" {_MARK} ".join(plain)], add_special_tokens=False)[0].ids
-        ids = np.array(ids, dtype="<u4")
-        cuts = np.flatnonzero(ids == self._mark_id[0])
+    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = ids.tobytes()
-        self.update(zip(plain, (raw[4 * a : 4 * b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]))))
-
-    def encode(self, text: str) -> bytes:
-        found = list(map(self.__getitem__, _STRETCHES.findall(text)))
-        if self._new:
-            new = self._new
-            self._learn()
-            at = -1
-            for word in new:  # in the order of the gaps
-                at = found.index(None, at + 1)
-                found[at] = self[word]
-            self._new = []
-        return b"".join(found)
+        self.update(zip(words, (raw[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist()))))
+
+    def _tokenise(self, words: set[str]) -> None:
+        """Tokenise new words in one go: those of letters alone end where a token ends a
+        word, the others are told apart by a mark between them."""
+        letters = [w for w in words if w.isalpha()]
+        if letters:
+            ids = self._ids(" ".join(letters))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(letters):
+                self._keep(letters, ids, np.append(0, ends[:-1]), ends)
+        others = [w for w in words if w not in self]
+        self.update((w, self._ids(w).tobytes()) for w in others if _MARK in w)
+        others = [w for w in others if _MARK not in w]
+        if others:
+            ids = self._ids(f" {_MARK} ".join(others))
+            marks = np.flatnonzero(ids == self._mark_id[0])
+            self._keep(others, ids, np.append(0, marks + 1), np.append(marks, len(ids)))
+
+    def _learn(self, words: set[str]) -> None:
+        """Add words that are not known, or were not met lately."""
+        self.update((w, self._older[w]) for w in words & self._older.keys())
+        new = words - self._older.keys()
+        letters = {w for w in new if w.isalpha()}
+        parts = {w: _STRETCHES.findall(w) for w in new - letters}
+        self._tokenise(letters.union(*parts.values()) - self.keys())
+        self.update((w, b"".join(map(self.__getitem__, found))) for w, found in parts.items() if len(found) > 1)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [_STRETCHES.findall(t) if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
+        wanted = set(chain.from_iterable(words))
+        if not wanted <= self.keys():
+            if len(self) > _WORDS_KEPT:
+                self._older = dict(self)
+                self.clear()
+            self._learn(wanted - self.keys())
+        return [b"".join(map(self.__getitem__, found)) for found in words]
 
 
 @lru_cache(maxsize=2)
@@ -145,8 +158,8 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str | None, length: int) -> Dat
         for batch in batches:
             rows, pieces, done = [], [], 0
             for part in chunks(batch["text"]):
-                for doc, text in zip(batch["doc_id"].slice(done, len(part)).to_pylist(), part.to_pylist()):
-                    ids = tokens.encode(text) + end
+                for doc, ids in zip(batch["doc_id"].slice(done, len(part)).to_pylist(), tokens.encode(part.to_pylist())):
+                    ids += end
                     cuts = range(0, len(ids), width)
                     rows += [(doc, k, at // 4, min(width, len(ids) - at) // 4) for k, at in enumerate(cuts)]
                     pieces += [ids[at : at + width] for at in cuts]

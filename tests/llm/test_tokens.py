@@ -75,6 +75,18 @@ def test_best_fit_fills_fullest_sequence_first():
     assert place.tolist() == [0, 0, 6, 5, 8]
 
 
+def test_words_tokenised_once_give_the_librarys_ids(monkeypatch):
+    monkeypatch.setattr(packing, "_WORDS_KEPT", 50)  # so that words are forgotten and met again
+    file = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    library, words = Tokenizer.from_file(file), packing.WordTokenizer(file)
+    codes = [c for c in range(0x3100) if not 0xD800 <= c < 0xE000]
+    texts = [t or "" for t in ODD_TEXTS] + [f"a{chr(c)}b, C{chr(c)} it's|{c}" for c in codes]
+    for at in range(0, len(texts), 100):
+        some = texts[at : at + 100]
+        want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in some]
+        assert words.encode(some) == want
+
+
 def assert_packed(rows, texts, length):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     want = []
