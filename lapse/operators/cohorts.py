@@ -102,7 +102,7 @@ def first_login_tenure(days: DataFrame) -> DataFrame:
 
 def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int = 60,
                   start: str | None = None, end: str | None = None,
-                  keys: Sequence[str] | None = None) -> DataFrame:
+                  keys: Sequence[str] | None = None, attributes: Sequence[str] = ()) -> DataFrame:
     """Accepted snapshot rows of one application, one per ``(account_id, dt)``.
 
     The latest delivery wins; rows with equal load times are told apart by a hash
@@ -110,7 +110,7 @@ def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int
     shuffled for it. With ``keys``
     only those counters are decoded and kept in ``metrics_int`` (an absent
     one as null, which readers treat like absent), and only they travel
-    through the shuffle.
+    through the shuffle. Each of ``attributes`` becomes a text column.
     """
     if start is not None:
         snapshots = snapshots.filter(F.col("dt") >= F.lit(start).cast("date"))
@@ -121,12 +121,9 @@ def snapshot_rows(snapshots: DataFrame, app_id: str = DEFAULT_APP, min_keys: int
         min_keys, keys,
     ).filter(F.col("reject_reason").isNull())
     order = F.struct("loaded_at", content_hash("metrics", "attrs").alias("content"))
-    kept = F.struct("metrics_int", "first_login_date", "tenure")
-    return (
-        decoded.groupBy("account_id", "dt")
-        .agg(F.max_by(kept, order).alias("r"))
-        .select("account_id", "dt", "r.metrics_int", "r.first_login_date", "r.tenure")
-    )
+    texts = [F.try_element_at("attrs", F.lit(name)).alias(name) for name in attributes]
+    kept = F.struct("metrics_int", "first_login_date", "tenure", *texts)
+    return decoded.groupBy("account_id", "dt").agg(F.max_by(kept, order).alias("r")).select("account_id", "dt", "r.*")
 
 
 def content_hash(*maps: str) -> Column:

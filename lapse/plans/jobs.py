@@ -110,7 +110,7 @@ def _check(spark: SparkSession, root: str, train: Range, evals: Range, horizon:
                         ", ".join(f"{r['dt']} ({r['role']})" for r in absent))
 
 
-def _in_ranges(samples: DataFrame, train: Range, evals: Range) -> DataFrame:
+def in_ranges(samples: DataFrame, train: Range, evals: Range) -> DataFrame:
     """Samples of either range, with the ``range`` they belong to."""
     ranges = [F.when(F.col("dt").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")), name)
               for name, (lo, hi) in (("train", train), ("eval", evals))]
@@ -127,7 +127,7 @@ def retention_job(spark: SparkSession, root: str, horizon: int = 14, theta: floa
     ``<model_path>-ranges``."""
     _check(spark, root, train_range, eval_range, horizon, on_missing)
     start, end = min(train_range[0], eval_range[0]), max(train_range[1], eval_range[1])
-    samples = stored(_in_ranges(retention_samples(spark, root, start, end, horizon), train_range, eval_range), "retention-samples")
+    samples = stored(in_ranges(retention_samples(spark, root, start, end, horizon), train_range, eval_range), "retention-samples")
     model = models.fit_binary(samples.where("range = 'train'"), reg=1e-4, max_iter=50)
     path = models.save_model(model, model_path or fresh_path(spark, "retention-model"))
     scored = scoring.score_binary(samples, *models.binary_weights(model), theta)
@@ -213,7 +213,7 @@ def three_state_job(spark: SparkSession, root: str, horizon: int = 30, theta: fl
     report per-day confusion matrices for both ranges."""
     _check(spark, root, train_range, eval_range, horizon, on_missing)
     start, end = min(train_range[0], eval_range[0]), max(train_range[1], eval_range[1])
-    samples = stored(_in_ranges(three_state_samples(spark, root, start, end, horizon), train_range, eval_range), "three-state-samples")
+    samples = stored(in_ranges(three_state_samples(spark, root, start, end, horizon), train_range, eval_range), "three-state-samples")
     model = models.fit_multinomial(samples.where("range = 'train'"), reg=1e-4, class_one_weight=may_lost_repeat_cnt)
     models.save_model(model, model_path or fresh_path(spark, "three-state-model"))
     scored = scoring.score_three_state(samples, *models.pivot_on_class_zero(model), theta)
