@@ -34,9 +34,10 @@ END_ID = 1
 DONE_FROM = 0.995  # of a sequence's length
 ITEMS_A_TASK = 50_000
 FAN_IN = 8
+CHUNK_BYTES = 1 << 19  # of text whose words are looked up together
 PIECES_A_BATCH = 2_048  # so that the ids of a very long text leave Python bit by bit
 
-_WORDS_KEPT = 150_000
+_WORDS_KEPT = 100_000
 _MARK = "|"
 _WORD_END = "</w>"
 # A word that ends before punctuation, or everything up to the next space. The capital
@@ -98,6 +99,11 @@ class WordTokenizer(dict):
         self._tokenise(letters.union(*parts.values()) - self.keys())
         self.update((w, b"".join(map(self.__getitem__, found))) for w, found in parts.items() if len(found) > 1)
 
+    def forget(self) -> None:
+        """Drop all words, so that an idle Python process holds none."""
+        self.clear()
+        self._older.clear()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [_STRETCHES.findall(t) if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
         wanted = set(chain.from_iterable(words))
@@ -157,7 +163,7 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str | None, length: int) -> Dat
         task, bins = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows, pieces, done = [], [], 0
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], CHUNK_BYTES):
                 for doc, ids in zip(batch["doc_id"].slice(done, len(part)).to_pylist(), tokens.encode(part.to_pylist())):
                     ids += end
                     cuts = range(0, len(ids), width)
@@ -175,6 +181,7 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str | None, length: int) -> Dat
                 some = slice(at, at + PIECES_A_BATCH)
                 yield pa.record_batch([*(pa.array(c[some], pa.int64()) for c in columns), pa.array(pieces[some], pa.binary())],
                                       names=[*_PLACES, "ids"])
+        tokens.forget()
 
     schema = ", ".join([*(f"{c} bigint" for c in _PLACES), "ids binary"])
     return in_small_batches(docs).select("doc_id", "text").mapInArrow(pack, schema)

@@ -31,7 +31,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next batch."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, 1 << 20), base, dtype=np.uint64)
+        table = np.full(max(n, 1 << 18), base, dtype=np.uint64)
         table[0] = 1
         table = _powers[base] = np.multiply.accumulate(table)
     return table[:n]
@@ -44,7 +44,7 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def chunks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+def chunks(texts: pa.Array, max_bytes: int = 1 << 18) -> Iterator[pa.Array]:
     """Slices of a string column of about ``max_bytes`` each (one text at least),
     nulls read as empty, so that work arrays stay small whatever the batch size."""
     texts = texts.fill_null("")
