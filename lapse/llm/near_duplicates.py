@@ -12,8 +12,9 @@ share correspondingly more opening shingles before it is verified.
 2. Documents with equal sets become one.
 3. Documents that share too few opening shingles with all others together drop out,
    as most of those do that merely quote a common passage.
-4. Documents that share a shingle of their openings meet in a group, named for the
-   smallest document with that shingle. Copies of one text share nearly all their
+4. The others meet in groups, named for the smallest of them with a shared shingle. To
+   meet, the shortest openings will do, those that hold one shared shingle: the longer
+   ones only add more frequent shingles. Copies of one text share nearly all their
    shingles and so meet in few groups; large groups are dealt out in blocks.
 5. A group counts shared opening shingles, verifies the pairs with enough of them
    on their whole sets, and returns links that connect what is connected, not all.
@@ -29,7 +30,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
-from pyspark.sql.window import Window
 
 from lapse.llm import bloom
 from lapse.llm.components import connected_components
@@ -112,17 +112,18 @@ def _ordered(texts: pa.Array, rule: Similarity, frequency: np.ndarray) -> tuple[
 
 _OPENING = StructType([
     StructField("n_shingles", LongType()), StructField("set_id", LongType()), StructField("least", LongType()),
-    StructField("opening", ArrayType(IntegerType()))])
+    StructField("lead", IntegerType()), StructField("opening", ArrayType(IntegerType()))])
 
 
 def _openings(text: Column | str, rule: Similarity, frequency) -> Column:
-    """Size and hash of each text's set, its opening, and how many of the opening's
-    shingles any set that it links to shares at least. Half of each hash will do
-    here, as pairs are verified later."""
+    """Size and hash of each text's set, its opening, how many of the opening's shingles
+    any set that it links to shares at least (``least``), and among how many of the first
+    ones such a set shares one (``lead``). Half of each hash will do here, as pairs are
+    verified later."""
 
     @F.arrow_udf(_OPENING)
     def openings(texts: pa.Array) -> pa.Array:
-        sizes, sets, needs, opened = [], [], [], []
+        sizes, sets, needs, leads, opened = [], [], [], [], []
         for part in chunks(texts):
             shingles, owners = _ordered(part, rule, frequency.value)
             size = np.bincount(owners, minlength=len(part))
@@ -135,10 +136,11 @@ def _openings(text: Column | str, rule: Similarity, frequency) -> Column:
             sets.append(mix(running[starts[1:]] - running[starts[:-1]] + size.astype(np.uint64)).view(np.int64))
             sizes.append(size)
             needs.append(rule.required(rule.least_shared(size)))
+            leads.append(size - rule.least_shared(size) + 1)
         none = np.zeros(0, np.int64)
         return pa.StructArray.from_arrays([
             pa.array(np.concatenate([*sizes, none])), pa.array(np.concatenate([*sets, none])),
-            pa.array(np.concatenate([*needs, none])), pa.array(opened, pa.list_(pa.int32()))], _OPENING.names)
+            pa.array(np.concatenate([*needs, none])), pa.array(np.concatenate([*leads, none]), pa.int32()), pa.array(opened, pa.list_(pa.int32()))], _OPENING.names)
 
     return openings(text)
 
@@ -222,6 +224,16 @@ def link_block(rows: pa.Table, rule: Similarity) -> list[tuple[int, int]]:
     return [(node, find(node)) for node in root if find(node) != node]
 
 
+def _postings(opened: DataFrame, shingles: Column) -> DataFrame:
+    return opened.select("doc_id", F.explode(shingles).alias("shingle")).repartition("shingle")
+
+
+def _shared_shingles(postings: DataFrame) -> DataFrame:
+    """Shingles of several documents, with the smallest of these as ``group``."""
+    found = postings.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last"))
+    return found.where("group < last").select("shingle", "group")
+
+
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Group of every document whose set links it, directly or over others.
 
@@ -243,20 +255,18 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     opened.select("doc_id", "set_id", "n_shingles").join(classes, ["set_id", "n_shingles"], "left").write.parquet(path)
     classed = spark.read.parquet(path)
 
-    firsts = classed.where("doc_id = first").select("doc_id").distinct()
-    postings = (
-        opened.join(firsts, "doc_id", "left_semi")
-        .select("doc_id", F.explode("opening").alias("shingle"))
-        .repartition("shingle")
-    )
-    groups = postings.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last")).where("group < last")
-    shared = postings.join(groups, "shingle").groupBy("doc_id", "group").agg(F.count("*").alias("n"))
-    path = fresh_path(spark, "group-members")
+    distinct = opened.join(classed.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
+    postings = _postings(distinct, F.col("opening"))
+    path = fresh_path(spark, "candidates")
     (
-        shared.withColumn("n", F.sum("n").over(Window.partitionBy("doc_id")))
-        .join(opened.groupBy("doc_id").agg(F.min("least").alias("least")), "doc_id")
-        .where("n >= least").select("group", "doc_id").write.parquet(path)
+        postings.join(_shared_shingles(postings), "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n"))
+        .join(distinct.groupBy("doc_id").agg(F.min("least").alias("least")), "doc_id")
+        .where("n >= least").select("doc_id").write.parquet(path)
     )
+    candidates = distinct.join(spark.read.parquet(path), "doc_id", "left_semi")
+    postings = _postings(candidates, F.slice("opening", F.lit(1), F.col("lead")))
+    path = fresh_path(spark, "group-members")
+    postings.join(_shared_shingles(postings), "shingle").select("group", "doc_id").distinct().write.parquet(path)
     members = spark.read.parquet(path)
 
     member_ids = members.select(F.xxhash64("doc_id").alias("id_hash")).distinct()
