@@ -12,8 +12,8 @@ login series collapse by orders of magnitude.
   ``QB`` blocks of its column, and every ``(query block, training block)``
   cell is co-grouped into one task that reduces its pairs in NumPy to one
   partial row per query (a sum, a count). Block counts follow the
-  data size, so a cell never holds more than ``block_rows`` vectors a side;
-  no task sees a whole class and no pair is ever emitted as a row.
+  data size, so a cell never holds more than some ``GROWN`` times ``block_rows`` vectors a
+  side; no task sees a whole class and no pair is ever emitted as a row.
 """
 
 from __future__ import annotations
@@ -32,12 +32,19 @@ from lapse.operators.pivots import matrix as _matrix
 from lapse.operators.pivots import squared_distances as _squared_distances
 
 
+MANY_BLOCKS = 16  # blocks a side that keep a cluster busy
+GROWN = 16
+
+
 def _blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
+    """Blocks for ``n`` vectors. Every vector is sent to all blocks of the other side, so
+    beyond ``MANY_BLOCKS`` the blocks grow first, up to ``GROWN`` times."""
+    return max(1, min(math.ceil(n / block_rows), MANY_BLOCKS), math.ceil(n / (GROWN * block_rows)))
 
 
-def _grid(queries: DataFrame, train: DataFrame, qvec: str, tvec: str, block_rows: int):
-    """Spread distinct queries and training rows over the block grid.
+def _grid(queries: DataFrame, train: DataFrame, qvec: str, tvec: str, block_rows: int, half: bool = False):
+    """Spread distinct queries and training rows over the block grid, or with ``half``
+    over its cells on and above the diagonal.
 
     A cell is light in bytes but heavy in arithmetic, so both sides are
     partitioned by cell with an explicit count: adaptive execution would
@@ -51,6 +58,8 @@ def _grid(queries: DataFrame, train: DataFrame, qvec: str, tvec: str, block_rows
                        F.explode(F.sequence(F.lit(0), F.lit(tb - 1))).alias("_tb"))
     t = train.select("*", F.pmod(F.xxhash64(tvec), F.lit(tb)).cast("int").alias("_tb"),
                      F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"))
+    if half:
+        q, t = q.where("_qb <= _tb"), t.where("_qb <= _tb")
     q, t = q.repartition(n, "_qb", "_tb"), t.repartition(n, "_qb", "_tb")
     return q.groupBy("_qb", "_tb").cogroup(t.groupBy("_qb", "_tb"))
 
@@ -141,8 +150,9 @@ def mean_distances(queries: DataFrame, train: DataFrame, classes: Sequence[int]
             w = sel["tn"].to_numpy(dtype=np.float64)
             total = np.zeros(len(qm))
             for lo in range(0, len(tm), CHUNK_ROWS):
-                d = np.sqrt(_squared_distances(qm, tm[lo:lo + CHUNK_ROWS]))
-                total += d @ w[lo:lo + CHUNK_ROWS]
+                for first in range(0, len(qm), BLOCK_ROWS):
+                    d = _squared_distances(qm[first:first + BLOCK_ROWS], tm[lo:lo + CHUNK_ROWS])
+                    total[first:first + BLOCK_ROWS] += np.sqrt(d, out=d) @ w[lo:lo + CHUNK_ROWS]
             res[f"s_{c}"] = total
             res[f"n_{c}"] = [int(w.sum())] * len(qm)
         return pd.DataFrame(res)

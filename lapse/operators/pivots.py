@@ -29,8 +29,9 @@ from lapse.session import stored
 MAX_PIVOTS = 1024
 BLOCK_ROWS = 4096
 # Training rows compared with a block's queries at a time; with BLOCK_ROWS
-# queries this bounds a task's distance matrix to 32 MiB of doubles.
-CHUNK_ROWS = 1024
+# queries this bounds a task's distance matrix to 4 MiB of doubles.
+CHUNK_ROWS = 128
+EXACT_SQUARES = 2.0**51  # sums of squares up to which products of whole numbers lose no digit
 PAIRS_A_PARTITION = 20_000_000  # distances that a task of a search takes
 # Partitions per block (hash spreading), and the count beyond which blocks share tasks evenly.
 BLOCK_SPREAD = 4
@@ -46,9 +47,16 @@ def matrix(values: pd.Series) -> np.ndarray:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances between the rows of two matrices,
-    summed one coordinate at a time: the working set is one
-    ``len(left) x len(right)`` matrix whatever the vector length."""
+    """Squared Euclidean distances between the rows of two matrices.
+
+    Whole numbers take one matrix product, ``|a|^2 - 2ab + |b|^2``, which is exact for
+    them. That form would cost other values digits, so these are summed one coordinate
+    at a time."""
+    if not len(left) or not len(right):
+        return np.zeros((len(left), len(right)))
+    left_squares, right_squares = (left * left).sum(axis=1), (right * right).sum(axis=1)
+    if left_squares.max() + right_squares.max() <= EXACT_SQUARES and (left == np.rint(left)).all() and (right == np.rint(right)).all():
+        return np.column_stack([left, left_squares, np.ones(len(left))]) @ np.vstack([-2 * right.T, np.ones(len(right)), right_squares])
     out = np.zeros((len(left), len(right)))
     for k in range(left.shape[1]):
         diff = left[:, k, None] - right[None, :, k]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lapse.functions import quantize
-from lapse.operators import clustering, evaluation, models, neighbors, score_counts, scoring
+from lapse.operators import clustering, evaluation, models, neighbors, pivots, score_counts, scoring
 from lapse.plans import neighbors as neighbor_plans
 from lapse.plans import samples as sample_plans
 
@@ -279,3 +281,24 @@ def test_single_batches_equal_their_own_report(spark):
     got = sample_plans.metrics_by_period(spark, root).where("first_batch = last_batch").collect()
     assert {r["first_batch"] for r in got} == set(want)
     assert all(tuple(r)[2:] == pytest.approx(want[r["first_batch"]]) for r in got)
+
+
+def test_squared_distances_are_exact_and_take_no_more_memory_than_their_result():
+    rng = np.random.default_rng(5)
+    whole = rng.integers(0, 100_000, (600, 29)).astype(np.float64)
+    tracemalloc.start()
+    got = pivots.squared_distances(whole, whole[:500])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * got.nbytes
+    assert got[7, 9] == sum((int(a) - int(b)) ** 2 for a, b in zip(whole[7], whole[9]))
+    assert (np.diag(got) == 0).all()
+    near = np.array([[1e8 + 0.25], [1e8 + 0.5]])  # a product would lose what tells these apart
+    assert pivots.squared_distances(near, near).tolist() == [[0, 0.0625], [0.0625, 0]]
+    huge = np.array([[2.0**40], [2.0**40 + 1]])
+    assert pivots.squared_distances(huge, huge).tolist() == [[0, 1], [1, 0]]
+
+
+def test_blocks_grow_before_they_become_many():
+    assert [neighbors._blocks(n, 4096) for n in (0, 4096, 4097, 60_000, 1_000_000)] == [1, 1, 2, 15, 16]
+    assert neighbors._blocks(3_000_000, 4096) == 46
