@@ -217,40 +217,42 @@ def class_separation(train: DataFrame, series: str = "series", label: str = "lab
         F.col("tvec").cast("array<double>").alias("tvec"), "tlabel", "tn")
     q = t.select(F.col("tvec").alias("qvec"), F.col("tlabel").alias("qlabel"), F.col("tn").alias("qn"))
 
+    def compare(left: np.ndarray, left_n: np.ndarray, right: np.ndarray, right_n: np.ndarray) -> tuple[float, float, float]:
+        """Sum, least and greatest ``q`` over all pairs."""
+        # Two zero vectors divide 0 by the least number there is; it changes no other sum.
+        left_squares = np.maximum((left ** 2).sum(axis=1), np.finfo(np.float64).tiny)[:, None]
+        right_squares = (right ** 2).sum(axis=1)[None, :]
+        total, least, greatest = 0.0, np.inf, -np.inf
+        for first in range(0, len(left), BLOCK_ROWS):
+            some = slice(first, first + BLOCK_ROWS)
+            for lo in range(0, len(right), CHUNK_ROWS):
+                chunk = slice(lo, lo + CHUNK_ROWS)
+                q = _squared_distances(left[some], right[chunk])
+                np.sqrt(q, out=q)
+                q /= left_squares[some] + right_squares[:, chunk]
+                total += float(left_n[some] @ (q @ right_n[chunk]))
+                least, greatest = min(least, float(q.min())), max(greatest, float(q.max()))
+        return total, least, greatest
+
+    def by_class(rows: pd.DataFrame, vector: str, label: str, n: str) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        return {int(c): (_matrix(some[vector]), some[n].to_numpy(dtype=np.int64)) for c, some in rows.groupby(label)}
+
     def cell(qpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
-        out = {"a": [], "b": [], "pairs": [], "s": [], "lo": [], "hi": []}
-        if qpdf.empty or tpdf.empty:
-            return pd.DataFrame(out)
-        for ca in sorted(qpdf["qlabel"].unique()):
-            qa = qpdf[qpdf["qlabel"] == ca]
-            am = _matrix(qa["qvec"])
-            an = qa["qn"].to_numpy(dtype=np.float64)
-            for cb in sorted(tpdf["tlabel"].unique()):
-                if cb < ca:
-                    continue
-                tb = tpdf[tpdf["tlabel"] == cb]
-                bm_all = _matrix(tb["tvec"])
-                bn_all = tb["tn"].to_numpy(dtype=np.float64)
-                a_sq = (am ** 2).sum(axis=1)[:, None]
-                pairs, total, lo_q, hi_q = 0, 0.0, np.inf, -np.inf
-                for lo in range(0, len(bm_all), CHUNK_ROWS):
-                    bm, bn = bm_all[lo:lo + CHUNK_ROWS], bn_all[lo:lo + CHUNK_ROWS]
-                    d = np.sqrt(_squared_distances(am, bm))
-                    den = a_sq + (bm ** 2).sum(axis=1)[None, :]
-                    qv = np.divide(d, den, out=np.zeros_like(d), where=den != 0)
-                    w = an[:, None] * bn[None, :]
-                    pairs += int(w.sum())
-                    total += float((qv * w).sum())
-                    lo_q, hi_q = min(lo_q, float(qv.min())), max(hi_q, float(qv.max()))
-                out["a"].append(int(ca))
-                out["b"].append(int(cb))
-                out["pairs"].append(pairs)
-                out["s"].append(total)
-                out["lo"].append(lo_q)
-                out["hi"].append(hi_q)
-        return pd.DataFrame(out)
-
-    parts = _grid(q, t, "qvec", "tvec", block_rows).applyInPandas(
+        out = []
+        if len(qpdf) and len(tpdf):
+            diagonal = qpdf["_qb"].iloc[0] == qpdf["_tb"].iloc[0]
+            right = by_class(tpdf, "tvec", "tlabel", "tn")
+            for ca, (am, an) in by_class(qpdf, "qvec", "qlabel", "qn").items():
+                for cb, (bm, bn) in right.items():
+                    if diagonal and cb < ca:
+                        continue
+                    # Off the diagonal, a cell also stands for its mirror image.
+                    times = 2 if ca == cb and not diagonal else 1
+                    total, least, greatest = compare(am, an.astype(np.float64), bm, bn.astype(np.float64))
+                    out.append((min(ca, cb), max(ca, cb), times * int(an.sum()) * int(bn.sum()), times * total, least, greatest))
+        return pd.DataFrame(out, columns=["a", "b", "pairs", "s", "lo", "hi"])
+
+    parts = _grid(q, t, "qvec", "tvec", block_rows, half=True).applyInPandas(
         cell, "a int, b int, pairs bigint, s double, lo double, hi double")
     return parts.groupBy(F.col("a").alias("class_a"), F.col("b").alias("class_b")).agg(
         F.sum("pairs").alias("pairs"), F.min("lo").alias("min_q"),

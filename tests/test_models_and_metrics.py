@@ -302,3 +302,10 @@ def test_squared_distances_are_exact_and_take_no_more_memory_than_their_result()
 def test_blocks_grow_before_they_become_many():
     assert [neighbors._blocks(n, 4096) for n in (0, 4096, 4097, 60_000, 1_000_000)] == [1, 1, 2, 15, 16]
     assert neighbors._blocks(3_000_000, 4096) == 46
+
+
+def test_class_separation_compares_each_pair_of_blocks_once(spark):
+    rows = spark.createDataFrame([([float(k), 0.0],) for k in range(40)], "v array<double>")
+    cells = neighbors._grid(rows, rows.select(F.col("v").alias("w")), "v", "w", 5, half=True).applyInPandas(
+        lambda left, right: left[["_qb", "_tb"]].drop_duplicates(), "_qb int, _tb int").distinct().collect()
+    assert cells and all(c["_qb"] <= c["_tb"] for c in cells)
