@@ -9,7 +9,7 @@ import re
 
 from conftest import data_dir
 from lapse.operators import neighbors
-from lapse.plans import daily, snapshots
+from lapse.plans import daily, jobs, snapshots
 from lapse.sources.text_files import scan_partitions
 
 
@@ -77,3 +77,14 @@ def test_map_entries_stay_out_of_the_snapshot_shuffle(spark):
     plan = _plan(snapshots.snapshot_features(spark, data_dir("sf0.001")))
     assert set(re.findall(r"content, (\w+)\(", plan)) == {"xxhash64"}
     assert plan.count("map_entries(") == plan.count("sort_array(map_entries(") == 2 * len(re.findall(r"xxhash64\(sort_array", plan))
+
+
+def test_snapshot_maps_are_neither_sorted_nor_shuffled(spark):
+    for samples in (jobs.retention_samples, jobs.three_state_samples):
+        steps = [line for line in _plan(samples(spark, data_dir("sf0.001"))).splitlines() if "Aggregate(" in line]
+        assert steps and not any("map_entries" in line for line in steps)
+
+
+def test_retention_features_come_from_the_pass_that_selects_the_rows(spark):
+    plan = _plan(jobs.retention_samples(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 2  # the samples and their outcomes
