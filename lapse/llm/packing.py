@@ -12,20 +12,20 @@ the places are known.
 from __future__ import annotations
 
 import os
-import re
+import string
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from lapse.llm.text_arrays import chunks, in_small_batches
+from lapse.llm.text_arrays import chunks, in_small_batches, joined_bytes
 from lapse.session import fresh_path, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -34,85 +34,122 @@ END_ID = 1
 DONE_FROM = 0.995  # of a sequence's length
 ITEMS_A_TASK = 50_000
 FAN_IN = 8
-CHUNK_BYTES = 1 << 19  # of text whose words are looked up together
+CHUNK_BYTES = 1 << 20  # of text whose words are looked up together
 PIECES_A_BATCH = 2_048  # so that the ids of a very long text leave Python bit by bit
 
-_WORDS_KEPT = 100_000
+_WORDS_KEPT = 200_000
 _MARK = "|"
 _WORD_END = "</w>"
-# A word that ends before punctuation, or everything up to the next space. The capital
-# dotted I is left out, as its small form ends in a mark that joins punctuation.
-_STRETCHES = re.compile(r"[^\W\d_İ]++(?=[ \t\n\r\f\v.,;:!?%$&*#|)]|$)|[^ \t\n\r\f\v]+")
-_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, ordinary characters to tokenizers
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"  # one code point each in either case, whatever is done to their accents
+_WORD = f"^[{_LETTERS}]+$"
 
 
-class WordTokenizer(dict):
+def _bytes_in(characters: str) -> np.ndarray:
+    table = np.zeros(256, dtype=bool)
+    table[list(characters.encode())] = True
+    return table
+
+
+_IS_SPACE = _bytes_in(" \t\n\r\f\v")
+_IS_LETTER = _bytes_in(string.ascii_letters)
+_IS_PUNCTUATION = _bytes_in(".,;:!?%$&*#|)")
+
+
+def _stretches(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without a change to their ids: after white space, and between
+    a letter and punctuation, but not within a special token such as ``<|endoftext|>``."""
+    space, letter, punctuation = _IS_SPACE[data], _IS_LETTER[data], _IS_PUNCTUATION[data]
+    punctuation[:-1] &= (data[:-1] != ord("|")) | (data[1:] != ord(">"))
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À to ÿ but × and ÷
+    cut = np.zeros(len(data), dtype=bool)
+    cut[1:] = (space[:-1] & ~space[1:]) | (letter[:-1] & punctuation[1:])
+    cut[bounds[:-1][bounds[:-1] < len(data)]] = True
+    return np.flatnonzero(cut)
+
+
+def _strings(kind: pa.DataType, data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
+    """Neighbouring parts of ``data`` as an Arrow column, without a copy."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
+class WordTokenizer:
     """Ids of a tokenizer that treats words and the punctuation after them one by one.
 
-    Maps each distinct word met, with and without its punctuation, to its ids as bytes
-    (unsigned, little-endian, 32 bits), so that it is tokenised once. Words not met for
-    long are forgotten.
+    Each distinct word of a chunk of texts is tokenised once, and not again while it is
+    among the words kept. Ids are bytes (unsigned, little-endian, 32 bits).
     """
 
     def __init__(self, file: str):
-        super().__init__()
-        self._older: dict[str, bytes] = {}
+        self.forget()
         self._tokenizer = Tokenizer.from_file(file)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         self._mark_id = self._ids(_MARK)
+        # Small letters between spaces need neither normalising nor a search for word bounds.
+        self._plain = Tokenizer(self._tokenizer.model)
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        words = "the straße où être naïve señor þing ÿ internationalisation s t re ve"
+        if not np.array_equal(self._ids(words), self._ids(words, self._plain)):
+            self._plain = self._tokenizer
         probe = "It's 12 o'clock,\tsaid A-b.\n¿Qué?  Σας ΣΑΣ end.Of it...'s"
         if len(self._mark_id) != 1 or self.encode([probe]) != [self._ids(probe).tobytes()]:
             raise ValueError("this tokenizer joins words with others or with punctuation")
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def _keep(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        raw = ids.tobytes()
-        self.update(zip(words, (raw[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist()))))
-
-    def _tokenise(self, words: set[str]) -> None:
-        """Tokenise new words in one go: those of letters alone end where a token ends a
-        word, the others are told apart by a mark between them."""
-        letters = [w for w in words if w.isalpha()]
-        if letters:
-            ids = self._ids(" ".join(letters))
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(ends) == len(letters):
-                self._keep(letters, ids, np.append(0, ends[:-1]), ends)
-        others = [w for w in words if w not in self]
-        self.update((w, self._ids(w).tobytes()) for w in others if _MARK in w)
-        others = [w for w in others if _MARK not in w]
-        if others:
-            ids = self._ids(f" {_MARK} ".join(others))
-            marks = np.flatnonzero(ids == self._mark_id[0])
-            self._keep(others, ids, np.append(0, marks + 1), np.append(marks, len(ids)))
-
-    def _learn(self, words: set[str]) -> None:
-        """Add words that are not known, or were not met lately."""
-        self.update((w, self._older[w]) for w in words & self._older.keys())
-        new = words - self._older.keys()
-        letters = {w for w in new if w.isalpha()}
-        parts = {w: _STRETCHES.findall(w) for w in new - letters}
-        self._tokenise(letters.union(*parts.values()) - self.keys())
-        self.update((w, b"".join(map(self.__getitem__, found))) for w, found in parts.items() if len(found) > 1)
+    def _ids(self, text: str, tokenizer: Tokenizer | None = None) -> np.ndarray:
+        found = (tokenizer or self._tokenizer).encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(found.ids, dtype="<u4")
+
+    def _tokenise_words(self, words: pa.Array) -> pa.Array:
+        """Ids of words in small letters: each ends where a token ends a word."""
+        ids = self._ids(" ".join(words.to_pylist()), self._plain)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._tokenise_others(words)
+        return _strings(pa.binary(), ids, 4 * np.append(0, ends))
+
+    def _tokenise_others(self, items: pa.Array) -> pa.Array:
+        """Ids of any stretches, told apart by a mark between them."""
+        items = items.to_pylist()
+        unmarked = [i for i in items if _MARK not in i]
+        ids = self._ids(f" {_MARK} ".join(unmarked))
+        marks, raw = np.flatnonzero(ids == self._mark_id[0]).tolist(), ids.tobytes()
+        found = dict(zip(unmarked, (raw[4 * a : 4 * b] for a, b in zip([0, *(m + 1 for m in marks)], [*marks, len(ids)]))))
+        return pa.array([found[i] if i in found else self._ids(i).tobytes() for i in items], pa.binary())
+
+    def _look_up(self, items: pa.Array) -> pa.Array:
+        """Ids of distinct stretches; those not known are tokenised in one go."""
+        items = pc.ascii_trim_whitespace(items)
+        is_word = pc.match_substring_regex(items, _WORD)
+        coded = pc.if_else(is_word, pc.utf8_lower(items), items).dictionary_encode()
+        items = coded.dictionary
+        new = items.filter(pc.invert(pc.is_in(items, value_set=self._known)))
+        is_word = pc.match_substring_regex(new, _WORD)
+        words, others = new.filter(is_word), new.filter(pc.invert(is_word))
+        self._known = pa.concat_arrays([self._known, words, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenise_words(words), self._tokenise_others(others)])
+        ids = self._known_ids.take(pc.index_in(items, value_set=self._known))
+        if len(self._known) > _WORDS_KEPT:
+            self._known, self._known_ids = items, ids
+        return ids.take(coded.indices)
 
     def forget(self) -> None:
         """Drop all words, so that an idle Python process holds none."""
-        self.clear()
-        self._older.clear()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [_STRETCHES.findall(t) if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
-        wanted = set(chain.from_iterable(words))
-        if not wanted <= self.keys():
-            if len(self) > _WORDS_KEPT:
-                self._older = dict(self)
-                self.clear()
-            self._learn(wanted - self.keys())
-        return [b"".join(map(self.__getitem__, found)) for found in words]
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        pa.default_memory_pool().release_unused()
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        data, bounds = joined_bytes(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        if not len(data):
+            return [b""] * len(texts)
+        starts = _stretches(data, bounds)
+        coded = _strings(pa.string(), data, np.append(starts, len(data))).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        _, ends, raw = ids.buffers()
+        at = np.frombuffer(ends, np.int32)[np.searchsorted(starts, bounds)].tolist()
+        raw = memoryview(raw)
+        return [bytes(raw[a:b]) for a, b in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -164,7 +201,7 @@ def pack_pieces(docs: DataFrame, tokenizer_file: str | None, length: int) -> Dat
         for batch in batches:
             rows, pieces, done = [], [], 0
             for part in chunks(batch["text"], CHUNK_BYTES):
-                for doc, ids in zip(batch["doc_id"].slice(done, len(part)).to_pylist(), tokens.encode(part.to_pylist())):
+                for doc, ids in zip(batch["doc_id"].slice(done, len(part)).to_pylist(), tokens.encode(part)):
                     ids += end
                     cuts = range(0, len(ids), width)
                     rows += [(doc, k, at // 4, min(width, len(ids) - at) // 4) for k, at in enumerate(cuts)]

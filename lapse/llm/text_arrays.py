@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -66,6 +66,14 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return raw[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts end to end, and where each text starts and the last ends."""
+    offsets = _offsets(texts)
+    body = texts.buffers()[2] if len(texts) else None
+    data = np.zeros(0, dtype=np.uint8) if body is None else np.frombuffer(body, dtype=np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
 class TextBytes:
     """Bytes of a chunk of texts with running hashes over them.
 
@@ -74,13 +82,7 @@ class TextBytes:
     """
 
     def __init__(self, texts: pa.Array, fold_case: bool = False):
-        offsets = _offsets(texts)
-        body = texts.buffers()[2] if len(texts) else None
-        if body is None:
-            self.data = np.zeros(0, dtype=np.uint8)
-        else:
-            self.data = np.frombuffer(body, dtype=np.uint8)[offsets[0] : offsets[-1]]
-        self.bounds = offsets - offsets[0]
+        self.data, self.bounds = joined_bytes(texts)
         values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
         self._running = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(values[self.data] * _power_table(_BASE, len(self.data)), out=self._running[1:])

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from conftest import data_dir
@@ -87,6 +88,15 @@ def test_words_tokenised_once_give_the_librarys_ids(monkeypatch):
         assert words.encode(some) == want
 
 
+def test_any_mix_of_words_and_marks_gives_the_librarys_ids():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    library, words, chance = Tokenizer.from_file(file), packing.WordTokenizer(file), random.Random(7)
+    parts = ["a", "The", "word", "é", "É", "İ", "ß", "×", "Σ", "中", "H", "\u0331", "20", "'s", "'", "|", "|>", "<|endoftext|>", ".", ",", " ", "\n", "\xa0", "😀"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(5_000)]
+    want = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert words.encode(pa.array(texts)) == want
+
+
 def assert_packed(rows, texts, length):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     want = []
