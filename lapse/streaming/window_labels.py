@@ -5,172 +5,126 @@ time to come in. That moment is the window's cut: midnight ``grace`` days after
 horizon. Samples and labels are those of ``windows.windows_of`` on the rows loaded
 before the cut, and what loads later never changes them.
 
-The newest delivery of each account day is kept as keyed state while a window that isn't
-decided yet may read it. A timer on load time wakes an account at its next cut, whether or
-not it has new rows. The file sink's log makes each sample appear once, also after a
-restart.
+Each micro-batch adds its rows, without their attributes, to those kept beside the stream's
+checkpoint, and issues the samples of all windows whose cut the load times have reached since
+the batch before. Both are written to a folder of the batch, which a replay replaces, so each sample
+appears once, also after a restart.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lapse.operators.calendars import WORD_DAYS, count_days, day_bits
 from lapse.operators.cohorts import DEFAULT_APP
 from lapse.operators.windows import label_of
-from lapse.streaming.account_days import DAY_SCHEMA, ROCKSDB_PROVIDER
+from lapse.streaming.account_days import DAY_SCHEMA, ORDER_COLUMNS
 
-DAY_MS = 86_400_000
 LOW, PLAYED = 1, 2  # marks of a day: a low level, at least one login
 LABEL_SCHEMA = "account_id string, window_start date, label int"
+KNOWN_SCHEMA = DAY_SCHEMA.replace("attrs map<string,string>, ", "")
 
 
-def _version(app_id: str, min_level: int) -> Column:
-    """Text that sorts deliveries of an account day as ``dedupe_account_days`` ranks them
-    and ends in the day's marks (0 for another application)."""
+def _day(when: _dt.date) -> int:
+    return (when - _dt.date(1970, 1, 1)).days
 
-    def number(name: str) -> Column:
-        shifted = F.col(name).bitwiseXOR(F.lit(-(1 << 63)).cast("bigint"))  # negative numbers first
-        return F.coalesce(F.lpad(F.hex(shifted), 16, "0"), F.lit("-"))
 
-    def text(name: str) -> Column:
-        return F.concat(F.coalesce(F.concat(F.lit("="), name), F.lit("-")), F.lit("\x01"))
-
-    level, logins = (F.coalesce(F.col(c), F.lit(0)) for c in ("role_level", "login_cnt"))
-    marks = F.when(level < min_level, LOW).otherwise(0) + F.when(logins > 0, PLAYED).otherwise(0)
-    return F.concat(
-        F.rpad(F.col("loaded_at").cast("string"), 26, " "),
-        *(number(c) for c in ("login_cnt", "online_dur", "recharge_cnt", "recharge", "role_level")),
-        text("device_id"), text("mac"), F.when(F.col("app_id") == app_id, marks).otherwise(0).cast("string"))
-
-
-def _newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The newest version of each account day and load day in a batch of rows, so that an
-    account with very many rows a day sends few of them on."""
-    for batch in batches:
-        kept = pa.Table.from_batches([batch]).group_by(["account_id", "day", "load_day"]).aggregate([("version", "max")])
-        yield from kept.rename_columns({"version_max": "version"}).select(batch.schema.names).to_batches()
-
-
-def decide_windows(first: int, last: int, n_days: int, wait: int) -> Callable:
-    """State function: what is known of an account's days at each window's cut.
-
-    Days are numbers since 1970. Windows start from ``first`` to ``last`` and are cut
-    ``wait`` days after their start. Each decided window with a login gives one row: bit
-    ``i`` of ``low`` and ``played`` stands for day ``i`` of those from ``n_days - 1`` days
-    before its start on.
-    """
-
-    def decided_windows(days: dict[int, str], after: int, until: int) -> list[tuple[int, int, int]]:
-        out = []
-        marks = {d: int(v[-1]) for d, v in days.items()}
-        played = [d for d, m in marks.items() if m & PLAYED]
-        starts = {w for d in played for w in range(max(first, d - n_days + 1), min(last, d) + 1) if after < w + wait <= until}
-        for w in sorted(starts):
-            at = {d - w + n_days - 1: m for d, m in marks.items() if 1 - n_days <= d - w < wait}
-            out.append((w, *(sum(1 << i for i, m in at.items() if m & mark) for mark in (LOW, PLAYED))))
-        return out
-
-    def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None:  # rows that only tell the time
-            return
-        decided, days = 0, {}
-        if state.exists:
-            decided, text = state.get
-            days = {int(d): v for d, v in json.loads(text).items()}
-        out = []
-        if state.hasTimedOut:
-            now = state.getCurrentWatermarkMs() // DAY_MS
-            out, decided = decided_windows(days, decided, now), now
-        loaded: dict[int, dict[int, str]] = {}
-        for frame in frames:
-            for day, load_day, version in zip(frame["day"], frame["load_day"], frame["version"]):
-                known = loaded.setdefault(int(load_day), {})
-                known[int(day)] = max(known.get(int(day), ""), version)
-        for load_day in sorted(loaded):
-            out += decided_windows(days, decided, load_day)
-            decided = max(decided, load_day)
-            for day, version in loaded[load_day].items():
-                days[day] = max(days.get(day, ""), version)
-        last_use = {d: min(d + n_days - 1, last) + wait for d in days}
-        days = {d: v for d, v in days.items() if last_use[d] > decided}
-        if days:
-            cuts = [max(first, d - n_days + 1, decided - wait + 1) + wait for d, v in days.items()
-                    if int(v[-1]) & PLAYED and min(d, last) + wait > decided]
-            state.update((decided, json.dumps(days)))
-            state.setTimeoutTimestamp(min(cuts, default=max(last_use[d] for d in days)) * DAY_MS - 1)
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["start", "low", "played"]).assign(account_id=key[0])
-
-    return decide
-
-
-def window_labels(stream: DataFrame, start: str = "2016-03-01", end: str = "2016-03-30", n_days: int = 7,
+def window_labels(days: DataFrame, start: str = "2016-03-01", end: str = "2016-03-30", n_days: int = 7,
                   horizon: int = 14, grace: int = 7, min_level: int = 25, min_days: int = 2,
-                  app_id: str = DEFAULT_APP) -> DataFrame:
+                  app_id: str = DEFAULT_APP, after: _dt.date | None = None, until: _dt.date | None = None) -> DataFrame:
     """``account_id, window_start, label`` of the samples among windows starting from
-    ``start`` to ``end``, each as soon as the stream reaches a load time past its cut.
+    ``start`` to ``end``, each from the deliveries in ``days`` that were loaded before its cut.
 
-    Deliveries may come in any order within a micro-batch. Those that come in a later one
-    must not have an earlier load day than the latest seen so far, or they are ignored.
-    Rows without a load time are ignored too.
+    Only windows with a cut later than ``after`` and not later than ``until`` are decided.
+    Rows without a load time are ignored.
     """
-    look_back = n_days - 1
+    look_back, ahead = n_days - 1, n_days + horizon - 1
     if look_back + n_days + horizon > WORD_DAYS:
         raise ValueError(f"look-back, window and horizon must not exceed {WORD_DAYS} days together")
-    first, last = (_dt.date.fromisoformat(d) for d in (start, end))
-    used = (F.col("user_type") == "account") & F.col("dt").between(
-        F.lit(first), F.lit(last + _dt.timedelta(days=n_days + horizon - 1)))
-    rows = stream.where("loaded_at is not null").select(
-        F.when(used, F.col("account_id")).alias("account_id"),
-        F.when(used, F.unix_date("dt")).otherwise(0).alias("day"),
-        F.unix_date(F.col("loaded_at").cast("date")).alias("load_day"),
-        F.when(used, _version(app_id, min_level)).otherwise("").alias("version"))
-    # Noon less twelve hours: the watermark is midnight of the latest load day, and no row
-    # of that day counts as late.
-    noon = F.timestamp_seconds(F.col("load_day").cast("bigint") * 86_400 + 43_200)
-    epoch = _dt.date(1970, 1, 1)
+    wait = n_days + horizon + grace
+    opening, last = (_day(_dt.date.fromisoformat(d)) for d in (start, end))
+    first = opening if after is None else max(opening, _day(after) - wait + 1)
+    last = last if until is None else min(last, _day(until) - wait)
+
+    level, logins = (F.coalesce(F.col(c), F.lit(0)) for c in ("role_level", "login_cnt"))
+    marks = F.when(level < min_level, LOW).otherwise(0) + F.when(logins > 0, PLAYED).otherwise(0)
+    version = F.struct(*ORDER_COLUMNS, F.when(F.col("app_id") == app_id, marks).otherwise(0).alias("marks"))
+    # The newest delivery of each load day. An account with very many rows shrinks here, so
+    # that its days can then go to one task.
+    newest = (
+        days.where(F.lit(first <= last) & (F.col("user_type") == "account") & F.col("loaded_at").isNotNull()
+                   & F.col("dt").between(F.date_from_unix_date(F.lit(max(opening, first - look_back))),
+                                         F.date_from_unix_date(F.lit(last + ahead))))
+        .groupBy("account_id", F.unix_date("dt").alias("day"), F.unix_date(F.col("loaded_at").cast("date")).alias("load_day"))
+        .agg(F.max(version)["marks"].alias("marks"))
+    )
+    next_load = F.lead("load_day").over(Window.partitionBy("account_id", "day").orderBy("load_day"))
+    starts = F.sequence(F.greatest(F.lit(first), F.col("day") - ahead), F.least(F.lit(last), F.col("day") + look_back))
+    cut = F.col("start") + wait
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("day") - F.col("start") + look_back)
+
+    def days_with(mark: int) -> Column:
+        return F.array(F.coalesce(F.bit_or(F.when(F.col("marks").bitwiseAND(mark) != 0, bit)), F.lit(0).cast("bigint")))
+
+    # Bit ``i`` stands for day ``i`` of those from the look-back's first day on.
     decided = (
-        rows.mapInArrow(_newest, rows.schema).withColumn("clock", noon).withWatermark("clock", "12 hours")
-        .groupBy("account_id").applyInPandasWithState(
-            decide_windows((first - epoch).days, (last - epoch).days, n_days, n_days + horizon + grace),
-            "account_id string, start int, low bigint, played bigint", "decided int, days string",
-            "append", GroupStateTimeout.EventTimeTimeout)
+        newest.repartition("account_id").withColumn("next_load", next_load).where("marks != 0")
+        .select("account_id", "day", "load_day", "next_load", "marks", F.explode(starts).alias("start"))
+        .where((F.col("load_day") < cut) & (F.col("next_load").isNull() | (F.col("next_load") >= cut)))
+        .groupBy("account_id", "start").agg(days_with(LOW).alias("low"), days_with(PLAYED).alias("played"))
     )
-    low, played = F.array("low"), F.array("played")
     half = horizon // 2
 
-    def active(after: int, days: int) -> Column:
-        return count_days(played, F.lit(look_back + n_days + after), days) > 0
+    def active(after_window: int, n: int) -> Column:
+        return count_days("played", F.lit(look_back + n_days + after_window), n) > 0
 
     return (
-        decided.where((day_bits(low, F.lit(0), n_days) == 0) & (count_days(played, F.lit(look_back), n_days) >= min_days))
+        decided.where((day_bits("low", F.lit(0), n_days) == 0) & (count_days("played", F.lit(look_back), n_days) >= max(min_days, 1)))
         .select("account_id", F.date_from_unix_date("start").alias("window_start"),
                 label_of(active(0, half), active(half, horizon - half)).alias("label"))
     )
 
 
+def issue_samples(spark: SparkSession, target: str, known: str, **rules) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer: keep the rows of one micro-batch under ``known`` and add the
+    samples that they make due to ``target``."""
+
+    def latest_load(batches: str) -> _dt.date | None:
+        rows = spark.read.schema(KNOWN_SCHEMA + ", batch_id bigint").parquet(known).where(batches)
+        return rows.where("account_id is null").agg(F.max("loaded_at").cast("date")).first()[0]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = latest_load(f"batch_id < {batch_id}") if batch_id else None
+        rows = batch.drop("attrs").where("account_id is not null and user_type = 'account' and loaded_at is not null")
+        if before:
+            rows = rows.where(F.col("loaded_at") >= F.lit(before).cast("timestamp_ntz"))
+        # A row without an account tells the time that the batch has reached.
+        clock = batch.agg(F.max("loaded_at").alias("loaded_at"))
+        rows.unionByName(clock, allowMissingColumns=True).write.mode("overwrite").parquet(f"{known}/batch_id={batch_id}")
+        kept = spark.read.schema(KNOWN_SCHEMA + ", batch_id bigint").parquet(known).where(F.col("batch_id") <= batch_id)
+        now = latest_load(f"batch_id <= {batch_id}")
+        due = window_labels(kept, after=before, until=now or _dt.date.min, **rules)
+        due.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    return write
+
+
 def run_window_labels_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, **rules) -> None:
     """Read the deliveries that arrived in ``landing``, add the samples that have come due
     to ``target`` and stop; a later call resumes from ``checkpoint``. ``rules`` are those of
-    ``window_labels`` and must stay the same from call to call."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    ``window_labels`` and must stay the same from call to call.
+
+    Deliveries may come in any order within a call. Those that come in a later one
+    must not have an earlier load day than the latest seen so far, or they are ignored."""
     stream = spark.readStream.schema(DAY_SCHEMA).parquet(landing)
-    (window_labels(stream, **rules).writeStream.outputMode("append").format("parquet")
-     .option("path", target).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    (stream.writeStream.foreachBatch(issue_samples(spark, target, f"{checkpoint}/known-days", **rules))
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
 
 
 def read_window_labels(spark: SparkSession, target: str) -> DataFrame:
     """All samples issued so far."""
-    return spark.read.schema(LABEL_SCHEMA).parquet(target)
+    return spark.read.schema(LABEL_SCHEMA).parquet(target).select("account_id", "window_start", "label")

@@ -11,6 +11,7 @@ from conftest import data_dir
 from lapse.operators import neighbors
 from lapse.plans import daily, jobs, snapshots
 from lapse.sources.text_files import scan_partitions
+from lapse.streaming.window_labels import window_labels
 
 
 def _plan(df) -> str:
@@ -88,3 +89,9 @@ def test_snapshot_maps_are_neither_sorted_nor_shuffled(spark):
 def test_retention_features_come_from_the_pass_that_selects_the_rows(spark):
     plan = _plan(jobs.retention_samples(spark, data_dir("sf0.001")))
     assert plan.count("FileScan") == 2  # the samples and their outcomes
+
+
+def test_due_windows_are_labelled_without_a_call_per_account(spark):
+    # Millions of accounts would take hours if each were handed to Python on its own.
+    plan = _plan(window_labels(daily.days_table(spark, data_dir("sf0.001"))))
+    assert "bit_or" in plan and "Pandas" not in plan and "Python" not in plan
