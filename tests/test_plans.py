@@ -95,3 +95,13 @@ def test_due_windows_are_labelled_without_a_call_per_account(spark):
     # Millions of accounts would take hours if each were handed to Python on its own.
     plan = _plan(window_labels(daily.days_table(spark, data_dir("sf0.001"))))
     assert "bit_or" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_three_class_samples_read_the_snapshots_twice(spark):
+    plan = _plan(jobs.three_state_samples(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 2  # the samples with their features, and their outcomes
+
+
+def test_counters_of_rows_that_are_no_samples_are_not_shuffled(spark):
+    plan = _plan(jobs.retention_features(spark, data_dir("sf0.001"), "2016-03-01", "2016-03-30"))
+    assert re.search(r"CASE WHEN [^\n]*THEN (named_)?struct\([^\n]* AS kept", plan)

@@ -83,3 +83,17 @@ def test_trailing_counters(spark):
     assert rows[day(3)]["login_cnt"][7] == 6 and rows[day(3)]["daycnt"][7] == 2
     assert rows[day(3)]["login_cnt"][1] == 4
     assert rows[day(5)]["role_level"] == 32 and rows[day(5)]["login_cnt"][2] == 0
+
+
+def test_three_class_features_come_from_the_newest_full_row(spark):
+    day = dt.datetime(2016, 3, 1)
+
+    def delivery(account, hour, entries, logins, level):  # made-up counters
+        metrics = {f"k{i}": "1" for i in range(entries - 7)} | {"last14_login_daycnt": str(logins), "role_level": str(level)}
+        return (account, day.date(), "100001", "account", {"first_login_date": "2016-01-01"}, metrics, day + dt.timedelta(hours=hour))
+
+    rows = spark.createDataFrame(
+        [delivery("a", 1, 65, 0, 7), delivery("a", 2, 55, 5, 8), delivery("b", 1, 65, 5, 7), delivery("b", 2, 65, 0, 8), delivery("c", 1, 55, 5, 9)],
+        "account_id string, dt date, app_id string, user_type string, attrs map<string,string>, metrics map<string,string>, loaded_at timestamp_ntz")
+    assert {r["account_id"] for r in labels.three_state_samples(rows).collect()} == {"a", "c"}
+    assert [(r["account_id"], r["counters"][0]) for r in labels.three_state_samples(rows, keys=["role_level"]).collect()] == [("a", 7)]
